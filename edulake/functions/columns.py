@@ -70,7 +70,14 @@ def valid_datetime_text(c: Column | str) -> Column:
 
 def compact_day_to_iso(c: Column | str) -> Column:
     """'yyyyMMdd' to 'yyyy-MM-dd'; anything that is not a date gives null."""
-    return F.date_format(F.try_to_date(_c(c), F.lit("yyyyMMdd")), "yyyy-MM-dd")
+    return F.date_format(F.try_to_date(_c(c), "yyyyMMdd"), "yyyy-MM-dd")
+
+
+def compact_day_to_iso_text(day: str) -> str:
+    """'yyyyMMdd' to 'yyyy-MM-dd' for a parameter given on the driver."""
+    if len(day) != 8 or not day.isdigit():
+        raise ValueError(f"not a yyyyMMdd day: {day!r}")
+    return f"{day[:4]}-{day[4:6]}-{day[6:]}"
 
 
 def score_band(score: Column | str) -> Column:

@@ -77,17 +77,19 @@ def parse_log(lines: DataFrame, spec: S.LogSpec, value_col: str = "value",
         for k in c.json_keys:
             if k not in keys:
                 keys.append(k)
-    v = F.col(value_col)
-    arr = _object_array(v, keys)
-    obj = F.get(arr, 0)
-    staged = lines.select(*[F.col(k) for k in keep],
-                          _is_single_object(arr, v).alias("__ok"), obj.alias("__obj"))
+    # The parsed array leaves a one-row generator, so the validity filter
+    # below cannot be inlined back into the scan: each line is parsed once.
+    arr = _object_array(F.col(value_col), keys)
+    staged = (lines.select(*[F.col(k) for k in keep], F.col(value_col).alias("__line"),
+                           F.inline(F.array(F.struct(arr.alias("__arr")))))
+                   .where(_is_single_object(F.col("__arr"), F.col("__line")))
+                   .select(*[F.col(k) for k in keep], F.get(F.col("__arr"), 0).alias("__obj")))
     cols = []
     for c in spec.columns:
         raws = [F.col("__obj").getField(k) for k in c.json_keys]
         raw = raws[0] if len(raws) == 1 else F.coalesce(*raws)
         cols.append(_typed(raw, c, spec.missing_int).cast(S.SQL_TYPES[c.kind]).alias(c.name))
-    return staged.where("__ok").select(*[F.col(k) for k in keep], *cols)
+    return staged.select(*[F.col(k) for k in keep], *cols)
 
 
 def bad_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:

@@ -38,11 +38,24 @@ def quiz_lines(spark: SparkSession, input_dir: str, log_name: str | None = None,
     df = read_table(spark, input_dir, QUIZ_LINES)
     if log_name is not None:
         df = df.where(F.col("log_name") == log_name)
-    return df.select("log_name", "value") if keep_name else df.select("value")
+    return spread(df.select("log_name", "value") if keep_name else df.select("value"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Raw lines spread over all cores when the scan yields fewer splits than cores.
+
+    A small file stored as one row group is read by one task; parsing it is
+    then single-threaded.  Large inputs have many splits and are left alone,
+    so this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def log_lines(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    return read_table(spark, input_dir, name).select("value")
+    return spread(read_table(spark, input_dir, name).select("value"))
 
 
 def topic_messages(spark: SparkSession, input_dir: str, topic: str) -> DataFrame:

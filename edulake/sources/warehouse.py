@@ -87,7 +87,9 @@ class Warehouse:
         if schema is not None:
             reader = reader.schema(schema)
         try:
-            return reader.parquet(self.path(table))
+            df = reader.parquet(self.path(table))
+            # Partition columns come back last; restore the declared order.
+            return df.select(*schema.fieldNames()) if schema is not None else df
         except AnalysisException:
             if schema is None:
                 raise
@@ -125,7 +127,9 @@ class Warehouse:
             f"PARTITIONED BY ({parts}) CLUSTERED BY (`{bucket_col}`) SORTED BY (`{bucket_col}`) "
             f"INTO {buckets} BUCKETS LOCATION '{self.path(table)}'"
         )
-        self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        if self.exists(table):
+            # Files written by an earlier session: register their partitions.
+            self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
         conf = "spark.sql.sources.partitionOverwriteMode"
         before = self.spark.conf.get(conf, None)
         self.spark.conf.set(conf, "dynamic")

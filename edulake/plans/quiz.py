@@ -25,6 +25,7 @@ Reports
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +33,7 @@ from edulake import schemas as S
 from edulake.functions import columns as C
 from edulake.operators.dedup import latest_per_key
 from edulake.sources import tables
-from edulake.sources.jsonlines import parse_log
+from edulake.sources.jsonlines import parse_log, parse_objects, reference_load_sql, spec_keys, typed_columns
 from edulake.sources.warehouse import Warehouse
 
 QUIZ_LOAD_ORDER = [
@@ -43,6 +44,12 @@ QUIZ_LOAD_ORDER = [
 
 PASS_MARK = 60
 
+# DuckDB SQL stating the rows of each clean quiz table, for tests.
+CLEAN_TABLE_SQL = {
+    **{log: reference_load_sql(spec, "quiz_lines", f"log_name = '{log}'") for log, spec in S.QUIZ_LOGS.items()},
+    "answer": reference_load_sql(S.ANSWER, "answer_lines"),
+}
+
 
 def clean_table(name: str) -> str:
     return f"clean/{name}"
@@ -50,10 +57,37 @@ def clean_table(name: str) -> str:
 
 # --- loads -----------------------------------------------------------------
 
-def bank_rows(spark: SparkSession, input_dir: str, log: str, keep_raw: bool = False) -> DataFrame:
-    """Typed rows of one question-bank log."""
-    lines = tables.quiz_lines(spark, input_dir, log)
-    return parse_log(lines, S.QUIZ_LOGS[log], keep=("value",) if keep_raw else ())
+class QuizBank:
+    """The question-bank logs of one input, parsed once per job.
+
+    The bank is fixed-size reference data (it does not grow with the
+    answers), so its parsed lines are kept in memory for the job's several
+    loads and dimensions instead of re-reading the raw lines for each.
+    """
+
+    def __init__(self, spark: SparkSession, input_dir: str):
+        lines = tables.quiz_lines(spark, input_dir, keep_name=True)
+        keys = spec_keys(*S.QUIZ_LOGS.values())
+        self.parsed = parse_objects(lines, keys, keep=("log_name", "value")).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def rows(self, log: str, keep_raw: bool = False) -> DataFrame:
+        """Typed rows of one bank log."""
+        keep = [F.col("value")] if keep_raw else []
+        return (self.parsed.where(F.col("log_name") == log)
+                           .select(*keep, *typed_columns(S.QUIZ_LOGS[log])))
+
+    def latest(self, log: str) -> DataFrame:
+        """Latest version of each record per site: greatest dt, ties to the greatest raw line."""
+        keys = list(S.QUIZ_KEYS[log]) + ["dn"]
+        return latest_per_key(self.rows(log, keep_raw=True), keys, ["dt", "value"]).drop("value")
+
+    def close(self) -> None:
+        self.parsed.unpersist()
+
+
+def bank_rows(spark: SparkSession, input_dir: str, log: str) -> DataFrame:
+    """Typed rows of one question-bank log, read on their own."""
+    return parse_log(tables.quiz_lines(spark, input_dir, log), S.QUIZ_LOGS[log])
 
 
 def answer_rows(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -136,39 +170,37 @@ def load_question_type(spark: SparkSession, input_dir: str) -> DataFrame:
     return load_bank_log(spark, input_dir, "question_type")
 
 
-def load_all(spark: SparkSession, input_dir: str, wh: Warehouse | None = None) -> DataFrame:
+def load_all(spark: SparkSession, input_dir: str, wh: Warehouse | None = None,
+             bank: QuizBank | None = None) -> DataFrame:
     """All seventeen quiz loads; one row per clean table with its row count.
 
-    Counts come from the stored tables (Parquet footers), not a second pass
-    over the logs.
+    The bank's lines are parsed once for the sixteen bank tables; counts are
+    observed while writing, not by a second pass.
     """
     wh = wh or Warehouse.for_inputs(spark, input_dir)
-    counts = []
-    for log in QUIZ_LOAD_ORDER:
-        counts.append((log, load_bank_log(spark, input_dir, log, wh).count()))
-    counts.append(("answer", load_answer(spark, input_dir, wh).count()))
+    own = bank is None
+    bank = bank or QuizBank(spark, input_dir)
+    try:
+        counts = [(log, wh.write_counted(bank.rows(log), clean_table(log))[1]) for log in QUIZ_LOAD_ORDER]
+    finally:
+        if own:
+            bank.close()
+    counts.append(("answer", wh.write_counted(answer_rows(spark, input_dir), clean_table("answer"))[1]))
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 
 # --- dimensions --------------------------------------------------------------
 
-def latest_bank(spark: SparkSession, input_dir: str, log: str) -> DataFrame:
-    """Latest version of each bank record per site: greatest dt, ties to the greatest raw line."""
-    rows = bank_rows(spark, input_dir, log, keep_raw=True)
-    keys = list(S.QUIZ_KEYS[log]) + ["dn"]
-    return latest_per_key(rows, keys, ["dt", "value"]).drop("value")
-
-
-def chapter_dimension_rows(spark: SparkSession, input_dir: str) -> DataFrame:
+def chapter_dimension_rows(bank: QuizBank) -> DataFrame:
     """Each chapter with its chapter list, knowledge points and their linked questions."""
-    ch = latest_bank(spark, input_dir, "chapter")
-    cl = latest_bank(spark, input_dir, "chapter_list").select(
+    ch = bank.latest("chapter")
+    cl = bank.latest("chapter_list").select(
         "chapterlistid", "dn", "chapterlistname", "chapterallnum")
-    pt = latest_bank(spark, input_dir, "point").select(
+    pt = bank.latest("point").select(
         "pointid", "chapterid", "dn", "pointname", "pointyear", "chapter", "excisenum", "pointlistid",
         "pointdescribe", "pointlevel", "typelist", F.col("score").alias("point_score"), "thought", "remid",
         "pointnamelist", "typelistids", "pointlist")
-    pq = latest_bank(spark, input_dir, "point_question").select("pointid", "questionid", "dn", "questype")
+    pq = bank.latest("point_question").select("pointid", "questionid", "dn", "questype")
     j = (ch.join(cl, ["chapterlistid", "dn"])
            .join(pt, ["chapterid", "dn"])
            .join(pq, ["pointid", "dn"]))
@@ -181,12 +213,12 @@ def chapter_dimension_rows(spark: SparkSession, input_dir: str) -> DataFrame:
         "remid", "pointnamelist", "typelistids", "pointlist", "dt", "dn")
 
 
-def course_dimension_rows(spark: SparkSession, input_dir: str) -> DataFrame:
+def course_dimension_rows(bank: QuizBank) -> DataFrame:
     """Each site course with its course and the course's subject links."""
-    sc = latest_bank(spark, input_dir, "site_course").drop("dt")
-    co = latest_bank(spark, input_dir, "course").select(
+    sc = bank.latest("site_course").drop("dt")
+    co = bank.latest("course").select(
         "courseid", "dn", "majorid", "coursename", "isadvc", "chapterlistid", "pointlistid")
-    ce = latest_bank(spark, input_dir, "course_edusubject").select("courseid", "dn", "courseeduid", "edusubjectid")
+    ce = bank.latest("course_edusubject").select("courseid", "dn", "courseeduid", "edusubjectid")
     j = sc.join(co, ["courseid", "dn"]).join(ce, ["courseid", "dn"])
     return j.select(
         "sitecourseid", "siteid", "courseid", "sitecoursename", "coursechapter",
@@ -196,13 +228,13 @@ def course_dimension_rows(spark: SparkSession, input_dir: str) -> DataFrame:
         "chapterlistid", "pointlistid", "courseeduid", "edusubjectid", "dn")
 
 
-def major_dimension_rows(spark: SparkSession, input_dir: str) -> DataFrame:
+def major_dimension_rows(bank: QuizBank) -> DataFrame:
     """Each major with its quiz website and business line."""
-    mj = latest_bank(spark, input_dir, "major")
-    ws = latest_bank(spark, input_dir, "website").select(
+    mj = bank.latest("major")
+    ws = bank.latest("website").select(
         "siteid", "dn", "sitename", "domain", "multicastserver", "templateserver", "multicastgateway",
         "multicastport")
-    bs = latest_bank(spark, input_dir, "business").select("businessid", "dn", "businessname")
+    bs = bank.latest("business").select("businessid", "dn", "businessname")
     j = mj.join(ws, ["siteid", "dn"]).join(bs, ["businessid", "dn"])
     return j.select(
         "majorid", "businessid", "majorname", "shortname", F.col("status").alias("major_status"),
@@ -211,14 +243,14 @@ def major_dimension_rows(spark: SparkSession, input_dir: str) -> DataFrame:
         "multicastserver", "templateserver", "multicastgateway", "multicastport", "dn")
 
 
-def paper_dimension_rows(spark: SparkSession, input_dir: str) -> DataFrame:
+def paper_dimension_rows(bank: QuizBank) -> DataFrame:
     """Each published paper with its exam paper and, if any, its topics."""
-    pv = latest_bank(spark, input_dir, "paper_view")
-    pp = latest_bank(spark, input_dir, "paper").select(
+    pv = bank.latest("paper_view")
+    pp = bank.latest("paper").select(
         "paperid", "dn", "papercatid", "courseid", "paperyear", "suitnum", "papername", "totalscore")
-    cp = latest_bank(spark, input_dir, "center_paper").select(
+    cp = bank.latest("center_paper").select(
         "paperviewid", "dn", "centerid", F.col("sequence").alias("paper_sequence"))
-    ce = latest_bank(spark, input_dir, "center").select(
+    ce = bank.latest("center").select(
         "centerid", "dn", "centername", "centeryear", "centertype", "provideuser", "centerviewtype",
         F.col("stage").alias("paper_stage"))
     j = (pv.join(pp, ["paperid", "dn"])
@@ -234,10 +266,10 @@ def paper_dimension_rows(spark: SparkSession, input_dir: str) -> DataFrame:
         "papername", "totalscore", "dn")
 
 
-def question_dimension_rows(spark: SparkSession, input_dir: str) -> DataFrame:
+def question_dimension_rows(bank: QuizBank) -> DataFrame:
     """Each question with its question type."""
-    q = latest_bank(spark, input_dir, "question")
-    t = latest_bank(spark, input_dir, "question_type").select(
+    q = bank.latest("question")
+    t = bank.latest("question_type").select(
         "quesviewtype", "dn", F.col("description").alias("question_description"),
         F.col("splitscoretype").alias("question_splitscoretype"))
     j = q.join(t, ["quesviewtype", "dn"])
@@ -262,10 +294,17 @@ DIMENSIONS = {
 }
 
 
-def build_dimension(spark: SparkSession, input_dir: str, name: str, wh: Warehouse | None = None) -> DataFrame:
+def build_dimension(spark: SparkSession, input_dir: str, name: str, wh: Warehouse | None = None,
+                    bank: QuizBank | None = None) -> DataFrame:
     wh = wh or Warehouse.for_inputs(spark, input_dir)
-    rows, parts = DIMENSIONS[name]
-    return wh.write(rows(spark, input_dir), f"dim/{name}", partition_by=parts, mode="replace")
+    own = bank is None
+    bank = bank or QuizBank(spark, input_dir)
+    try:
+        rows, parts = DIMENSIONS[name]
+        return wh.write(rows(bank), f"dim/{name}", partition_by=parts, mode="replace")
+    finally:
+        if own:
+            bank.close()
 
 
 def chapter_dimension(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -288,8 +327,16 @@ def question_dimension(spark: SparkSession, input_dir: str) -> DataFrame:
     return build_dimension(spark, input_dir, "question")
 
 
-def build_dimensions(spark: SparkSession, input_dir: str, wh: Warehouse) -> dict[str, DataFrame]:
-    return {name: build_dimension(spark, input_dir, name, wh) for name in DIMENSIONS}
+def build_dimensions(spark: SparkSession, input_dir: str, wh: Warehouse,
+                     bank: QuizBank | None = None) -> dict[str, DataFrame]:
+    """All five dimensions, written as tables; the bank is parsed once for all of them."""
+    own = bank is None
+    bank = bank or QuizBank(spark, input_dir)
+    try:
+        return {name: build_dimension(spark, input_dir, name, wh, bank) for name in DIMENSIONS}
+    finally:
+        if own:
+            bank.close()
 
 
 # --- answer wide table ---------------------------------------------------------
@@ -347,10 +394,10 @@ def answer_wide_rows(answers: DataFrame, dims: dict[str, DataFrame], per_questio
 
 
 def answer_wide(spark: SparkSession, input_dir: str, wh: Warehouse | None = None,
-                per_question: bool = False, load: bool = True) -> DataFrame:
+                per_question: bool = False, load: bool = True, bank: QuizBank | None = None) -> DataFrame:
     """Build and write the answer wide table, partitioned by (dt, dn)."""
     wh = wh or Warehouse.for_inputs(spark, input_dir)
-    dims = build_dimensions(spark, input_dir, wh)
+    dims = build_dimensions(spark, input_dir, wh, bank)
     answers = load_answer(spark, input_dir, wh) if load else wh.read(clean_table("answer"))
     return wh.write(answer_wide_rows(answers, dims, per_question), "wide/answer")
 
@@ -406,7 +453,11 @@ def quiz_warehouse_run(spark: SparkSession, input_dir: str) -> DataFrame:
     rerun leaves each table as after one run.
     """
     wh = Warehouse.for_inputs(spark, input_dir)
-    load_all(spark, input_dir, wh)
-    wide = answer_wide(spark, input_dir, wh, load=False)
+    bank = QuizBank(spark, input_dir)
+    try:
+        load_all(spark, input_dir, wh, bank)
+        wide = answer_wide(spark, input_dir, wh, load=False, bank=bank)
+    finally:
+        bank.close()
     paper_score_segments(spark, input_dir, wh, wide)
     return paper_pass_rate(spark, input_dir, wh, wide)

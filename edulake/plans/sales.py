@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from edulake import schemas as S
 from edulake.operators import joins as J
 from edulake.sources import tables as T
-from edulake.sources.jsonlines import parse_log
+from edulake.sources.jsonlines import parse_log, reference_load_sql
 from edulake.sources.warehouse import Warehouse
 
 DETAIL_COLUMNS = (
@@ -36,6 +36,13 @@ DETAIL_COLUMNS = (
 
 BUCKETS = 10
 
+# DuckDB SQL stating the rows of each clean sales table, for tests.
+CLEAN_TABLE_SQL = {
+    "sale_course": reference_load_sql(S.SALE_COURSE, "course_lines"),
+    "course_pay": reference_load_sql(S.COURSE_PAY, "payment_lines"),
+    "cart": reference_load_sql(S.CART, "cart_lines"),
+}
+
 
 # --- loads -----------------------------------------------------------------------
 
@@ -84,9 +91,9 @@ def load_cart_bucketed(spark: SparkSession, input_dir: str, wh: Warehouse | None
 def sales_load_all(spark: SparkSession, input_dir: str, wh: Warehouse | None = None) -> DataFrame:
     """The three sales loads; one row per clean table with its row count."""
     wh = wh or Warehouse.for_inputs(spark, input_dir)
-    counts = [("sale_course", load_sale_course(spark, input_dir, wh).count()),
-              ("course_pay", load_course_pay(spark, input_dir, wh).count()),
-              ("cart", load_cart(spark, input_dir, wh).count())]
+    counts = [("sale_course", wh.write_counted(sale_course_rows(spark, input_dir), "clean/sale_course")[1]),
+              ("course_pay", wh.write_counted(course_pay_rows(spark, input_dir), "clean/course_pay")[1]),
+              ("cart", wh.write_counted(cart_rows(spark, input_dir), "clean/cart")[1])]
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 

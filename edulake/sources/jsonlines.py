@@ -65,33 +65,92 @@ def _typed(raw: Column, col: S.Col, missing_int: int | None) -> Column:
     return raw
 
 
-def parse_log(lines: DataFrame, spec: S.LogSpec, value_col: str = "value",
-              keep: tuple[str, ...] = ()) -> DataFrame:
-    """Typed rows of a log: one per line that is exactly one JSON object.
+def spec_keys(*specs: S.LogSpec) -> list[str]:
+    """JSON keys the given logs read, in first-seen order."""
+    keys: list[str] = []
+    for spec in specs:
+        for c in spec.columns:
+            for k in c.json_keys:
+                if k not in keys:
+                    keys.append(k)
+    return keys
 
-    ``keep`` names input columns to carry along (for example the raw line,
-    to break ties between versions of a record).
+
+def parse_objects(lines: DataFrame, keys: list[str], value_col: str = "value",
+                  keep: tuple[str, ...] = ()) -> DataFrame:
+    """The lines that are exactly one JSON object, with their fields as text in ``__obj``.
+
+    The parsed array leaves a one-row generator, so the validity filter
+    cannot be inlined back into the scan: each line is parsed once.
     """
-    keys: list[str] = []
-    for c in spec.columns:
-        for k in c.json_keys:
-            if k not in keys:
-                keys.append(k)
-    # The parsed array leaves a one-row generator, so the validity filter
-    # below cannot be inlined back into the scan: each line is parsed once.
     arr = _object_array(F.col(value_col), keys)
-    staged = (lines.select(*[F.col(k) for k in keep], F.col(value_col).alias("__line"),
-                           F.inline(F.array(F.struct(arr.alias("__arr")))))
-                   .where(_is_single_object(F.col("__arr"), F.col("__line")))
-                   .select(*[F.col(k) for k in keep], F.get(F.col("__arr"), 0).alias("__obj")))
+    return (lines.select(*[F.col(k) for k in keep], F.col(value_col).alias("__line"),
+                         F.inline(F.array(F.struct(arr.alias("__arr")))))
+                 .where(_is_single_object(F.col("__arr"), F.col("__line")))
+                 .select(*[F.col(k) for k in keep], F.get(F.col("__arr"), 0).alias("__obj")))
+
+
+def typed_columns(spec: S.LogSpec, obj: str = "__obj") -> list[Column]:
+    """The clean table's columns, typed from the text fields of a parsed object."""
     cols = []
     for c in spec.columns:
-        raws = [F.col("__obj").getField(k) for k in c.json_keys]
+        raws = [F.col(obj).getField(k) for k in c.json_keys]
         raw = raws[0] if len(raws) == 1 else F.coalesce(*raws)
         cols.append(_typed(raw, c, spec.missing_int).cast(S.SQL_TYPES[c.kind]).alias(c.name))
-    return staged.select(*[F.col(k) for k in keep], *cols)
+    return cols
+
+
+def parse_log(lines: DataFrame, spec: S.LogSpec, value_col: str = "value",
+              keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed rows of a log: one per line that is exactly one JSON object.
+
+    ``keep`` names input columns to carry along (for example the raw line,
+    to break ties between versions of a record).
+    """
+    staged = parse_objects(lines, spec_keys(spec), value_col, keep)
+    return staged.select(*[F.col(k) for k in keep], *typed_columns(spec))
 
 
 def bad_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """The input rows whose value is not exactly one JSON object."""
     return lines.where(~is_json_object(F.col(value_col)))
+
+
+# --- reference SQL ----------------------------------------------------------------
+# DuckDB SQL that states, independently of Spark, which rows and values a
+# load returns; tests compare each load with it.
+
+_DUCK_NUMBER = "('UBIGINT', 'BIGINT', 'DOUBLE')"
+_DUCK_TYPES = {S.INT: "INTEGER", S.BIGINT: "BIGINT", S.SCORE: "DECIMAL(10,1)", S.MONEY: "DECIMAL(10,4)"}
+
+
+def _duck_field(kind: str, key: str, missing_int: int | None) -> str:
+    t = f"json_type(v, '$.\"{key}\"')"
+    s = f"json_extract_string(v, '$.\"{key}\"')"
+    if kind in (S.INT, S.BIGINT):
+        fill = "NULL" if missing_int is None else str(missing_int)
+        return (f"CASE WHEN coalesce({t}, 'NULL') = 'NULL' THEN {fill} "
+                f"WHEN {t} IN ('UBIGINT', 'BIGINT') OR ({t} = 'VARCHAR' AND regexp_full_match({s}, '[+-]?[0-9]+')) "
+                f"THEN TRY_CAST({s} AS {_DUCK_TYPES[kind]}) END")
+    if kind in (S.SCORE, S.MONEY):
+        return (f"CASE WHEN {t} IN {_DUCK_NUMBER} OR ({t} = 'VARCHAR' AND regexp_full_match({s}, "
+                f"'[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')) THEN TRY_CAST({s} AS {_DUCK_TYPES[kind]}) END")
+    if kind == S.TIME:
+        return (f"CASE WHEN {t} = 'VARCHAR' AND regexp_full_match({s}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} "
+                f"[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') THEN try_strptime({s}, '%Y-%m-%d %H:%M:%S') END")
+    return f"CASE WHEN {t} IN ('VARCHAR', 'UBIGINT', 'BIGINT', 'DOUBLE') THEN {s} END"
+
+
+def reference_load_sql(spec: S.LogSpec, source: str, where: str | None = None) -> str:
+    """DuckDB SQL for the rows `parse_log` gives for ``spec`` from table ``source``."""
+    cols = []
+    for c in spec.columns:
+        keys = c.json_keys
+        expr = _duck_field(c.kind, keys[-1], spec.missing_int)
+        for k in reversed(keys[:-1]):
+            present = f"coalesce(json_type(v, '$.\"{k}\"'), 'NULL') <> 'NULL'"
+            expr = f"CASE WHEN {present} THEN {_duck_field(c.kind, k, spec.missing_int)} ELSE {expr} END"
+        cols.append(f"{expr} AS {c.name}")
+    cond = f" AND ({where})" if where else ""
+    return (f"SELECT {', '.join(cols)} FROM (SELECT value AS v FROM {source} "
+            f"WHERE try(json_type(value)) = 'OBJECT'{cond}) lines")

@@ -22,9 +22,10 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -80,6 +81,15 @@ class Warehouse:
         self._schemas[table] = df.schema
         return self.read(table, df.schema)
 
+    def write_counted(self, df: DataFrame, table: str, **kwargs) -> tuple[DataFrame, int]:
+        """`write`, also returning the number of rows written.
+
+        The count is observed inside the write job, so it costs no second pass.
+        """
+        obs = Observation(f"rows_{uuid.uuid4().hex}")
+        stored = self.write(df.observe(obs, F.count(F.lit(1)).alias("rows")), table, **kwargs)
+        return stored, int(obs.get["rows"])
+
     def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
         """A stored table; partition values are read with the declared types."""
         schema = schema or self._schemas.get(table)

@@ -12,12 +12,37 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from edulake.functions import columns as C
-from edulake.plans.quiz import answer_rows, clean_table
+from edulake.plans.quiz import CLEAN_TABLE_SQL, answer_rows, clean_table
 from edulake.sources import tables as T
 from edulake.sources.jsonlines import is_json_object
 from edulake.sources.warehouse import Warehouse
 
 TOP_MISSED_K = 20
+
+# DuckDB SQL stating what the exact reports return, for tests.
+_ANSWERS = f"WITH a AS ({CLEAN_TABLE_SQL['answer']})"
+QUESTION_ERROR_RATE_SQL = f"""{_ANSWERS}
+SELECT questionid, dn, count(*) AS attempts, count(*) FILTER (WHERE istrue = '0') AS wrong,
+       (count(*) FILTER (WHERE istrue = '0'))::DOUBLE / count(*) AS error_rate
+FROM a WHERE istrue IN ('0', '1') GROUP BY questionid, dn"""
+TOP_MISSED_QUESTIONS_SQL = f"""{_ANSWERS},
+w AS (SELECT dn, questionid, count(*) AS wrong FROM a WHERE istrue = '0' GROUP BY dn, questionid),
+r AS (SELECT dn, row_number() OVER (PARTITION BY dn ORDER BY wrong DESC, questionid ASC NULLS FIRST) AS rank,
+             questionid, wrong FROM w)
+SELECT dn, rank::INTEGER AS rank, questionid, wrong FROM r WHERE rank <= {TOP_MISSED_K}"""
+PAPER_SCORE_SUMMARY_SQL = f"""{_ANSWERS}
+SELECT paperviewid, dt, dn, count(*) AS answers, count(score) AS scored,
+       sum(score)::DOUBLE / count(score) AS avg_score, min(score) AS min_score, max(score) AS max_score
+FROM a GROUP BY paperviewid, dt, dn"""
+DAILY_ACTIVE_LEARNERS_SQL = f"""{_ANSWERS}
+SELECT dt, dn, count(DISTINCT userid) AS learners, count(*) AS answers FROM a GROUP BY dt, dn"""
+LATE_ANSWERS_BY_DAY_SQL = f"""{_ANSWERS},
+l AS (SELECT *, coalesce(regexp_full_match(lasttime, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+                         AND try_strptime(lasttime, '%Y-%m-%d %H:%M:%S')::DATE < try_strptime(dt, '%Y%m%d')::DATE,
+                         false) AS late FROM a)
+SELECT dt, dn, count(*) AS answers, count(*) FILTER (WHERE late) AS late,
+       min(lasttime) FILTER (WHERE late) AS earliest_late
+FROM l GROUP BY dt, dn"""
 # Theta sketches keep every distinct hash up to 2^12 entries, so small
 # groups are counted exactly and large ones within about 2%.
 THETA_LG_ENTRIES = 12
@@ -88,7 +113,7 @@ def score_summary_rows(answers: DataFrame) -> DataFrame:
     """Per (paperviewid, dt, dn): answers, scored answers, mean, lowest and highest score."""
     return (answers.groupBy("paperviewid", "dt", "dn")
                    .agg(F.count(F.lit(1)).alias("answers"), F.count("score").alias("scored"),
-                        F.avg("score").cast("double").alias("avg_score"),
+                        (F.sum("score").cast("double") / F.count("score")).alias("avg_score"),
                         F.min("score").alias("min_score"), F.max("score").alias("max_score")))
 
 
@@ -108,7 +133,7 @@ def daily_active_learners(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def late_answer_rows(answers: DataFrame) -> DataFrame:
     """Per (dt, dn): answers, answers given on a day before the one they are filed under, the earliest."""
-    given = F.to_date(C.utc_timestamp("lasttime"))
+    given = F.when(C.valid_datetime_text("lasttime"), F.to_date(F.substring("lasttime", 1, 10)))
     filed = F.try_to_date(F.col("dt"), "yyyyMMdd")
     late = F.coalesce(given < filed, F.lit(False))
     return (answers.groupBy("dt", "dn")

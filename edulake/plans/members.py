@@ -21,6 +21,87 @@ VIP_COLUMNS = ["vip_id", "vip_level", "start_time", "end_time", "last_modify_tim
                "next_level", "operator"]
 
 
+def _least_first(cols: list[str]) -> str:
+    return ", ".join(f"{c} ASC NULLS FIRST" for c in cols)
+
+
+_MONEY = ("CASE WHEN regexp_full_match(paymoney, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') "
+          "THEN TRY_CAST(paymoney AS DECIMAL(28,8)) END")
+
+# DuckDB SQL stating the member jobs' results for their default day (the
+# latest day present), for tests.
+MEMBER_WIDE_SQL = f"""
+WITH d AS (SELECT max(dt) AS day FROM members),
+m AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY uid, dn ORDER BY
+        {_least_first([c for c in MEMBER_COLUMNS if c not in ("uid", "dn", "dt")])}) AS rn
+      FROM members WHERE dt = (SELECT day FROM d)) WHERE rn = 1),
+r AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY uid, dn ORDER BY dt DESC,
+        {_least_first(["appkey", "appregurl", "bdp_uuid", "createtime", "isranreg", "regsource", "regsourcename",
+                       "websiteid"])}) AS rn FROM member_regtypes) WHERE rn = 1),
+a AS (SELECT adid, dn, min(adname) AS adname FROM member_ads GROUP BY adid, dn),
+w AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY siteid, dn ORDER BY
+        {_least_first(["sitename", "siteurl", "delete", "createtime", "creator"])}) AS rn FROM member_websites)
+      WHERE rn = 1),
+pay AS (SELECT uid, dn, sum({_MONEY}) AS money FROM member_payments GROUP BY uid, dn),
+pv AS (SELECT DISTINCT p.uid, p.dn, v.* EXCLUDE (dn) FROM member_payments p
+       JOIN vip_levels v ON v.vip_id = p.vip_id AND v.dn = p.dn),
+vs AS (SELECT uid, dn, max(vip_level) AS vip_level, min(start_time) AS vip_start_time, max(end_time) AS vip_end_time,
+              max(last_modify_time) AS vip_last_modify_time, max(next_level) AS vip_next_level
+       FROM pv GROUP BY uid, dn),
+vl AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY uid, dn ORDER BY
+        {_least_first(VIP_COLUMNS)}) AS rn FROM pv) WHERE rn = 1)
+SELECT m.uid, m.ad_id, m.fullname, m.iconurl, m.lastlogin, m.mailaddr, m.memberlevel, m.password,
+       pay.money::DECIMAL(20,4) AS paymoney, m.phone, m.qq, m.register, m.regupdatetime, m.unitname, m.userip,
+       m.zipcode, r.appkey, r.appregurl, r.bdp_uuid, r.createtime AS reg_createtime, r.isranreg, r.regsource,
+       r.regsourcename, a.adname, w.siteid, w.sitename, w.siteurl, w.delete AS site_delete,
+       w.createtime AS site_createtime, w.creator AS site_creator, vl.vip_id, vs.vip_level, vs.vip_start_time,
+       vs.vip_end_time, vs.vip_last_modify_time, vl.max_free AS vip_max_free, vl.min_free AS vip_min_free,
+       vs.vip_next_level, vl.operator AS vip_operator, (SELECT day FROM d) AS dt, m.dn
+FROM m
+LEFT JOIN r ON r.uid = m.uid AND r.dn = m.dn
+LEFT JOIN a ON a.adid = m.ad_id AND a.dn = m.dn
+LEFT JOIN w ON w.siteid = r.websiteid AND w.dn = m.dn
+LEFT JOIN pay ON pay.uid = m.uid AND pay.dn = m.dn
+LEFT JOIN vs ON vs.uid = m.uid AND vs.dn = m.dn
+LEFT JOIN vl ON vl.uid = m.uid AND vl.dn = m.dn"""
+
+REGISTRATIONS_BY_URL_SQL = f"""
+WITH wide AS ({MEMBER_WIDE_SQL})
+SELECT appregurl, count(uid) AS num, dn, dt FROM wide GROUP BY appregurl, dn, dt"""
+
+_DAY_TOTALS = f"""
+tiers AS (SELECT vip_id, dn, min(vip_level) AS vip_level FROM vip_levels GROUP BY vip_id, dn),
+t AS (SELECT p.uid, p.dn, p.dt, sum({_MONEY.replace("paymoney", "p.paymoney")}) AS total,
+             max(t.vip_level) AS vip_level
+      FROM member_payments p JOIN tiers t ON p.vip_id = t.vip_id AND p.dn = t.dn GROUP BY p.uid, p.dn, p.dt)"""
+
+MEMBER_DAILY_PAYMENT_SQL = f"""
+WITH {_DAY_TOTALS}
+SELECT uid, total::DECIMAL(20,4) AS paymoney, vip_level, strftime(strptime(dt, '%Y%m%d'), '%Y-%m-%d') AS start_time,
+       '9999-12-31' AS end_time, dn
+FROM t WHERE dt = (SELECT max(dt) FROM member_payments)"""
+
+MEMBER_PAYMENT_HISTORY_SQL = f"""
+WITH {_DAY_TOTALS},
+v AS (SELECT uid, dn, vip_level, total, strftime(strptime(dt, '%Y%m%d'), '%Y-%m-%d') AS start_time FROM t)
+SELECT uid,
+       (sum(coalesce(total, 0)) OVER (PARTITION BY uid, dn ORDER BY start_time
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))::DECIMAL(20,4) AS paymoney,
+       vip_level, start_time,
+       coalesce(lead(start_time) OVER (PARTITION BY uid, dn ORDER BY start_time), '9999-12-31') AS end_time, dn
+FROM v"""
+
+MEMBER_HISTORY_AS_OF_SQL = f"""
+WITH h AS ({MEMBER_PAYMENT_HISTORY_SQL}),
+a AS (SELECT strftime(strptime(max(dt), '%Y%m%d'), '%Y-%m-%d') AS day FROM member_payments)
+SELECT uid, dn, paymoney, vip_level, start_time FROM h
+WHERE start_time::DATE <= (SELECT day FROM a)::DATE AND (SELECT day FROM a)::DATE < end_time::DATE"""
+
+MEMBER_PROFILE_LATEST_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY uid, dn ORDER BY dt DESC,
+  {_least_first([c for c in MEMBER_COLUMNS if c not in ("uid", "dn", "dt")])}) AS rn FROM members) WHERE rn = 1"""
+
+
 def _t(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     return T.read_table(spark, input_dir, name)
 

@@ -43,6 +43,37 @@ CLEAN_TABLE_SQL = {
     "cart": reference_load_sql(S.CART, "cart_lines"),
 }
 
+SALES_DETAIL_SQL = f"""
+WITH c AS ({CLEAN_TABLE_SQL["sale_course"]}), k AS ({CLEAN_TABLE_SQL["cart"]}), p AS ({CLEAN_TABLE_SQL["course_pay"]})
+SELECT k.courseid, c.coursename, c.status, c.pointlistid, c.majorid, c.chapterid, c.chaptername, c.edusubjectid,
+       c.edusubjectname, c.teacherid, c.teachername, c.coursemanager, c.money, k.orderid,
+       k.discount AS cart_discount, k.sellmoney, k.createtime AS cart_createtime, p.discount AS pay_discount,
+       p.paymoney, p.createtime AS pay_createtime, k.dt, k.dn
+FROM k
+LEFT JOIN c ON c.courseid = k.courseid AND c.dt = k.dt AND c.dn = k.dn
+LEFT JOIN p ON p.orderid = k.orderid AND p.dt = k.dt AND p.dn = k.dn"""
+
+COURSE_DAILY_REVENUE_SQL = f"""
+WITH d AS ({SALES_DETAIL_SQL}),
+e AS (SELECT *, (pay_createtime IS NOT NULL OR paymoney IS NOT NULL) AS paid FROM d)
+SELECT courseid, dt, dn, count(*) AS lines, count(*) FILTER (WHERE paid) AS paid_lines,
+       count(DISTINCT orderid) FILTER (WHERE paid) AS orders,
+       coalesce(sum(sellmoney) FILTER (WHERE paid), 0)::DECIMAL(20,4) AS sell_total
+FROM e GROUP BY courseid, dt, dn"""
+
+UNPAID_ORDERS_SQL = f"""
+WITH k AS ({CLEAN_TABLE_SQL["cart"]}), p AS ({CLEAN_TABLE_SQL["course_pay"]})
+SELECT orderid, dt, dn, count(*) AS lines, sum(sellmoney)::DECIMAL(20,4) AS sell_total
+FROM k WHERE orderid IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM p WHERE p.orderid = k.orderid AND p.dt = k.dt AND p.dn = k.dn)
+GROUP BY orderid, dt, dn"""
+
+REPEAT_PAYMENTS_SQL = f"""
+WITH p AS ({CLEAN_TABLE_SQL["course_pay"]})
+SELECT orderid, dn, count(*) AS payments, sum(paymoney)::DECIMAL(20,4) AS paymoney_total,
+       min(createtime) AS first_paid, max(createtime) AS last_paid
+FROM p WHERE orderid IS NOT NULL GROUP BY orderid, dn HAVING count(*) >= 2"""
+
 
 # --- loads -----------------------------------------------------------------------
 

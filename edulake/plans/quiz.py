@@ -53,6 +53,9 @@ CLEAN_TABLE_SQL = {
 
 def clean_table(name: str) -> str:
     return f"clean/{name}"
+QUIZ_LOAD_ALL_SQL = " UNION ALL ".join(
+    f"SELECT '{log}' AS table_name, count(*) AS rows FROM ({CLEAN_TABLE_SQL[log]})"
+    for log in QUIZ_LOAD_ORDER + ["answer"])
 
 
 # --- loads -----------------------------------------------------------------
@@ -361,6 +364,101 @@ ANSWER_WIDE_COLUMNS = (
 ).split()
 
 
+def _latest_sql(log: str) -> str:
+    keys = ", ".join(list(S.QUIZ_KEYS[log]) + ["dn"])
+    rows = reference_load_sql(S.QUIZ_LOGS[log], "quiz_lines", f"log_name = '{log}'", keep_line=True)
+    return (f"SELECT * EXCLUDE (value, rn) FROM (SELECT *, row_number() OVER (PARTITION BY {keys} "
+            f"ORDER BY dt DESC NULLS LAST, value DESC) AS rn FROM ({rows})) WHERE rn = 1")
+
+
+_LATEST = ",\n".join(f"{log} AS ({_latest_sql(log)})" for log in S.QUIZ_LOGS)
+
+# DuckDB SQL stating the dimensions, the answer wide table and the reports, for tests.
+CHAPTER_DIMENSION_SQL = f"""WITH {_LATEST}
+SELECT ch.chapterid, ch.chapterlistid, ch.chaptername, ch.sequence, ch.showstatus, ch.status,
+       ch.creator AS chapter_creator, ch.createtime AS chapter_createtime, ch.courseid AS chapter_courseid,
+       ch.chapternum, cl.chapterallnum, ch.outchapterid, cl.chapterlistname, pt.pointid, pq.questionid, pq.questype,
+       pt.pointname, pt.pointyear, pt.chapter, pt.excisenum, pt.pointlistid, pt.pointdescribe, pt.pointlevel,
+       pt.typelist, pt.score AS point_score, pt.thought, pt.remid, pt.pointnamelist, pt.typelistids, pt.pointlist,
+       ch.dt, ch.dn
+FROM chapter ch
+JOIN chapter_list cl ON cl.chapterlistid = ch.chapterlistid AND cl.dn = ch.dn
+JOIN point pt ON pt.chapterid = ch.chapterid AND pt.dn = ch.dn
+JOIN point_question pq ON pq.pointid = pt.pointid AND pq.dn = pt.dn"""
+
+COURSE_DIMENSION_SQL = f"""WITH {_LATEST}
+SELECT sc.sitecourseid, sc.siteid, sc.courseid, sc.sitecoursename, sc.coursechapter, sc.sequence AS course_sequence,
+       sc.status AS course_status, sc.creator AS sitecourse_creator, sc.createtime AS sitecourse_createtime,
+       sc.helppaperstatus, sc.servertype, sc.boardid, sc.showstatus, co.majorid, co.coursename, co.isadvc,
+       co.chapterlistid, co.pointlistid, ce.courseeduid, ce.edusubjectid, sc.dn
+FROM site_course sc
+JOIN course co ON co.courseid = sc.courseid AND co.dn = sc.dn
+JOIN course_edusubject ce ON ce.courseid = sc.courseid AND ce.dn = sc.dn"""
+
+MAJOR_DIMENSION_SQL = f"""WITH {_LATEST}
+SELECT mj.majorid, mj.businessid, mj.majorname, mj.shortname, mj.status AS major_status, mj.sequence AS major_sequence,
+       mj.creator AS major_creator, mj.createtime AS major_createtime, bs.businessname, ws.sitename, ws.domain,
+       ws.multicastserver, ws.templateserver, ws.multicastgateway, ws.multicastport, mj.dn
+FROM major mj
+JOIN website ws ON ws.siteid = mj.siteid AND ws.dn = mj.dn
+JOIN business bs ON bs.businessid = mj.businessid AND bs.dn = mj.dn"""
+
+PAPER_DIMENSION_SQL = f"""WITH {_LATEST}
+SELECT pv.paperviewid, pv.paperid, pv.paperviewname, pv.paperparam, pv.openstatus, pv.explainurl, pv.iscontest,
+       pv.contesttime, pv.conteststarttime, pv.contestendtime, pv.contesttimelimit, pv.dayiid,
+       pv.status AS paper_status, pv.creator AS paper_view_creator, pv.createtime AS paper_view_createtime,
+       pv.paperviewcatid, pv.modifystatus, pv.description, pv.paperuse, pv.testreport, cp.centerid,
+       cp.sequence AS paper_sequence, ce.centername, ce.centeryear, ce.centertype, ce.provideuser, ce.centerviewtype,
+       ce.stage AS paper_stage, pp.papercatid, pp.courseid, pp.paperyear, pp.suitnum, pp.papername, pp.totalscore, pv.dn
+FROM paper_view pv
+JOIN paper pp ON pp.paperid = pv.paperid AND pp.dn = pv.dn
+LEFT JOIN center_paper cp ON cp.paperviewid = pv.paperviewid AND cp.dn = pv.dn
+LEFT JOIN center ce ON ce.centerid = cp.centerid AND ce.dn = pv.dn"""
+
+QUESTION_DIMENSION_SQL = f"""WITH {_LATEST}
+SELECT q.questionid, q.parentid AS question_parentid, q.questypeid, q.quesviewtype, q.content AS question_content,
+       q.answer AS question_answer, q.analysis AS question_analysis, q.limitminute AS question_limitminute,
+       q.score AS question_score, q.splitscore, q.lecture, q.creator AS question_creator,
+       q.createtime AS question_createtime, q.modifystatus AS question_modifystatus,
+       q.attanswer AS question_attanswer, q.questag AS question_questag,
+       q.vanalysisaddr AS question_vanalysisaddr, q.difficulty AS question_difficulty, q.quesskill, q.vdeoaddr,
+       t.description AS question_description, t.splitscoretype AS question_splitscoretype, q.dn
+FROM question q JOIN question_type t ON t.quesviewtype = q.quesviewtype AND t.dn = q.dn"""
+
+# The columns of the answer wide table that the paper reports read.
+_WIDE_FOR_REPORTS_SQL = f"""
+WITH a AS ({CLEAN_TABLE_SQL["answer"]}),
+cd AS ({COURSE_DIMENSION_SQL}), hd AS ({CHAPTER_DIMENSION_SQL}), md AS ({MAJOR_DIMENSION_SQL}),
+pd AS ({PAPER_DIMENSION_SQL}), qd AS ({QUESTION_DIMENSION_SQL})
+SELECT a.userid, a.score, a.dt, a.dn, pd.paperviewid, pd.paperviewname FROM a
+JOIN cd ON cd.sitecourseid = a.sitecourseid AND cd.dn = a.dn
+JOIN hd ON hd.chapterid = a.chapterid AND hd.dn = a.dn
+JOIN md ON md.majorid = a.majorid AND md.dn = a.dn
+JOIN pd ON pd.paperviewid = a.paperviewid AND pd.dn = a.dn
+JOIN qd ON qd.questionid = a.questionid AND qd.dn = a.dn"""
+
+PAPER_PASS_RATE_SQL = f"""
+WITH w AS ({_WIDE_FOR_REPORTS_SQL}),
+c AS (SELECT paperviewid, paperviewname, dt, dn,
+             count(*) FILTER (WHERE score >= 0 AND score <= {PASS_MARK}) AS unpass_count,
+             count(*) FILTER (WHERE score > {PASS_MARK}) AS pass_count FROM w GROUP BY paperviewid, paperviewname, dt, dn)
+SELECT paperviewid, paperviewname, unpass_count, pass_count,
+       CASE WHEN pass_count + unpass_count > 0 THEN
+            ((20 * pass_count + pass_count + unpass_count) // (2 * (pass_count + unpass_count)) / 10.0)::DECIMAL(4,1)
+       END AS rate, dt, dn
+FROM c"""
+
+PAPER_SCORE_SEGMENTS_SQL = f"""
+WITH w AS ({_WIDE_FOR_REPORTS_SQL}),
+b AS (SELECT *, CASE WHEN score >= 0 AND score <= 20 THEN '0-20' WHEN score > 20 AND score <= 40 THEN '20-40'
+                     WHEN score > 40 AND score <= 60 THEN '40-60' WHEN score > 60 AND score <= 80 THEN '60-80'
+                     WHEN score > 80 AND score <= 100 THEN '80-100' END AS score_segment FROM w)
+SELECT paperviewid, paperviewname, score_segment,
+       coalesce(array_to_string(list_sort(list(DISTINCT userid) FILTER (WHERE userid IS NOT NULL)), ','), '') AS userids,
+       dt, dn
+FROM b GROUP BY paperviewid, paperviewname, score_segment, dt, dn"""
+
+
 def answer_wide_rows(answers: DataFrame, dims: dict[str, DataFrame], per_question: bool = False) -> DataFrame:
     """Answers joined to the five dimensions, each join also on dn."""
     fact = answers.select(

@@ -43,6 +43,13 @@ CLEAN_TABLE_SQL = {
     "cart": reference_load_sql(S.CART, "cart_lines"),
 }
 
+SALES_LOAD_ALL_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS rows FROM ({CLEAN_TABLE_SQL[name]})"
+    for name in ("sale_course", "course_pay", "cart"))
+SALES_LOAD_BUCKETED_ALL_SQL = " UNION ALL ".join(
+    f"SELECT '{name}_cluster' AS table_name, count(*) AS rows FROM ({CLEAN_TABLE_SQL[name]})"
+    for name in ("course_pay", "cart"))
+
 SALES_DETAIL_SQL = f"""
 WITH c AS ({CLEAN_TABLE_SQL["sale_course"]}), k AS ({CLEAN_TABLE_SQL["cart"]}), p AS ({CLEAN_TABLE_SQL["course_pay"]})
 SELECT k.courseid, c.coursename, c.status, c.pointlistid, c.majorid, c.chapterid, c.chaptername, c.edusubjectid,
@@ -131,8 +138,10 @@ def sales_load_all(spark: SparkSession, input_dir: str, wh: Warehouse | None = N
 def sales_load_bucketed_all(spark: SparkSession, input_dir: str, wh: Warehouse | None = None) -> DataFrame:
     """Both bucketed loads; one row per table with its row count."""
     wh = wh or Warehouse.for_inputs(spark, input_dir)
-    counts = [("course_pay_cluster", load_course_pay_bucketed(spark, input_dir, wh).count()),
-              ("cart_cluster", load_cart_bucketed(spark, input_dir, wh).count())]
+    counts = [("course_pay_cluster", wh.write_bucketed_counted(course_pay_rows(spark, input_dir),
+                                                                "course_pay_cluster", "orderid", BUCKETS)[1]),
+              ("cart_cluster", wh.write_bucketed_counted(cart_rows(spark, input_dir), "cart_cluster", "orderid",
+                                                         BUCKETS)[1])]
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 

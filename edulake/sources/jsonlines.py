@@ -141,9 +141,12 @@ def _duck_field(kind: str, key: str, missing_int: int | None) -> str:
     return f"CASE WHEN {t} IN ('VARCHAR', 'UBIGINT', 'BIGINT', 'DOUBLE') THEN {s} END"
 
 
-def reference_load_sql(spec: S.LogSpec, source: str, where: str | None = None) -> str:
-    """DuckDB SQL for the rows `parse_log` gives for ``spec`` from table ``source``."""
-    cols = []
+def reference_load_sql(spec: S.LogSpec, source: str, where: str | None = None, keep_line: bool = False) -> str:
+    """DuckDB SQL for the rows `parse_log` gives for ``spec`` from table ``source``.
+
+    ``keep_line`` adds the raw line as a first column ``value``.
+    """
+    cols = ["v AS value"] if keep_line else []
     for c in spec.columns:
         keys = c.json_keys
         expr = _duck_field(c.kind, keys[-1], spec.missing_int)

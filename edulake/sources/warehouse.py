@@ -154,6 +154,13 @@ class Warehouse:
         self.spark.sql(f"REFRESH TABLE {name}")
         return self.spark.table(name)
 
+    def write_bucketed_counted(self, df: DataFrame, table: str, bucket_col: str,
+                               buckets: int = 10) -> tuple[DataFrame, int]:
+        """`write_bucketed`, also returning the number of rows written (observed while writing)."""
+        obs = Observation(f"rows_{uuid.uuid4().hex}")
+        stored = self.write_bucketed(df.observe(obs, F.count(F.lit(1)).alias("rows")), table, bucket_col, buckets)
+        return stored, int(obs.get["rows"])
+
     def bucketed(self, table: str) -> DataFrame:
         return self.spark.table(self.bucketed_name(table))
 

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from edulake import schemas as S
 from edulake.functions import columns as C
 from edulake.operators.dedup import latest_per_key
+from edulake.plans.concurrent import run_all
 from edulake.sources import tables
 from edulake.sources.jsonlines import parse_log, parse_objects, reference_load_sql, spec_keys, typed_columns
 from edulake.sources.warehouse import Warehouse
@@ -72,6 +73,8 @@ class QuizBank:
         lines = tables.quiz_lines(spark, input_dir, keep_name=True)
         keys = spec_keys(*S.QUIZ_LOGS.values())
         self.parsed = parse_objects(lines, keys, keep=("log_name", "value")).persist(StorageLevel.MEMORY_AND_DISK)
+        # Fill the cache once, before several jobs read it at the same time.
+        self.parsed.count()
 
     def rows(self, log: str, keep_raw: bool = False) -> DataFrame:
         """Typed rows of one bank log."""
@@ -183,12 +186,14 @@ def load_all(spark: SparkSession, input_dir: str, wh: Warehouse | None = None,
     wh = wh or Warehouse.for_inputs(spark, input_dir)
     own = bank is None
     bank = bank or QuizBank(spark, input_dir)
+    jobs = [lambda log=log: wh.write_counted(bank.rows(log), clean_table(log))[1] for log in QUIZ_LOAD_ORDER]
+    jobs.append(lambda: wh.write_counted(answer_rows(spark, input_dir), clean_table("answer"))[1])
     try:
-        counts = [(log, wh.write_counted(bank.rows(log), clean_table(log))[1]) for log in QUIZ_LOAD_ORDER]
+        rows = run_all(jobs)
     finally:
         if own:
             bank.close()
-    counts.append(("answer", wh.write_counted(answer_rows(spark, input_dir), clean_table("answer"))[1]))
+    counts = list(zip(QUIZ_LOAD_ORDER + ["answer"], rows))
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 
@@ -336,7 +341,9 @@ def build_dimensions(spark: SparkSession, input_dir: str, wh: Warehouse,
     own = bank is None
     bank = bank or QuizBank(spark, input_dir)
     try:
-        return {name: build_dimension(spark, input_dir, name, wh, bank) for name in DIMENSIONS}
+        names = list(DIMENSIONS)
+        built = run_all([lambda n=n: build_dimension(spark, input_dir, n, wh, bank) for n in names])
+        return dict(zip(names, built))
     finally:
         if own:
             bank.close()
@@ -502,8 +509,47 @@ def answer_wide(spark: SparkSession, input_dir: str, wh: Warehouse | None = None
 
 # --- reports -------------------------------------------------------------------
 
+def weighted_report_input(answers: DataFrame, dims: dict[str, DataFrame], per_question: bool = False) -> DataFrame:
+    """The answer wide table's report columns, one row per answer with its multiplicity ``w``.
+
+    Each dimension is reduced to one row per join key with the number of
+    its rows, so joining keeps the fact one row per answer; the product of
+    the counts is how many wide-table rows the answer becomes.  Sums of
+    ``w`` equal row counts of the wide table, and answers with no match in
+    some dimension drop out as in the inner joins.  The fact is never
+    multiplied, however many links a chapter has.
+    """
+    def counts(df: DataFrame, keys: list[str], *extra: F.Column) -> DataFrame:
+        return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(f"w_{keys[0]}"), *extra)
+
+    course = counts(dims["course"], ["sitecourseid", "dn"])
+    if per_question:
+        chapter = counts(dims["chapter"].withColumnRenamed("questionid", "__qid"), ["chapterid", "dn", "__qid"])
+    else:
+        chapter = counts(dims["chapter"], ["chapterid", "dn"])
+    major = counts(dims["major"], ["majorid", "dn"])
+    paper = counts(dims["paper"], ["paperviewid", "dn"], F.first("paperviewname").alias("paperviewname"))
+    question = counts(dims["question"], ["questionid", "dn"])
+    fact = answers.select("userid", "sitecourseid", "chapterid", "majorid", "paperviewid", "questionid", "score",
+                          "dt", "dn")
+    j = fact.join(course, ["sitecourseid", "dn"])
+    if per_question:
+        j = j.join(chapter, (j["chapterid"] == chapter["chapterid"]) & (j["dn"] == chapter["dn"])
+                   & (j["questionid"] == chapter["__qid"])).drop(chapter["chapterid"]).drop(chapter["dn"])
+    else:
+        j = j.join(chapter, ["chapterid", "dn"])
+    j = j.join(major, ["majorid", "dn"]).join(paper, ["paperviewid", "dn"]).join(question, ["questionid", "dn"])
+    w = F.col("w_sitecourseid") * F.col("w_chapterid") * F.col("w_majorid") * F.col("w_paperviewid") * F.col(
+        "w_questionid")
+    return j.select("paperviewid", "paperviewname", "userid", "score", w.alias("w"), "dt", "dn")
+
+
 def score_segment_rows(wide: DataFrame) -> DataFrame:
-    """Distinct learners per paper, day, site and score band, ids ascending as numbers."""
+    """Distinct learners per paper, day, site and score band, ids ascending as numbers.
+
+    Reads the wide table's columns, or the weighted report input (repeats
+    of a row do not change a set).
+    """
     banded = wide.select("paperviewid", "paperviewname", C.score_band("score").alias("score_segment"),
                          "userid", "dt", "dn")
     return (banded.groupBy("paperviewid", "paperviewname", "score_segment", "dt", "dn")
@@ -512,11 +558,17 @@ def score_segment_rows(wide: DataFrame) -> DataFrame:
 
 
 def pass_rate_rows(wide: DataFrame, pass_mark: int = PASS_MARK) -> DataFrame:
-    """Failed rows (0 <= score <= pass mark), passed rows (score > pass mark) and the pass rate."""
+    """Failed rows (0 <= score <= pass mark), passed rows (score > pass mark) and the pass rate.
+
+    Rows are weighted by ``w`` when present (one row standing for ``w`` rows
+    of the wide table).
+    """
     s = F.col("score")
+    w = F.col("w") if "w" in wide.columns else F.lit(1)
     agg = (wide.groupBy("paperviewid", "paperviewname", "dt", "dn")
-               .agg(F.count_if((s >= 0) & (s <= pass_mark)).alias("unpass_count"),
-                    F.count_if(s > pass_mark).alias("pass_count")))
+               .agg(F.coalesce(F.sum(F.when((s >= 0) & (s <= pass_mark), w)), F.lit(0)).cast("bigint")
+                     .alias("unpass_count"),
+                    F.coalesce(F.sum(F.when(s > pass_mark, w)), F.lit(0)).cast("bigint").alias("pass_count")))
     return agg.select(
         "paperviewid", "paperviewname", "unpass_count", "pass_count",
         C.ratio_tenths("pass_count", F.col("pass_count") + F.col("unpass_count")).alias("rate"),
@@ -525,7 +577,7 @@ def pass_rate_rows(wide: DataFrame, pass_mark: int = PASS_MARK) -> DataFrame:
 
 def _wide_for_reports(spark: SparkSession, input_dir: str, wh: Warehouse) -> DataFrame:
     dims = build_dimensions(spark, input_dir, wh)
-    return answer_wide_rows(answer_rows(spark, input_dir), dims)
+    return weighted_report_input(answer_rows(spark, input_dir), dims)
 
 
 def paper_score_segments(spark: SparkSession, input_dir: str, wh: Warehouse | None = None,
@@ -554,8 +606,12 @@ def quiz_warehouse_run(spark: SparkSession, input_dir: str) -> DataFrame:
     bank = QuizBank(spark, input_dir)
     try:
         load_all(spark, input_dir, wh, bank)
-        wide = answer_wide(spark, input_dir, wh, load=False, bank=bank)
+        dims = build_dimensions(spark, input_dir, wh, bank)
     finally:
         bank.close()
-    paper_score_segments(spark, input_dir, wh, wide)
-    return paper_pass_rate(spark, input_dir, wh, wide)
+    answers = wh.read(clean_table("answer"))
+    report_input = weighted_report_input(answers, dims)
+    _, _, rates = run_all([lambda: wh.write(answer_wide_rows(answers, dims), "wide/answer"),
+                           lambda: paper_score_segments(spark, input_dir, wh, report_input),
+                           lambda: paper_pass_rate(spark, input_dir, wh, report_input)])
+    return rates

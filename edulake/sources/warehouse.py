@@ -144,7 +144,14 @@ class Warehouse:
         before = self.spark.conf.get(conf, None)
         self.spark.conf.set(conf, "dynamic")
         try:
-            ordered = df.select(*[F.col(c) for c in self.spark.table(name).columns])
+            # Rows of one (partition, bucket) meet in one task, so each is one
+            # file rather than one per task; the bucket id is Spark's own
+            # (Murmur3 hash of the key modulo the bucket count), and adaptive
+            # execution still splits a hot (partition, bucket) into several.
+            bucket = F.pmod(F.hash(F.col(bucket_col)), F.lit(buckets))
+            spread = (df.withColumn("__bucket", bucket)
+                        .hint("rebalance", *partition_by, "__bucket").drop("__bucket"))
+            ordered = spread.select(*[F.col(c) for c in self.spark.table(name).columns])
             ordered.write.insertInto(name, overwrite=True)
         finally:
             if before is None:

@@ -58,3 +58,15 @@ def test_answer_repeats_once_per_question_link_of_its_chapter(spark, small_dir,
     per_question = Q.answer_wide_rows(answers, dims, per_question=True).count()
     assert as_coded >= per_question
     assert len(Q.answer_wide_rows(answers, dims).columns) == 119
+
+
+@pytest.mark.parametrize("per_question", [False, True])
+def test_weighted_reports_equal_reports_over_the_wide_table(spark, odd_dir, fresh_dir, per_question):
+    from edulake.sources.warehouse import Warehouse
+    dims = Q.build_dimensions(spark, odd_dir, Warehouse(spark, fresh_dir))
+    answers = Q.answer_rows(spark, odd_dir)
+    wide = Q.answer_wide_rows(answers, dims, per_question)
+    weighted = Q.weighted_report_input(answers, dims, per_question)
+    assert spark_bag(Q.pass_rate_rows(weighted)) == spark_bag(Q.pass_rate_rows(wide))
+    assert spark_bag(Q.score_segment_rows(weighted)) == spark_bag(Q.score_segment_rows(wide))
+    assert weighted.agg({"w": "sum"}).first()[0] == wide.count()

@@ -109,6 +109,17 @@ def sorted_id_list(ids: Column | str) -> Column:
     return F.array_join(F.sort_array(_c(ids)).cast("array<string>"), ",")
 
 
+def merge_id_text(stored: Column | str, new_ids: Column | str) -> Column:
+    """A stored comma-separated id set merged with an array of new ids, as sorted text.
+
+    A null or empty stored set counts as no ids; ids compare as integers.
+    """
+    old = F.when(F.coalesce(_c(stored), F.lit("")) == "", F.array().cast("array<bigint>")).otherwise(
+        F.split(_c(stored), ",").cast("array<bigint>"))
+    return sorted_id_list(F.array_union(old, F.coalesce(_c(new_ids).cast("array<bigint>"),
+                                                        F.array().cast("array<bigint>"))))
+
+
 def ratio_tenths(part: Column | str, whole: Column | str) -> Column:
     """part / whole rounded half up to one decimal place, exactly, as decimal(4,1).
 

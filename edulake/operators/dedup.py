@@ -47,3 +47,12 @@ def latest_then_least_per_key(df: DataFrame, keys: list[str], day: str = "dt") -
                    .agg(F.max_by(F.struct(F.col(day), F.col("__r")), F.col(day)).alias("__d"))
                    .select(*keys, F.col(f"__d.{day}").alias(day), "__d.__r.*")
                    .select(*df.columns))
+
+
+def preview(df: DataFrame, keys: list[str], n: int = 20) -> DataFrame:
+    """The first ``n`` rows in key order: a stable preview of a result.
+
+    Spark keeps a top-n per task before the final merge, so no task sorts
+    the whole input.
+    """
+    return df.orderBy(*keys).limit(n)

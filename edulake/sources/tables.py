@@ -41,6 +41,14 @@ def quiz_lines(spark: SparkSession, input_dir: str, log_name: str | None = None,
     return spread(df.select("log_name", "value") if keep_name else df.select("value"))
 
 
+def text_log(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
+    """Raw log files, one row per line in a ``value`` column (for logs kept as text files)."""
+    df = spark.read.text(path)
+    if min_partitions and df.rdd.getNumPartitions() < min_partitions:
+        df = df.repartition(min_partitions)
+    return df
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Raw lines spread over all cores when the scan yields fewer splits than cores.
 

@@ -107,3 +107,21 @@ def test_ratio_tenths_rounds_half_up(spark):
 def test_sorted_id_list_is_numeric(spark):
     df = spark.createDataFrame([(10,), (2,), (2,)], "u long")
     assert df.agg(C.sorted_id_list(F.collect_set("u"))).first()[0] == "2,10"
+
+
+def test_merge_id_text(spark):
+    df = spark.createDataFrame([("1,2", [2, 3]), (None, [5]), ("", [7, 1]), ("10,2", None)],
+                               "stored string, new array<bigint>")
+    got = [r[0] for r in df.select(C.merge_id_text("stored", "new")).collect()]
+    assert got == ["1,2,3", "5", "1,7", "2,10"]
+
+
+def test_text_log_and_preview(spark, tmp_path):
+    from edulake.operators.dedup import preview
+    from edulake.sources.tables import text_log
+    path = tmp_path / "log.txt"
+    # Made-up raw log lines for the test.
+    path.write_text('{"a":1}\nnot json\n{"a":2}\n')
+    lines = text_log(spark, str(path), 2)
+    assert sorted(r.value for r in lines.collect()) == ['{"a":1}', '{"a":2}', "not json"]
+    assert [r.value for r in preview(lines, ["value"], 2).collect()] == ["not json", '{"a":1}']

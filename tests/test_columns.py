@@ -123,5 +123,5 @@ def test_text_log_and_preview(spark, tmp_path):
     # Made-up raw log lines for the test.
     path.write_text('{"a":1}\nnot json\n{"a":2}\n')
     lines = text_log(spark, str(path), 2)
-    assert sorted(r.value for r in lines.collect()) == ['{"a":1}', '{"a":2}', "not json"]
+    assert sorted(r.value for r in lines.collect()) == sorted(['{"a":1}', '{"a":2}', "not json"])
     assert [r.value for r in preview(lines, ["value"], 2).collect()] == ["not json", '{"a":1}']

@@ -29,12 +29,20 @@ RECOMMENDED_CONF = {
 }
 
 
+# Streaming state (all-time totals per learner and point never expire) is
+# kept in RocksDB, off the JVM heap; it is fixed when a query first starts.
+STATE_STORE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def builder(app_name: str = "edulake", master: str | None = None) -> SparkSession.Builder:
     """A session builder with the settings the jobs are tuned for."""
     b = SparkSession.builder.appName(app_name)
     if master:
         b = b.master(master)
-    for k, v in RECOMMENDED_CONF.items():
+    for k, v in {**RECOMMENDED_CONF, **STATE_STORE_CONF}.items():
         b = b.config(k, v)
     return b.config("spark.ui.enabled", "false")
 

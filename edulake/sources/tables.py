@@ -56,10 +56,13 @@ def spread(df: DataFrame) -> DataFrame:
     then single-threaded.  Large inputs have many splits and are left alone,
     so this never adds a shuffle at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to the underlying RDDs keep the scan as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def log_lines(spark: SparkSession, input_dir: str, name: str) -> DataFrame:

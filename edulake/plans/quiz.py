@@ -31,7 +31,6 @@ from pyspark.sql import functions as F
 
 from edulake import schemas as S
 from edulake.functions import columns as C
-from edulake.operators.dedup import latest_per_key
 from edulake.plans.concurrent import run_all
 from edulake.sources import tables
 from edulake.sources.jsonlines import parse_log, parse_objects, reference_load_sql, spec_keys, typed_columns
@@ -75,6 +74,7 @@ class QuizBank:
         self.parsed = parse_objects(lines, keys, keep=("log_name", "value")).persist(StorageLevel.MEMORY_AND_DISK)
         # Fill the cache once, before several jobs read it at the same time.
         self.parsed.count()
+        self._latest: DataFrame | None = None
 
     def rows(self, log: str, keep_raw: bool = False) -> DataFrame:
         """Typed rows of one bank log."""
@@ -82,13 +82,37 @@ class QuizBank:
         return (self.parsed.where(F.col("log_name") == log)
                            .select(*keep, *typed_columns(S.QUIZ_LOGS[log])))
 
+    def _latest_all(self) -> DataFrame:
+        """Latest version of every bank record, all logs in one aggregation.
+
+        Records are keyed by (log, typed record key, site); the winner has the
+        greatest dt, ties to the greatest raw line.  One shuffle serves all
+        sixteen logs, and the result (one row per record) is cached.
+        """
+        if self._latest is None:
+            key = None
+            for log, cols in S.QUIZ_KEYS.items():
+                spec = {c.name: c for c in S.QUIZ_LOGS[log].columns}
+                typed = F.array(*[C.int_from_text(F.col("__obj").getField(c), "bigint", S.QUIZ_LOGS[log].missing_int)
+                                  for c in cols if spec[c].kind in (S.INT, S.BIGINT)])
+                key = (F.when(F.col("log_name") == log, typed) if key is None
+                       else key.when(F.col("log_name") == log, typed))
+            winners = (self.parsed.groupBy("log_name", key.alias("__key"), F.col("__obj.dn").alias("__dn"))
+                                  .agg(F.max_by(F.col("__obj"), F.struct(F.col("__obj.dt"), F.col("value")))
+                                        .alias("__obj")))
+            self._latest = winners.select("log_name", "__obj").persist(StorageLevel.MEMORY_AND_DISK)
+            self._latest.count()
+        return self._latest
+
     def latest(self, log: str) -> DataFrame:
         """Latest version of each record per site: greatest dt, ties to the greatest raw line."""
-        keys = list(S.QUIZ_KEYS[log]) + ["dn"]
-        return latest_per_key(self.rows(log, keep_raw=True), keys, ["dt", "value"]).drop("value")
+        return (self._latest_all().where(F.col("log_name") == log)
+                                  .select(*typed_columns(S.QUIZ_LOGS[log])))
 
     def close(self) -> None:
         self.parsed.unpersist()
+        if self._latest is not None:
+            self._latest.unpersist()
 
 
 def bank_rows(spark: SparkSession, input_dir: str, log: str) -> DataFrame:
@@ -341,6 +365,7 @@ def build_dimensions(spark: SparkSession, input_dir: str, wh: Warehouse,
     own = bank is None
     bank = bank or QuizBank(spark, input_dir)
     try:
+        bank._latest_all()
         names = list(DIMENSIONS)
         built = run_all([lambda n=n: build_dimension(spark, input_dir, n, wh, bank) for n in names])
         return dict(zip(names, built))

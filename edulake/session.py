@@ -34,6 +34,9 @@ RECOMMENDED_CONF = {
 STATE_STORE_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Lineage checkpoints (history merges, upserts, model iterations) are
+    # removed by Spark once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

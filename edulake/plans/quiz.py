@@ -44,6 +44,11 @@ QUIZ_LOAD_ORDER = [
 
 PASS_MARK = 60
 
+# Name of each load in the load-all report: the load's own name, which
+# differs from its log name only for the course-subject links.
+LOAD_NAMES = {log: ("course_subject" if log == "course_edusubject" else log)
+              for log in QUIZ_LOAD_ORDER + ["answer"]}
+
 # DuckDB SQL stating the rows of each clean quiz table, for tests.
 CLEAN_TABLE_SQL = {
     **{log: reference_load_sql(spec, "quiz_lines", f"log_name = '{log}'") for log, spec in S.QUIZ_LOGS.items()},
@@ -54,7 +59,7 @@ CLEAN_TABLE_SQL = {
 def clean_table(name: str) -> str:
     return f"clean/{name}"
 QUIZ_LOAD_ALL_SQL = " UNION ALL ".join(
-    f"SELECT '{log}' AS table_name, count(*) AS rows FROM ({CLEAN_TABLE_SQL[log]})"
+    f"SELECT '{LOAD_NAMES[log]}' AS table_name, count(*) AS rows FROM ({CLEAN_TABLE_SQL[log]})"
     for log in QUIZ_LOAD_ORDER + ["answer"])
 
 
@@ -217,7 +222,7 @@ def load_all(spark: SparkSession, input_dir: str, wh: Warehouse | None = None,
     finally:
         if own:
             bank.close()
-    counts = list(zip(QUIZ_LOAD_ORDER + ["answer"], rows))
+    counts = [(LOAD_NAMES[log], n) for log, n in zip(QUIZ_LOAD_ORDER + ["answer"], rows)]
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 

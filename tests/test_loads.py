@@ -44,7 +44,8 @@ def test_quiz_load_all_counts(spark, small_dir, fresh_dir):
     wh = Warehouse(spark, fresh_dir)
     counts = {r.table_name: r.rows for r in quiz.load_all(spark, small_dir, wh).collect()}
     assert len(counts) == 17
+    assert "course_subject" in counts and "course_edusubject" not in counts
     for log in QUIZ_LOGS:
-        assert counts[log] == wh.read(quiz.clean_table(log)).count()
+        assert counts[quiz.LOAD_NAMES[log]] == wh.read(quiz.clean_table(log)).count()
     again = {r.table_name: r.rows for r in quiz.load_all(spark, small_dir, wh).collect()}
     assert again == counts

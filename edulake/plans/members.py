@@ -320,16 +320,18 @@ def member_warehouse_run(spark: SparkSession, input_dir: str, day: str | None =
 PROFILE_BUCKETS = 16
 
 
-def member_profile_latest(spark: SparkSession, input_dir: str, buckets: int = PROFILE_BUCKETS) -> DataFrame:
+def member_profile_latest(spark: SparkSession, input_dir: str, buckets: int = PROFILE_BUCKETS,
+                          wh: Warehouse | None = None, members: DataFrame | None = None) -> DataFrame:
     """Upsert each member's latest profile into the current profile table.
 
     The table is partitioned by site and a hash bucket of uid; a run rewrites
     only the buckets holding a profile whose content changed, so a rerun on
     the same input writes nothing.
     """
-    wh = Warehouse.for_inputs(spark, input_dir)
+    wh = wh or Warehouse.for_inputs(spark, input_dir)
     table = "current/member_profile"
-    latest = latest_then_least_per_key(_t(spark, input_dir, T.MEMBERS).select(*MEMBER_COLUMNS), ["uid", "dn"])
+    rows = members if members is not None else _t(spark, input_dir, T.MEMBERS)
+    latest = latest_then_least_per_key(rows.select(*MEMBER_COLUMNS), ["uid", "dn"])
     bucket = F.pmod(F.xxhash64("uid"), F.lit(buckets)).cast("int")
     latest = latest.withColumn("bucket", bucket)
     if not wh.exists(table):

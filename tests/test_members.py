@@ -71,3 +71,25 @@ def test_member_warehouse_rerun_leaves_tables_unchanged(spark, small_dir):
     assert spark_bag(M.member_warehouse_run(spark, small_dir)) == first
     assert spark_bag(wh.read("wide/member")) == wide
     assert spark_bag(H.HistoryStore(wh).versions()) == hist
+
+
+def test_profile_upsert_replaces_only_changed_profiles(spark, small_dir, fresh_dir):
+    import glob
+    import os
+
+    from pyspark.sql import functions as F
+
+    wh = Warehouse(spark, fresh_dir)
+    members = M._t(spark, small_dir, "members")
+    last = M.latest_day(members)
+    earlier = members.where(F.col("dt") < last)
+    first = spark_bag(M.member_profile_latest(spark, small_dir, wh=wh, members=earlier))
+    root = os.path.join(fresh_dir.replace("file:", ""), "current", "member_profile")
+    before = {p: os.path.getmtime(p) for p in glob.glob(os.path.join(root, "dn=*", "bucket=*", "*.parquet"))}
+    # A rerun on the same input writes nothing.
+    assert spark_bag(M.member_profile_latest(spark, small_dir, wh=wh, members=earlier)) == first
+    after = {p: os.path.getmtime(p) for p in glob.glob(os.path.join(root, "dn=*", "bucket=*", "*.parquet"))}
+    assert after == before
+    # Adding the last day gives the profiles of all days.
+    full = spark_bag(M.member_profile_latest(spark, small_dir, wh=wh, members=members))
+    assert full == duckdb_bag(M.MEMBER_PROFILE_LATEST_SQL, small_dir, TABLES)

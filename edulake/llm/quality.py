@@ -95,7 +95,8 @@ def fit_rules(measured: DataFrame, penalty: float = 0.002) -> Column:
     Without both labels there is nothing to tell apart, and the score is the
     one label that occurs, or 0.5 without any.
     """
-    rows = stored(measured, "quality-training")
+    # The sample is small by its bound, so one file holds it and each step of the fit is one short job.
+    rows = stored(measured.repartition(1), "quality-training")
     labels = [r[0] for r in rows.select("quality").distinct().collect()]
     if len(labels) < 2:
         return F.lit(float(next(iter(labels), 0.5)))
@@ -104,7 +105,7 @@ def fit_rules(measured: DataFrame, penalty: float = 0.002) -> Column:
                                     minInstancesPerNode=5).fit(plain)
     rules = sorted(tree_rules(forest.toDebugString, STATISTICS)) or ["true"]
     held = rows.select("quality", array_to_vector(F.array(*(F.expr(r).cast("double") for r in rules))).alias("features"))
-    model = LogisticRegression(labelCol="quality", regParam=penalty, elasticNetParam=1.0, maxIter=100,
+    model = LogisticRegression(labelCol="quality", regParam=penalty, elasticNetParam=1.0, maxIter=40, tol=1e-4,
                                standardization=False).fit(held)
     total = F.lit(float(model.intercept))
     for rule, weight in zip(rules, model.coefficients.toArray().tolist()):

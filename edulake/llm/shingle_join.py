@@ -17,6 +17,7 @@ The join is exact.  It follows the grouped prefix join:
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Iterator
 
@@ -177,17 +178,24 @@ def similar_texts(texts: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) between text keys that connect the same texts as all links of at least ``percent`` do."""
     texts = stored(texts.withColumn("prefix", F.slice("shingles", 1, F.col("prefix")))
                    .withColumn("group_key", F.xxhash64("n", "prefix")), "shared-shingles")
-    groups = texts.groupBy("group_key").agg(F.first("prefix").alias("prefix"), F.count("*").alias("members"))
-    postings = stored(groups.select("group_key", "members", F.explode("prefix").alias("shingle")), "postings")
-    meetings = (postings.groupBy("shingle")
-                .agg(F.sum("members").alias("size"),
-                     F.sum(F.xxhash64("group_key").cast("decimal(38,0)")).alias("who"))
-                .where("size > 1")
-                .groupBy("size", "who").agg(F.min("shingle").alias("shingle")))
-    meetings = stored(meetings.select(
-        "shingle", "size", F.ceil(F.col("size") / MEMBERS_PER_BLOCK).cast("int").alias("parts")), "meetings")
+    groups = texts.groupBy("group_key", "n").agg(F.first("prefix").alias("prefix"), F.count("*").alias("members"))
+    # Sizes that differ by more than one class are too far apart for any link.
+    size_class = F.floor(F.log(F.col("n")) / math.log(100 / percent)).cast("int")
+    postings = stored(groups.select("group_key", "members", size_class.alias("size_class"),
+                                    F.explode("prefix").alias("shingle")), "postings")
+    meetings = (postings.groupBy("shingle", "size_class")
+                .agg(F.sum("members").alias("members"), F.sum(F.xxhash64("group_key").cast("decimal(38,0)")).alias("who"))
+                .groupBy("shingle")
+                .agg(F.sum("members").alias("size"), F.sum("who").alias("who"),
+                     F.map_from_entries(F.collect_list(F.struct("size_class", "members"))).alias("classes"))
+                .where("size > 1"))
+    first = meetings.groupBy("size", "who").agg(F.min_by(F.struct("shingle", "classes"), "shingle").alias("first"))
+    meetings = stored(first.select("first.*", "size", F.ceil(F.col("size") / MEMBERS_PER_BLOCK).cast("int").alias("parts")),
+                      "meetings")
     rows = meetings.agg(F.sum(F.col("size") * F.col("parts"))).first()[0] or 0
-    met = stored(postings.join(meetings, "shingle").select("group_key", "shingle", "parts"), "met-groups")
+    near = [F.coalesce(F.try_element_at("classes", F.col("size_class") + k), F.lit(0)) for k in (-1, 0, 1)]
+    met = stored(postings.join(meetings, "shingle").where(near[0] + near[1] + near[2] > 1)
+                 .select("group_key", "shingle", "parts"), "met-groups")
     members = met.join(texts.select("group_key", "text_key", "n", "shingles"), "group_key")
     # A large meeting is cut into parts; each pair of parts is one block.
     part = F.pmod(F.xxhash64("text_key"), F.col("parts")).cast("int")

@@ -8,8 +8,9 @@ The join is exact.  It follows the grouped prefix join:
    to common; two similar texts must then share a shingle within a short
    prefix of both.  Shingles that occur once can match nothing, so most texts
    leave here.
-3. Texts with the same prefix and size form one group.  Groups meet on prefix
-   shingles; shingles with the same groups behind them count as one meeting.
+3. Texts with the same prefix and size form one group.  Groups that share a
+   prefix shingle meet at the smallest of them, so that near copies, which share
+   many shingles, meet in few places.  Groups without another of like size go.
 4. The groups of a meeting are expanded and their members verified in blocks
    of bounded size.  A block returns a spanning forest of its links, never all
    pairs.
@@ -183,38 +184,38 @@ def similar_texts(texts: DataFrame, percent: int) -> DataFrame:
     size_class = F.floor(F.log(F.col("n")) / math.log(100 / percent)).cast("int")
     postings = stored(groups.select("group_key", "members", size_class.alias("size_class"),
                                     F.explode("prefix").alias("shingle")), "postings")
-    meetings = (postings.groupBy("shingle", "size_class")
-                .agg(F.sum("members").alias("members"), F.sum(F.xxhash64("group_key").cast("decimal(38,0)")).alias("who"))
-                .groupBy("shingle")
-                .agg(F.sum("members").alias("size"), F.sum("who").alias("who"),
-                     F.map_from_entries(F.collect_list(F.struct("size_class", "members"))).alias("classes"))
-                .where("size > 1"))
-    first = meetings.groupBy("size", "who").agg(F.min_by(F.struct("shingle", "classes"), "shingle").alias("first"))
-    meetings = stored(first.select("first.*", "size", F.ceil(F.col("size") / MEMBERS_PER_BLOCK).cast("int").alias("parts")),
-                      "meetings")
+    # All groups behind a shingle meet at the smallest of them; a group meets many others at the same place.
+    places = stored(postings.groupBy("shingle").agg(F.min("group_key").alias("place"), F.sum("members").alias("size"))
+                    .where("size > 1").select("shingle", "place"), "meeting-places")
+    met = stored(postings.join(places, "shingle").select("place", "group_key", "size_class", "members").distinct(),
+                 "met-groups")
+    classes = met.groupBy("place", "size_class").agg(F.sum("members").alias("members"))
+    meetings = stored(classes.groupBy("place").agg(
+        F.sum("members").alias("size"), F.map_from_entries(F.collect_list(F.struct("size_class", "members"))).alias("classes"))
+        .withColumn("parts", F.ceil(F.col("size") / MEMBERS_PER_BLOCK).cast("int")), "meetings")
     rows = meetings.agg(F.sum(F.col("size") * F.col("parts"))).first()[0] or 0
     near = [F.coalesce(F.try_element_at("classes", F.col("size_class") + k), F.lit(0)) for k in (-1, 0, 1)]
-    met = stored(postings.join(meetings, "shingle").where(near[0] + near[1] + near[2] > 1)
-                 .select("group_key", "shingle", "parts"), "met-groups")
+    met = stored(met.join(meetings, "place").where(near[0] + near[1] + near[2] > 1)
+                 .select("group_key", "place", "parts"), "near-groups")
     members = met.join(texts.select("group_key", "text_key", "n", "shingles"), "group_key")
     # A large meeting is cut into parts; each pair of parts is one block.
     part = F.pmod(F.xxhash64("text_key"), F.col("parts")).cast("int")
     blocks = (members.withColumn("part", part)
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-              .select("shingle", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"),
+              .select("place", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"),
                       "text_key", "n", "shingles"))
 
     def verify(blocks: pd.DataFrame) -> pd.DataFrame:
         found = []
         columns = [blocks[c].to_numpy() for c in ("text_key", "n", "shingles")]
-        for rows in blocks.groupby(["shingle", "i", "j"]).indices.values():
+        for rows in blocks.groupby(["place", "i", "j"]).indices.values():
             if len(rows) > 1:
                 found += _links(*(c[rows] for c in columns), percent)
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64").drop_duplicates()
 
     # Many small blocks share a task call, about as many rows as one large block has.
     calls = max(1, rows // (16 * MEMBERS_PER_BLOCK))
-    return (blocks.withColumn("call", F.pmod(F.xxhash64("shingle", "i", "j"), F.lit(calls)))
+    return (blocks.withColumn("call", F.pmod(F.xxhash64("place", "i", "j"), F.lit(calls)))
             .groupBy("call").applyInPandas(verify, "a long, b long"))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
 from tokenizers import Tokenizer
@@ -32,8 +33,7 @@ class WordEncoder:
         self.ids: dict[str, bytes] = {}
 
     def _raw(self, texts: list[str]) -> list[bytes]:
-        return [b"".join(i.to_bytes(4, "little") for i in e.ids)
-                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers; a null text has none."""
@@ -41,7 +41,7 @@ class WordEncoder:
         heads = self._raw([words[0] for words in cut])
         if len(self.ids) > REMEMBERED:
             self.ids = {}
-        new = list({w for words in cut for w in words[1:]} - self.ids.keys())
+        new = [w for w in {w for words in cut for w in words[1:]} if w not in self.ids]
         self.ids.update(zip(new, self._raw([self.space + w for w in new])))
         return [head + b"".join(map(self.ids.__getitem__, words[1:])) for head, words in zip(heads, cut)]
 

@@ -13,4 +13,4 @@ Every job is a function from DataFrames (or a folder of input tables) to a
 DataFrame, expressed with the DataFrame API so that Catalyst plans it.
 """
 
-__all__ = ["session", "schemas", "warehouse"]
+__all__ = ["session", "schemas"]

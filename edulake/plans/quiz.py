@@ -639,7 +639,7 @@ def quiz_warehouse_run(spark: SparkSession, input_dir: str) -> DataFrame:
         dims = build_dimensions(spark, input_dir, wh, bank)
     finally:
         bank.close()
-    answers = wh.read(clean_table("answer"))
+    answers = wh.written(clean_table("answer"))
     report_input = weighted_report_input(answers, dims)
     _, _, rates = run_all([lambda: wh.write(answer_wide_rows(answers, dims), "wide/answer"),
                            lambda: paper_score_segments(spark, input_dir, wh, report_input),

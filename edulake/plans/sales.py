@@ -200,7 +200,7 @@ def _detail(spark: SparkSession, input_dir: str, strategy: str, table: str = "wi
         carts, pays = load_cart_bucketed(spark, input_dir, wh), load_course_pay_bucketed(spark, input_dir, wh)
         courses = load_sale_course(spark, input_dir, wh)
     elif from_clean:
-        courses, carts, pays = (wh.read("clean/sale_course"), wh.read("clean/cart"), wh.read("clean/course_pay"))
+        courses, carts, pays = (wh.written("clean/sale_course"), wh.written("clean/cart"), wh.written("clean/course_pay"))
     elif strategy == "broadcast":
         courses = load_sale_course(spark, input_dir, wh)
         carts, pays = cart_rows(spark, input_dir), course_pay_rows(spark, input_dir)
@@ -214,7 +214,9 @@ def _detail(spark: SparkSession, input_dir: str, strategy: str, table: str = "wi
     try:
         return wh.write(rows, table)
     finally:
-        if before is not None:
+        if before is None:
+            spark.conf.unset(conf)
+        else:
             spark.conf.set(conf, before)
 
 

@@ -8,10 +8,10 @@ One `from_json` pass reads every field a log needs as text; typed columns
 are then plain Spark expressions (`edulake.functions.columns`), so the whole
 load stays in one code-generated stage and no Python runs per row.
 
-Validity check: the line is wrapped in ``[`` ... ``]`` and parsed as an array
-of objects.  Exactly one non-null element means one object and nothing but
-whitespace around it (a second object, a comma list or trailing words make
-the array unparsable or longer); the last non-blank character must be the
+Validity check: the line and a closing marker object are parsed as an array of
+objects.  Exactly one non-null element before the marker means one object and
+nothing but whitespace around it (a second object, a comma list, a bracket or
+trailing words make the array unparsable, longer or lose the marker); the last non-blank character must be the
 object's closing brace.  Single quotes and NaN literals are rejected.
 """
 
@@ -30,17 +30,19 @@ JSON_OPTIONS = {
     "allowNonNumericNumbers": "false",
 }
 
-_ENDS_WITH_BRACE = r"\}[ \t\n\r]*$"
+_ENDS_WITH_BRACE = r"\}[ \t\n\r]*\z"
+# The field of the object that is appended to every line: it is read only if nothing ends the array before it.
+_END = "__edulake_end__"
 
 
 def _object_array(value: Column, keys: list[str]) -> Column:
-    schema = T.ArrayType(T.StructType([T.StructField(k, T.StringType()) for k in keys]))
-    return F.from_json(F.concat(F.lit("["), value, F.lit("]")), schema, JSON_OPTIONS)
+    schema = T.ArrayType(T.StructType([T.StructField(k, T.StringType()) for k in [*keys, _END]]))
+    return F.from_json(F.concat(F.lit("["), value, F.lit(f',{{"{_END}":"1"}}]')), schema, JSON_OPTIONS)
 
 
 def _is_single_object(arr: Column, value: Column) -> Column:
     return F.coalesce(
-        (F.size(arr) == 1) & F.get(arr, 0).isNotNull() & value.rlike(_ENDS_WITH_BRACE),
+        (F.size(arr) == 2) & F.get(arr, 0).isNotNull() & F.get(arr, 1).getField(_END).isNotNull() & value.rlike(_ENDS_WITH_BRACE),
         F.lit(False),
     )
 

@@ -25,7 +25,7 @@ import os
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,12 +42,14 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.database = database or "edulake_" + hashlib.sha1(self.root.encode()).hexdigest()[:10]
         self._schemas: dict[str, T.StructType] = {}
+        self._written: dict[str, list] = {}
 
     @classmethod
     def for_inputs(cls, spark: SparkSession, input_dir: str) -> "Warehouse":
         """The warehouse that holds what the jobs derive from one input folder."""
         base = os.path.basename(os.path.normpath(input_dir)) or "input"
-        tag = hashlib.sha1(os.path.abspath(input_dir).encode()).hexdigest()[:8]
+        place = input_dir.rstrip("/") if "://" in input_dir else os.path.abspath(input_dir)
+        tag = hashlib.sha1(place.encode()).hexdigest()[:8]
         return cls(spark, f"{sess.shared_dir(spark)}/warehouse/{base}-{tag}")
 
     def path(self, table: str) -> str:
@@ -58,8 +60,12 @@ class Warehouse:
     def write(self, df: DataFrame, table: str, partition_by: tuple[str, ...] = PARTITION_COLS,
               mode: str = "partitions", compression: str | None = None,
               files_per_partition: int | None = None, rebalance: bool = True) -> DataFrame:
-        """Write rows to a Parquet table and return the stored rows of this write."""
-        out = df
+        """Write rows to a Parquet table and return them as stored.
+
+        Where partitions (dt, dn) are replaced, only those of this write are returned, not the whole table.
+        """
+        parts = Observation(f"parts_{uuid.uuid4().hex}") if mode == "partitions" and partition_by == PARTITION_COLS else None
+        out = df if parts is None else observe_partitions(df, parts)
         if files_per_partition is not None:
             out = bounded_files(out, partition_by, files_per_partition)
         elif rebalance and partition_by:
@@ -79,8 +85,16 @@ class Warehouse:
             raise ValueError(f"unknown write mode {mode!r}")
         w.parquet(self.path(table))
         self._schemas[table] = df.schema
+        if parts is not None:
+            self._written[table] = parts.get["parts"]
+            return self.written(table)
         return self.read(table, df.schema)
 
+    def written(self, table: str) -> DataFrame:
+        """The partitions that this warehouse object last wrote to a table; the whole table if it wrote none."""
+        df = self.read(table)
+        return df.where(in_partitions(self._written[table])) if table in self._written else df
+
     def write_counted(self, df: DataFrame, table: str, **kwargs) -> tuple[DataFrame, int]:
         """`write`, also returning the number of rows written.
 
@@ -154,7 +168,8 @@ class Warehouse:
             # (Murmur3 hash of the key modulo the bucket count), and adaptive
             # execution still splits a hot (partition, bucket) into several.
             bucket = F.pmod(F.hash(F.col(bucket_col)), F.lit(buckets))
-            spread = (df.withColumn("__bucket", bucket)
+            parts = Observation(f"parts_{uuid.uuid4().hex}")
+            spread = (observe_partitions(df, parts).withColumn("__bucket", bucket)
                         .hint("rebalance", *partition_by, "__bucket").drop("__bucket"))
             ordered = spread.select(*[F.col(c) for c in self.spark.table(name).columns])
             ordered.write.insertInto(name, overwrite=True)
@@ -164,7 +179,7 @@ class Warehouse:
             else:
                 self.spark.conf.set(conf, before)
         self.spark.sql(f"REFRESH TABLE {name}")
-        return self.spark.table(name)
+        return self.spark.table(name).where(in_partitions(parts.get["parts"]))
 
     def write_bucketed_counted(self, df: DataFrame, table: str, bucket_col: str,
                                buckets: int = 10) -> tuple[DataFrame, int]:
@@ -177,6 +192,23 @@ class Warehouse:
         return self.spark.table(self.bucketed_name(table))
 
 
+def observe_partitions(df: DataFrame, observation: Observation) -> DataFrame:
+    """Note the (dt, dn) values of rows while they are written; there is one per day and site."""
+    return df.observe(observation, F.collect_set(F.struct(*PARTITION_COLS)).alias("parts"))
+
+
+def in_partitions(parts: list) -> Column:
+    """True for rows of the given (dt, dn) partitions; as a filter it prunes all others from a scan."""
+    sites: dict[str | None, list] = {}
+    for dt, dn in parts:
+        sites.setdefault(dn, []).append(dt)
+    found = F.lit(False)
+    for dn, days in sorted(sites.items(), key=str):
+        day = F.col("dt").isin([d for d in days if d is not None])
+        found = found | (F.col("dn").eqNullSafe(F.lit(dn)) & (day | F.col("dt").isNull() if None in days else day))
+    return found
+
+
 def bounded_files(df: DataFrame, partition_by: tuple[str, ...], files: int) -> DataFrame:
     """Rows spread so that each partition value is written by at most ``files`` tasks.
 

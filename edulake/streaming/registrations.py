@@ -6,8 +6,7 @@
   Pass ``watermark`` to bound it when late data may be dropped.
 * Running counts: all-time count per channel.
 * Event-time counts: the same windows on the registration time in the
-  message, with a watermark; finished windows are appended to a Parquet
-  table and messages later than the watermark are dropped.
+  message, with a watermark; messages later than the watermark are dropped.
 
 Update-mode results are upserted by key into keyed state tables, so the
 stored rows are the running totals.
@@ -87,20 +86,21 @@ def stream_running_count(spark: SparkSession, input_dir: str) -> DataFrame:
     return table.read()
 
 
-def stream_registrations_event_time(spark: SparkSession, input_dir: str,
-                                    watermark: str = EVENT_WATERMARK) -> DataFrame:
+def stream_registrations_event_time(spark: SparkSession, input_dir: str, watermark: str = EVENT_WATERMARK,
+                                    slice_records: int = SEGMENT) -> DataFrame:
     """Registrations per channel in event-time windows, dropping messages later than the watermark.
 
-    Finished windows are appended to a Parquet table (exactly once through
-    the file sink's log); windows still open when the topic is drained stay
-    in state until later messages move the watermark past them.
+    Each micro-batch reads one slice of arrival time over all partitions.
+    Windows are upserted as they grow, so those still open at the end of the
+    topic are returned too.
     """
-    run, _ = _stage(spark, input_dir, "stream_registrations_event_time")
+    run = sess.scratch_dir(spark, "stream_registrations_event_time")
+    TP.stage_slices(T.topic_messages(spark, input_dir, TP.REGISTER_TOPIC), f"{run}/topic", slice_records)
+    table = KeyedTable(Warehouse(spark, f"{run}/warehouse"), "state/register_event_time", ["window_start", "channel"],
+                       ["window_start", "window_end", "channel", "num"])
     msgs = TP.read_topic_stream(spark, f"{run}/topic", TP.REGISTER_TOPIC, None, 1)
     regs = TP.parse_registrations(msgs).withColumn("event_time", C.utc_timestamp("createtime"))
     agg = sliding_counts(regs.where(F.col("event_time").isNotNull()), "event_time", watermark)
-    out = agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "channel", "num")
-    q = (out.writeStream.outputMode("append").format("parquet").option("path", f"{run}/windows")
-            .option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).start())
-    q.awaitTermination()
-    return spark.read.schema(out.schema).parquet(f"{run}/windows")
+    _drain(agg, table, f"{run}/checkpoint", lambda b: b.select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "channel", "num"))
+    return table.read()

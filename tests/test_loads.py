@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from edulake.plans import quiz, sales
+from edulake.functions import columns
+from edulake.sources import jsonlines
 from edulake.sources.warehouse import Warehouse
 from helpers import diff, duckdb_bag, spark_bag
 
@@ -36,8 +38,9 @@ def test_load_rerun_replaces_only_its_partitions(spark, small_dir, fresh_dir):
     extra = extra.select(*quiz.answer_rows(spark, small_dir).columns)
     wh.write(extra, quiz.clean_table("answer"))
     after = quiz.load_answer(spark, small_dir, wh)
-    assert after.count() == first + 1
-    assert after.where("dt = '19990101'").count() == 1
+    # The load returns its own rows only; the table holds both.
+    assert after.count() == first and after.where("dt = '19990101'").count() == 0
+    assert wh.read(quiz.clean_table("answer")).count() == first + 1
 
 
 def test_quiz_load_all_counts(spark, small_dir, fresh_dir):
@@ -49,3 +52,11 @@ def test_quiz_load_all_counts(spark, small_dir, fresh_dir):
         assert counts[quiz.LOAD_NAMES[log]] == wh.read(quiz.clean_table(log)).count()
     again = {r.table_name: r.rows for r in quiz.load_all(spark, small_dir, wh).collect()}
     assert again == counts
+
+
+def test_value_clauses(spark):
+    """Lines made up for the test: brackets after an object, and digits followed by a line break."""
+    lines = spark.createDataFrame([('{"n":17}][{"n":18}',), ('{"n":17}',), ('{"n":1},{"n":2}',), (' {"n":[{"a":1}]} \n',)], "value string")
+    assert [r[0] for r in lines.select(jsonlines.is_json_object("value")).collect()] == [False, True, False, True]
+    digits = spark.createDataFrame([("12\n",), ("12",)], "v string")
+    assert [r[0] for r in digits.select(columns.int_from_text("v")).collect()] == [None, 12]

@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from edulake.plans import topics as TPL
+from edulake.functions import columns as C
+from edulake.sources import tables as T
 from edulake.sources import topics as TP
 from edulake.streaming import mastery as SM
 from edulake.streaming import registrations as SR
@@ -86,7 +88,11 @@ def test_one_registration_lands_in_ten_windows(spark):
     assert starts[0] == dt.datetime(2026, 3, 2, 9, 59, 6) and starts[-1] == dt.datetime(2026, 3, 2, 10, 0, 0)
 
 
-def test_event_time_windows_drop_nothing_on_time(spark, odd_dir):
-    out = SR.stream_registrations_event_time(spark, odd_dir)
-    assert set(out.columns) == {"window_start", "window_end", "channel", "num"}
-    assert out.where("num < 1").count() == 0
+def test_event_time_windows_drop_nothing_on_time(spark, small_dir):
+    """However the topic is cut, every message that is not late is in the ten windows that hold its time."""
+    messages = TP.parse_registrations(T.topic_messages(spark, small_dir, TP.REGISTER_TOPIC))
+    times = messages.where(C.utc_timestamp("createtime").isNotNull()).count()
+    for size in (100, 10_000):
+        out = SR.stream_registrations_event_time(spark, small_dir, slice_records=size)
+        assert set(out.columns) == {"window_start", "window_end", "channel", "num"}
+        assert out.agg(F.sum("num")).first()[0] == 10 * times

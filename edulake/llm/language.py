@@ -61,11 +61,10 @@ def fit_svm(x: np.ndarray, positive: np.ndarray, steps: int = 100, penalty: floa
     """Weights and bias of a linear machine: squared hinge loss, classes weighted equally, accelerated gradient steps."""
     y = np.where(positive, 1, -1).astype(np.float32)
     share = np.where(positive, 0.5 / positive.sum(), 0.5 / (~positive).sum()).astype(np.float32)
-    x = np.hstack((x, np.ones((len(x), 1), x.dtype)))
-    w = ahead = np.zeros(x.shape[1], np.float32)
+    w = ahead = np.zeros(x.shape[1] + 1, np.float32)
     for k in range(steps):
-        slack = np.maximum(0, 1 - y * (x @ ahead))
-        gradient = -2 * ((share * slack * y) @ x) + penalty * ahead
+        pull = share * np.maximum(0, 1 - y * (x @ ahead[:-1] + ahead[-1])) * y
+        gradient = -2 * np.append(pull @ x, pull.sum()) + penalty * ahead
         before, w = w, ahead - 0.2 * gradient
         ahead = w + np.float32(k / (k + 3)) * (w - before)
     return w
@@ -81,8 +80,10 @@ class Voters:
     @classmethod
     def fit(cls, x: np.ndarray, labels: np.ndarray) -> Voters:
         classes = sorted(set(labels.tolist()))
-        pairs = [(labels == a) | (labels == b) for a, b in combinations(classes, 2)]
-        weights = [fit_svm(x[both], labels[both] == a) for both, (a, _) in zip(pairs, combinations(classes, 2))]
+        weights = []
+        for a, b in combinations(classes, 2):
+            both = (labels == a) | (labels == b)
+            weights.append(fit_svm(x if both.all() else x[both], labels[both] == a))
         return cls(classes, np.array(weights).reshape(len(weights), x.shape[1] + 1))
 
     def predict(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -132,14 +133,18 @@ def fit_languages(labelled: DataFrame) -> LanguageModel | None:
 
     def features(batches: Iterator) -> Iterator:
         for batch in batches:
-            found = [ngram_features(t).tobytes() for t in batch["text"].to_pylist()]
+            found = [ngram_features(t).astype(np.float16).tobytes() for t in batch["text"].to_pylist()]
             yield pa.record_batch([batch["lang"], pa.array(found, pa.binary())], ["lang", "features"])
 
     sample = rows.where(place <= wanted[F.col("lang")]).select("text", "lang").mapInArrow(
         features, "lang string, features binary").collect()
     sample.sort()
-    x = np.frombuffer(b"".join(r[1] for r in sample), np.float32).reshape(-1, FEATURES)
-    return LanguageModel.fit(x, np.array([r[0] for r in sample], object))
+    x = np.empty((len(sample), FEATURES), np.float32)
+    for k, row in enumerate(sample):
+        x[k] = np.frombuffer(row[1], np.float16)
+    names = np.array([row[0] for row in sample], object)
+    del sample  # as large as half of x
+    return LanguageModel.fit(x, names)
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:

@@ -4,33 +4,27 @@ A version row is ``(uid, paymoney, vip_level, start_time, end_time, dn)``:
 ``paymoney`` is cumulative up to and including ``start_time``'s day, and the
 open version of a key ends ``9999-12-31``.
 
-Storage keeps the two kinds of versions apart, so a daily merge costs the
-open versions plus the day's payments, not the whole history:
-
-* ``closed``: versions that ended, partitioned by ``end_time``; a day's run
-  replaces only its own ``end_time`` partition;
-* ``open``: one version per key, written as a new snapshot folder per run;
-* ``pointer``: one row per processed day naming the open snapshot; readers
-  take the greatest day and ignore closed partitions past it, so a run that
-  dies half-way is invisible.
+Every run reads the open versions of the run that it continues and writes two
+new tables: the versions that it closed and all open ones.  It costs the open
+versions plus the new days' payments, not the whole history.  The history is
+the open table of the last run with the closed tables of the runs behind it.
+Sums are stored exactly and rounded when read, so that days added one by one
+give the same rows as all days at once.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from edulake.functions import columns as C
 from edulake.schemas import HISTORY_COLUMNS
+from edulake.sources.runs import RunList
 from edulake.sources.warehouse import Warehouse
 
 OPEN = C.OPEN_END
 MONEY_SUM = "decimal(20,4)"
-POINTER_SCHEMA = T.StructType([T.StructField("through_day", T.StringType()),
-                               T.StructField("open_table", T.StringType())])
+VERSION = "uid bigint, paymoney decimal(38,8), vip_level string, start_time string, end_time string, dn string"
 
 
 def day_totals(payments: DataFrame, vip_levels: DataFrame) -> DataFrame:
@@ -47,53 +41,20 @@ def day_totals(payments: DataFrame, vip_levels: DataFrame) -> DataFrame:
                     .agg(F.sum(money).alias("total"), F.max("vip_level").alias("vip_level")))
 
 
-def _version_cols(df: DataFrame) -> DataFrame:
-    return df.select(F.col("uid").cast("bigint"), F.col("paymoney").cast(MONEY_SUM), "vip_level",
-                     "start_time", "end_time", "dn")
-
-
-def rebuild(totals: DataFrame) -> DataFrame:
-    """All versions from day totals in one pass.
+def extend(totals: DataFrame, opened: DataFrame | None = None) -> DataFrame:
+    """The versions that day totals give, continuing the open versions of earlier days if there are any.
 
-    Totals are already one row per key and day, so each key's window holds
-    at most one row per calendar day, however hot the key.
+    An open version counts as one more total, so the same window carries its
+    sum on and closes it.  Totals are already one row per key and day: each
+    key's window holds at most one row per calendar day, however hot the key.
     """
+    rows = totals.select(F.col("uid").cast("bigint"), "dn", F.coalesce(F.col("total"), F.lit(0)).cast("decimal(38,8)").alias("paymoney"),
+                         "vip_level", C.compact_day_to_iso("dt").alias("start_time"))
+    if opened is not None:
+        rows = rows.unionByName(opened.drop("end_time"))
     w = Window.partitionBy("uid", "dn").orderBy("start_time")
-    v = totals.select("uid", "dn", "total", "vip_level", C.compact_day_to_iso("dt").alias("start_time"))
-    v = v.select(
-        "uid", "dn", "vip_level", "start_time",
-        F.sum(F.coalesce(F.col("total"), F.lit(0))).over(w.rowsBetween(Window.unboundedPreceding, 0))
-         .alias("paymoney"),
-        F.lead("start_time", 1, OPEN).over(w).alias("end_time"))
-    return _version_cols(v)
-
-
-def merge_day(open_versions: DataFrame, day: str, totals: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Merge one day's totals into the open versions.
-
-    Returns ``(newly_closed, new_open)``: keys paying on ``day`` close their
-    open version at that day and open a new one carrying the running sum;
-    other open versions are unchanged.
-    """
-    iso = F.lit(C.compact_day_to_iso_text(day))
-    t = totals.where(F.col("dt") == day).select(
-        "uid", "dn", F.col("total").alias("t_total"), F.col("vip_level").alias("t_level"))
-    o = open_versions.select("uid", "dn", F.col("paymoney").alias("o_money"),
-                             F.col("vip_level").alias("o_level"), F.col("start_time").alias("o_start"))
-    j = o.join(t, ["uid", "dn"], "full")
-    paid = F.col("t_total").isNotNull() | F.col("t_level").isNotNull()
-    had = F.col("o_start").isNotNull()
-    closed = j.where(paid & had).select(
-        "uid", F.col("o_money").alias("paymoney"), F.col("o_level").alias("vip_level"),
-        F.col("o_start").alias("start_time"), iso.alias("end_time"), "dn")
-    new_open = j.select(
-        "uid",
-        F.when(paid, F.coalesce(F.col("o_money"), F.lit(0)) + F.coalesce(F.col("t_total"), F.lit(0)))
-         .otherwise(F.col("o_money")).alias("paymoney"),
-        F.when(paid, F.col("t_level")).otherwise(F.col("o_level")).alias("vip_level"),
-        F.when(paid, iso).otherwise(F.col("o_start")).alias("start_time"),
-        F.lit(OPEN).alias("end_time"), "dn")
-    return _version_cols(closed), _version_cols(new_open)
+    return rows.select("uid", F.sum("paymoney").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("paymoney"), "vip_level",
+                       "start_time", F.lead("start_time", 1, OPEN).over(w).alias("end_time"), "dn")
 
 
 def as_of(history: DataFrame, date_iso: str) -> DataFrame:
@@ -104,61 +65,35 @@ def as_of(history: DataFrame, date_iso: str) -> DataFrame:
 
 
 class HistoryStore:
-    """The closed / open / pointer layout of one history in a warehouse."""
+    """The runs of one history in a warehouse."""
 
     def __init__(self, wh: Warehouse, name: str = "history/member_payment"):
         self.wh = wh
-        self.name = name
-
-    @property
-    def _closed(self) -> str:
-        return f"{self.name}/closed"
-
-    @property
-    def _pointer(self) -> str:
-        return f"{self.name}/pointer"
-
-    def current(self) -> tuple[str, str] | None:
-        """(through_day, open snapshot table) of the last finished run, if any."""
-        if not self.wh.exists(self._pointer):
-            return None
-        row = (self.wh.read(self._pointer, POINTER_SCHEMA)
-                      .agg(F.max_by(F.struct("through_day", "open_table"), "through_day").alias("p"))
-                      .first())
-        if row is None or row.p is None:
-            return None
-        return row.p.through_day, row.p.open_table
-
-    def _schema_df(self) -> DataFrame:
-        return self.wh.spark.createDataFrame(
-            [], "uid bigint, paymoney decimal(20,4), vip_level string, start_time string, end_time string, "
-                "dn string")
+        self.runs = RunList(wh, name)
+
+    def last_before(self, day: str) -> Row | None:
+        """The latest run that ends before a day."""
+        return next((e for e in reversed(self.runs.entries()) if e.through < day), None)
+
+    def _read(self, run: Row, table: str) -> DataFrame:
+        return self.wh.read(f"{run.folder}/{table}", self.wh.spark.createDataFrame([], VERSION).schema)
+
+    def add(self, day: str, totals: DataFrame, base: Row | None = None) -> DataFrame:
+        """Add the totals of the days after ``base`` through ``day`` as a new run, and return the whole history."""
+        versions = extend(totals, self._read(base, "open") if base else None).checkpoint()
+        is_open = F.col("end_time") == OPEN
+        self.runs.add(day, {"closed": versions.where(~is_open), "open": versions.where(is_open)}, base.run if base else None)
+        return self.versions()
 
     def open_versions(self) -> DataFrame:
-        cur = self.current()
-        if cur is None:
-            return self._schema_df()
-        return self.wh.read(cur[1], self._schema_df().schema)
-
-    def closed_versions(self, through_day: str | None = None) -> DataFrame:
-        cur = self.current()
-        if cur is None:
-            return self._schema_df()
-        through = through_day or cur[0]
-        closed = self.wh.read(self._closed, self._schema_df().schema)
-        return closed.where(F.col("end_time") <= C.compact_day_to_iso_text(through))
+        return self._read(self.runs.last(), "open")
 
     def versions(self) -> DataFrame:
-        return self.closed_versions().unionByName(self.open_versions()).select(*HISTORY_COLUMNS)
-
-    def commit(self, through_day: str, closed: DataFrame, open_versions: DataFrame,
-               closed_mode: str = "partitions") -> DataFrame:
-        """Write closed versions and a new open snapshot, then publish the pointer."""
-        open_table = f"{self.name}/open/{through_day}-{uuid.uuid4().hex[:8]}"
-        self.wh.write(closed, self._closed, partition_by=("end_time",), mode=closed_mode)
-        self.wh.write(open_versions, open_table, partition_by=("dn",), mode="replace")
-        ptr = self.wh.spark.createDataFrame([(through_day, open_table)], "through_day string, open_table string")
-        # A full rebuild also forgets pointers past its day.
-        ptr_mode = "replace" if closed_mode == "replace" else "partitions"
-        self.wh.write(ptr, self._pointer, partition_by=("through_day",), mode=ptr_mode)
-        return self.versions()
+        """All versions as of the last finished run."""
+        runs = {e.run: e for e in self.runs.entries()}
+        run = runs[max(runs)]
+        found = self._read(run, "open")
+        while run:
+            found = found.unionByName(self._read(run, "closed"))
+            run = runs.get(run.base)
+        return found.withColumn("paymoney", F.col("paymoney").cast(MONEY_SUM)).select(*HISTORY_COLUMNS)

@@ -177,7 +177,7 @@ def raw_log_rows(spark: SparkSession, input_dir: str) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return T.spread(out)
+    return out
 
 
 def quarantine_rows(raw: DataFrame) -> DataFrame:

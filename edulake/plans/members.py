@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from edulake.functions import columns as C
 from edulake.operators import history as H
 from edulake.operators.dedup import latest_then_least_per_key, least_row_per_key
-from edulake.schemas import HISTORY_COLUMNS, MEMBER_COLUMNS, MEMBER_WIDE_COLUMNS
+from edulake.schemas import MEMBER_COLUMNS, MEMBER_WIDE_COLUMNS
 from edulake.sources import tables as T
 from edulake.sources.warehouse import Warehouse
 
@@ -213,77 +213,25 @@ def member_daily_payment(spark: SparkSession, input_dir: str, day: str | None =
                     F.lit(H.OPEN).alias("end_time"), "dn")
 
 
-def payment_days(payments: DataFrame, through: str) -> list[str]:
-    """Days with payments up to ``through``, ascending (a calendar-sized list)."""
-    rows = payments.where(F.col("dt") <= through).select("dt").distinct().orderBy("dt").collect()
-    return [r.dt for r in rows]
+def history_through(spark: SparkSession, input_dir: str, day: str, wh: Warehouse,
+                    store: H.HistoryStore | None = None, rebuild: bool = False) -> DataFrame:
+    """The payment history through ``day``.
 
-
-def rebuild_history(spark: SparkSession, input_dir: str, through: str, wh: Warehouse,
-                    store: H.HistoryStore | None = None) -> DataFrame:
-    """Rebuild the history from all payment days up to ``through`` in one pass."""
-    store = store or H.HistoryStore(wh)
-    totals = _totals(spark, input_dir).where(F.col("dt") <= through)
-    versions = H.rebuild(totals).checkpoint()
-    closed = versions.where(F.col("end_time") != H.OPEN)
-    opened = versions.where(F.col("end_time") == H.OPEN)
-    return store.commit(through, closed, opened, closed_mode="replace")
-
-
-def merge_history_day(spark: SparkSession, input_dir: str, day: str, wh: Warehouse,
-                      store: H.HistoryStore | None = None) -> DataFrame:
-    """Merge one day into the stored history.
-
-    The day after the stored one is a plain merge.  Rerunning the stored
-    day first drops that day's versions and reopens the ones it closed, so
-    the result is as after one run.  An earlier day rebuilds through it.
+    All days after the latest stored run that ends before ``day`` are added in
+    one pass; without such a run, or with ``rebuild``, all days are.  Running a
+    day again therefore gives the same history as running it once.
     """
     store = store or H.HistoryStore(wh)
-    cur = store.current()
-    payments = _t(spark, input_dir, T.MEMBER_PAYMENTS)
-    if cur is None or cur[0] > day:
-        prior = [d for d in payment_days(payments, day) if d < day]
-        if prior:
-            rebuild_history(spark, input_dir, prior[-1], wh, store)
-        else:
-            store.commit(day, store._schema_df(), store._schema_df(), closed_mode="replace")
-            cur = store.current()
-    cur = store.current()
-    iso = C.compact_day_to_iso_text(day)
-    opened = store.open_versions()
-    if cur is not None and cur[0] == day:
-        reopened = (store.closed_versions(day).where(F.col("end_time") == iso)
-                         .withColumn("end_time", F.lit(H.OPEN)))
-        opened = opened.where(F.col("start_time") < iso).unionByName(reopened)
-    opened = opened.checkpoint()
-    totals = _totals(spark, input_dir).where(F.col("dt") == day)
-    closed, new_open = H.merge_day(opened, day, totals)
-    return store.commit(day, closed, new_open)
-
-
-def history_through(spark: SparkSession, input_dir: str, day: str, wh: Warehouse) -> DataFrame:
-    """The history after the daily step for every payment day up to ``day``.
-
-    Continues from the stored history: the days after it are merged one at a
-    time; a missing or later history is first rebuilt up to the day before.
-    """
-    store = H.HistoryStore(wh)
-    cur = store.current()
-    payments = _t(spark, input_dir, T.MEMBER_PAYMENTS)
-    if cur is not None and cur[0] < day:
-        for d in [d for d in payment_days(payments, day) if d > cur[0]]:
-            merge_history_day(spark, input_dir, d, wh, store)
-        if store.current()[0] != day:
-            merge_history_day(spark, input_dir, day, wh, store)
-        return store.versions()
-    return merge_history_day(spark, input_dir, day, wh, store)
+    base = None if rebuild else store.last_before(day)
+    totals = _totals(spark, input_dir).where(F.col("dt") <= day)
+    return store.add(day, totals.where(F.col("dt") > base.through) if base else totals, base)
 
 
 def member_payment_history(spark: SparkSession, input_dir: str, day: str | None = None) -> DataFrame:
-    """Payment history through ``day`` (default: the last payment day), merged day by day."""
+    """Payment history through ``day`` (default: the last payment day), continuing the stored one."""
     wh = Warehouse.for_inputs(spark, input_dir)
     day = day or latest_day(_t(spark, input_dir, T.MEMBER_PAYMENTS))
-    return history_through(spark, input_dir, day, wh).select(*HISTORY_COLUMNS)
+    return history_through(spark, input_dir, day, wh)
 
 
 def member_payment_history_rebuild(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -291,7 +239,7 @@ def member_payment_history_rebuild(spark: SparkSession, input_dir: str) -> DataF
     wh = Warehouse.for_inputs(spark, input_dir)
     store = H.HistoryStore(wh, "history/member_payment_rebuild")
     day = latest_day(_t(spark, input_dir, T.MEMBER_PAYMENTS))
-    return rebuild_history(spark, input_dir, day, wh, store).select(*HISTORY_COLUMNS)
+    return history_through(spark, input_dir, day, wh, store, rebuild=True)
 
 
 def member_history_as_of(spark: SparkSession, input_dir: str, date_iso: str | None = None) -> DataFrame:

@@ -14,9 +14,8 @@ Dimensions
 
 Answer wide table
     The answer fact joined to the five dimensions on (id, dn).  The chapter
-    dimension has one row per chapter, point and linked question, and the
-    fact joins it on chapter alone, so an answer repeats once per question
-    link of its chapter; ``per_question=True`` also matches the question id.
+    dimension has one row per chapter, point and linked question; an answer
+    joins the rows of its own question.
 
 Reports
     Score bands with the distinct learners per band, and pass counts with
@@ -66,16 +65,17 @@ QUIZ_LOAD_ALL_SQL = " UNION ALL ".join(
 # --- loads -----------------------------------------------------------------
 
 class QuizBank:
-    """The question-bank logs of one input, parsed once per job.
+    """Question-bank logs of one input, parsed once per job; all sixteen unless some are named.
 
     The bank is fixed-size reference data (it does not grow with the
     answers), so its parsed lines are kept in memory for the job's several
     loads and dimensions instead of re-reading the raw lines for each.
     """
 
-    def __init__(self, spark: SparkSession, input_dir: str):
-        lines = tables.quiz_lines(spark, input_dir, keep_name=True)
-        keys = spec_keys(*S.QUIZ_LOGS.values())
+    def __init__(self, spark: SparkSession, input_dir: str, *logs: str):
+        self.logs = logs or tuple(S.QUIZ_LOGS)
+        lines = tables.quiz_lines(spark, input_dir, *self.logs)
+        keys = spec_keys(*(S.QUIZ_LOGS[log] for log in self.logs))
         self.parsed = parse_objects(lines, keys, keep=("log_name", "value")).persist(StorageLevel.MEMORY_AND_DISK)
         # Fill the cache once, before several jobs read it at the same time.
         self.parsed.count()
@@ -92,11 +92,12 @@ class QuizBank:
 
         Records are keyed by (log, typed record key, site); the winner has the
         greatest dt, ties to the greatest raw line.  One shuffle serves all
-        sixteen logs, and the result (one row per record) is cached.
+        logs, and the result (one row per record) is cached.
         """
         if self._latest is None:
             key = None
-            for log, cols in S.QUIZ_KEYS.items():
+            for log in self.logs:
+                cols = S.QUIZ_KEYS[log]
                 spec = {c.name: c for c in S.QUIZ_LOGS[log].columns}
                 typed = F.array(*[C.int_from_text(F.col("__obj").getField(c), "bigint", S.QUIZ_LOGS[log].missing_int)
                                   for c in cols if spec[c].kind in (S.INT, S.BIGINT)])
@@ -322,12 +323,13 @@ def question_dimension_rows(bank: QuizBank) -> DataFrame:
         "question_splitscoretype", "dn")
 
 
+# Each dimension's rows, partition columns and the logs that it reads.
 DIMENSIONS = {
-    "chapter": (chapter_dimension_rows, ("dt", "dn")),
-    "course": (course_dimension_rows, ("dn",)),
-    "major": (major_dimension_rows, ("dn",)),
-    "paper": (paper_dimension_rows, ("dn",)),
-    "question": (question_dimension_rows, ("dn",)),
+    "chapter": (chapter_dimension_rows, ("dt", "dn"), ["chapter", "chapter_list", "point", "point_question"]),
+    "course": (course_dimension_rows, ("dn",), ["site_course", "course", "course_edusubject"]),
+    "major": (major_dimension_rows, ("dn",), ["major", "website", "business"]),
+    "paper": (paper_dimension_rows, ("dn",), ["paper_view", "paper", "center_paper", "center"]),
+    "question": (question_dimension_rows, ("dn",), ["question", "question_type"]),
 }
 
 
@@ -335,9 +337,9 @@ def build_dimension(spark: SparkSession, input_dir: str, name: str, wh: Warehous
                     bank: QuizBank | None = None) -> DataFrame:
     wh = wh or Warehouse.for_inputs(spark, input_dir)
     own = bank is None
-    bank = bank or QuizBank(spark, input_dir)
+    rows, parts, logs = DIMENSIONS[name]
+    bank = bank or QuizBank(spark, input_dir, *logs)
     try:
-        rows, parts = DIMENSIONS[name]
         return wh.write(rows(bank), f"dim/{name}", partition_by=parts, mode="replace")
     finally:
         if own:
@@ -368,7 +370,7 @@ def build_dimensions(spark: SparkSession, input_dir: str, wh: Warehouse,
                      bank: QuizBank | None = None) -> dict[str, DataFrame]:
     """All five dimensions, written as tables; the bank is parsed once for all of them."""
     own = bank is None
-    bank = bank or QuizBank(spark, input_dir)
+    bank = bank or QuizBank(spark, input_dir, *(log for _, _, logs in DIMENSIONS.values() for log in logs))
     try:
         bank._latest_all()
         names = list(DIMENSIONS)
@@ -496,8 +498,12 @@ SELECT paperviewid, paperviewname, score_segment,
 FROM b GROUP BY paperviewid, paperviewname, score_segment, dt, dn"""
 
 
-def answer_wide_rows(answers: DataFrame, dims: dict[str, DataFrame], per_question: bool = False) -> DataFrame:
-    """Answers joined to the five dimensions, each join also on dn."""
+def answer_wide_rows(answers: DataFrame, dims: dict[str, DataFrame], per_question: bool = True) -> DataFrame:
+    """Answers joined to the five dimensions, each join also on dn.
+
+    Without ``per_question`` an answer is paired with every question link of
+    its chapter, as the paper reports count it.
+    """
     fact = answers.select(
         "userid", "paperviewid", "chapterid", "sitecourseid", "questionid", "majorid", "useranswer", "istrue",
         "lasttime", "opertype", "spendtime", "score", F.col("question_answer").alias("user_question_answer"),
@@ -529,7 +535,7 @@ def answer_wide_rows(answers: DataFrame, dims: dict[str, DataFrame], per_questio
 
 
 def answer_wide(spark: SparkSession, input_dir: str, wh: Warehouse | None = None,
-                per_question: bool = False, load: bool = True, bank: QuizBank | None = None) -> DataFrame:
+                per_question: bool = True, load: bool = True, bank: QuizBank | None = None) -> DataFrame:
     """Build and write the answer wide table, partitioned by (dt, dn)."""
     wh = wh or Warehouse.for_inputs(spark, input_dir)
     dims = build_dimensions(spark, input_dir, wh, bank)
@@ -605,24 +611,30 @@ def pass_rate_rows(wide: DataFrame, pass_mark: int = PASS_MARK) -> DataFrame:
         "dt", "dn")
 
 
-def _wide_for_reports(spark: SparkSession, input_dir: str, wh: Warehouse) -> DataFrame:
-    dims = build_dimensions(spark, input_dir, wh)
-    return weighted_report_input(answer_rows(spark, input_dir), dims)
+def _wide_for_reports(spark: SparkSession, input_dir: str, wh: Warehouse, day: str | None) -> DataFrame:
+    dims, answers = build_dimensions(spark, input_dir, wh), answer_rows(spark, input_dir)
+    return weighted_report_input(wh.read_day(clean_table("answer"), day, answers.schema) if day else answers, dims)
 
 
 def paper_score_segments(spark: SparkSession, input_dir: str, wh: Warehouse | None = None,
-                         wide: DataFrame | None = None) -> DataFrame:
-    """Report of distinct learners per score band, written partitioned by (dt, dn)."""
+                         wide: DataFrame | None = None, day: str | None = None) -> DataFrame:
+    """Report of distinct learners per score band, written partitioned by (dt, dn).
+
+    With a ``day``, only that day is made, from the stored clean answers.
+    """
     wh = wh or Warehouse.for_inputs(spark, input_dir)
-    wide = wide if wide is not None else _wide_for_reports(spark, input_dir, wh)
+    wide = wide if wide is not None else _wide_for_reports(spark, input_dir, wh, day)
     return wh.write(score_segment_rows(wide), "report/paper_score_segments")
 
 
 def paper_pass_rate(spark: SparkSession, input_dir: str, wh: Warehouse | None = None,
-                    wide: DataFrame | None = None) -> DataFrame:
-    """Report of failed and passed rows and the pass rate, written partitioned by (dt, dn)."""
+                    wide: DataFrame | None = None, day: str | None = None) -> DataFrame:
+    """Report of failed and passed rows and the pass rate, written partitioned by (dt, dn).
+
+    With a ``day``, only that day is made, from the stored clean answers.
+    """
     wh = wh or Warehouse.for_inputs(spark, input_dir)
-    wide = wide if wide is not None else _wide_for_reports(spark, input_dir, wh)
+    wide = wide if wide is not None else _wide_for_reports(spark, input_dir, wh, day)
     return wh.write(pass_rate_rows(wide), "report/paper_pass_rate")
 
 

@@ -194,9 +194,12 @@ def sales_detail_rows(courses: DataFrame, carts: DataFrame, payments: DataFrame,
 
 
 def _detail(spark: SparkSession, input_dir: str, strategy: str, table: str = "wide/sales_detail",
-            wh: Warehouse | None = None, from_clean: bool = False) -> DataFrame:
+            wh: Warehouse | None = None, from_clean: bool = False, day: str | None = None) -> DataFrame:
     wh = wh or Warehouse.for_inputs(spark, input_dir)
-    if strategy == "bucketed":
+    if day is not None:
+        courses, carts, pays = (wh.read_day(f"clean/{name}", day, rows(spark, input_dir).schema) for name, rows in (
+            ("sale_course", sale_course_rows), ("cart", cart_rows), ("course_pay", course_pay_rows)))
+    elif strategy == "bucketed":
         carts, pays = load_cart_bucketed(spark, input_dir, wh), load_course_pay_bucketed(spark, input_dir, wh)
         courses = load_sale_course(spark, input_dir, wh)
     elif from_clean:
@@ -220,9 +223,12 @@ def _detail(spark: SparkSession, input_dir: str, strategy: str, table: str = "wi
             spark.conf.set(conf, before)
 
 
-def sales_detail(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Sales detail table, planned by Spark (broadcast when small, skew-split otherwise)."""
-    return _detail(spark, input_dir, "auto")
+def sales_detail(spark: SparkSession, input_dir: str, day: str | None = None) -> DataFrame:
+    """Sales detail table, planned by Spark (broadcast when small, skew-split otherwise).
+
+    With a ``day``, only that day is made, from the clean tables that the loads have stored.
+    """
+    return _detail(spark, input_dir, "auto", day=day)
 
 
 def sales_detail_salted(spark: SparkSession, input_dir: str) -> DataFrame:

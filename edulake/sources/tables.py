@@ -32,13 +32,9 @@ def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(input_dir, name))
 
 
-def quiz_lines(spark: SparkSession, input_dir: str, log_name: str | None = None,
-               keep_name: bool = False) -> DataFrame:
-    """Question-bank lines, optionally of one log (the filter reaches the scan)."""
-    df = read_table(spark, input_dir, QUIZ_LINES)
-    if log_name is not None:
-        df = df.where(F.col("log_name") == log_name)
-    return spread(df.select("log_name", "value") if keep_name else df.select("value"))
+def quiz_lines(spark: SparkSession, input_dir: str, *logs: str) -> DataFrame:
+    """(log_name, value): the question-bank lines of the given logs; the filter reaches the scan."""
+    return read_table(spark, input_dir, QUIZ_LINES).where(F.col("log_name").isin(*logs)).select("log_name", "value")
 
 
 def text_log(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
@@ -49,24 +45,8 @@ def text_log(spark: SparkSession, path: str, min_partitions: int | None = None)
     return df
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Raw lines spread over all cores when the scan yields fewer splits than cores.
-
-    A small file stored as one row group is read by one task; parsing it is
-    then single-threaded.  Large inputs have many splits and are left alone,
-    so this never adds a shuffle at scale.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without access to the underlying RDDs keep the scan as it is.
-        return df
-    return df.repartition(cores) if splits < cores else df
-
-
 def log_lines(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    return spread(read_table(spark, input_dir, name).select("value"))
+    return read_table(spark, input_dir, name).select("value")
 
 
 def topic_messages(spark: SparkSession, input_dir: str, topic: str) -> DataFrame:

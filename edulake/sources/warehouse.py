@@ -119,10 +119,9 @@ class Warehouse:
                 raise
             return self.spark.createDataFrame([], schema)
 
-    def read_day(self, table: str, day: str, columns: list[str] | None = None) -> DataFrame:
-        """Chosen columns of one day of a table partitioned by ``dt``; the day prunes partitions."""
-        df = self.read(table).where(F.col("dt") == day)
-        return df.select(*columns) if columns else df
+    def read_day(self, table: str, day: str, schema: T.StructType | None = None) -> DataFrame:
+        """One day of a table partitioned by ``dt``; the day prunes partitions."""
+        return self.read(table, schema).where(F.col("dt") == day)
 
     def exists(self, table: str) -> bool:
         try:

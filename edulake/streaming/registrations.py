@@ -38,7 +38,7 @@ def _stage(spark: SparkSession, input_dir: str, name: str) -> tuple[str, Warehou
 
 def _drain(agg: DataFrame, table: KeyedTable, checkpoint: str, rows) -> None:
     def sink(batch: DataFrame, epoch_id: int) -> None:
-        table.upsert(rows(batch))
+        table.upsert(rows(batch), epoch_id)
 
     q = (agg.writeStream.outputMode("update").foreachBatch(sink)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -81,7 +81,7 @@ def run_running_stream(spark: SparkSession, source: str, table: KeyedTable, chec
 def stream_running_count(spark: SparkSession, input_dir: str) -> DataFrame:
     """All-time registrations per channel."""
     run, wh = _stage(spark, input_dir, "stream_running_count")
-    table = KeyedTable(wh, "state/register_running", ["channel"], ["channel", "num"], buckets=1)
+    table = KeyedTable(wh, "state/register_running", ["channel"], ["channel", "num"])
     run_running_stream(spark, f"{run}/topic", table, f"{run}/checkpoint")
     return table.read()
 

@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pytest
 
+from edulake.functions import columns as C
 from edulake.operators import history as H
 from edulake.plans import members as M
 from edulake.sources.warehouse import Warehouse
@@ -41,26 +42,40 @@ def test_history_example(spark):
     vip = spark.createDataFrame([(1, "Gold", "webA")], "vip_id bigint, vip_level string, dn string")
     pays = _payments(spark, [(7, "10", 1, "20190722", "webA"), (7, "5", 1, "20190723", "webA"),
                              (7, "1", 1, "20190725", "webA")])
-    rows = sorted((r.paymoney, r.start_time, r.end_time) for r in H.rebuild(H.day_totals(pays, vip)).collect())
+    rows = sorted((r.paymoney, r.start_time, r.end_time) for r in H.extend(H.day_totals(pays, vip)).collect())
     assert rows == [(Decimal("10.0000"), "2019-07-22", "2019-07-23"), (Decimal("15.0000"), "2019-07-23", "2019-07-25"),
                     (Decimal("16.0000"), "2019-07-25", "9999-12-31")]
 
 
-def test_daily_merge_equals_rebuild_and_reruns_are_idempotent(spark, small_dir, fresh_dir):
+def test_days_added_one_by_one_equal_all_days_at_once(spark, small_dir, fresh_dir):
     wh = Warehouse(spark, fresh_dir)
-    days = M.payment_days(M._t(spark, small_dir, "member_payments"), "99999999")
-    # Merge every day one at a time from an empty history.
-    for d in days:
-        M.merge_history_day(spark, small_dir, d, wh)
+    days = sorted(r[0] for r in M._t(spark, small_dir, "member_payments").select("dt").distinct().collect())
+    for d in days[-4:]:
+        M.history_through(spark, small_dir, d, wh)
     daily = spark_bag(H.HistoryStore(wh).versions())
-    rebuilt = spark_bag(M.rebuild_history(spark, small_dir, days[-1], Warehouse(spark, fresh_dir + "-r")))
+    rebuilt = spark_bag(M.history_through(spark, small_dir, days[-1], Warehouse(spark, fresh_dir + "-r"), rebuild=True))
     assert daily == rebuilt, diff(daily, rebuilt)
-    # Rerunning the latest day changes nothing.
-    M.merge_history_day(spark, small_dir, days[-1], wh)
-    assert spark_bag(H.HistoryStore(wh).versions()) == daily
-    # One open version per key.
+    # Running the latest day again changes nothing, and running an earlier one ends the history there.
+    assert spark_bag(M.history_through(spark, small_dir, days[-1], wh)) == daily
     opened = H.HistoryStore(wh).open_versions()
     assert opened.groupBy("uid", "dn").count().where("count > 1").count() == 0
+    earlier = M.history_through(spark, small_dir, days[-2], wh)
+    assert earlier.agg({"start_time": "max"}).first()[0] < C.compact_day_to_iso_text(days[-1])
+
+
+def test_history_keeps_exact_sums_and_survives_a_failed_run(spark, fresh_dir):
+    vip = spark.createDataFrame([(1, "Gold", "webA")], "vip_id bigint, vip_level string, dn string")
+    totals = H.day_totals(_payments(spark, [(7, "0.00005", 1, d, "webA") for d in ("20260302", "20260303")]), vip)
+    store = H.HistoryStore(Warehouse(spark, fresh_dir))
+    store.add("20260302", totals.where("dt = '20260302'"))
+    merged = spark_bag(store.add("20260303", totals.where("dt = '20260303'"), store.last_before("20260303")))
+    assert merged == spark_bag(H.HistoryStore(Warehouse(spark, fresh_dir + "-r")).add("20260303", totals))
+    assert {r.paymoney for r in store.versions().where("end_time = '9999-12-31'").collect()} == {Decimal("0.0001")}
+    # Made up for the test: a run that fails while it writes.
+    with pytest.raises(Exception):
+        store.add("20260304", totals.selectExpr("uid", "dn", "'20260304' as dt", "vip_level", "raise_error('stop') as total"))
+    assert spark_bag(store.versions()) == merged
+    assert [r.start_time for r in H.as_of(store.versions(), "2026-03-02").collect()] == ["2026-03-02"]
 
 
 def test_member_warehouse_rerun_leaves_tables_unchanged(spark, small_dir):

@@ -42,7 +42,7 @@ def test_log_filter_reaches_the_scan(spark, small_dir):
 def test_day_read_prunes_partitions(spark, small_dir, fresh_dir):
     wh = Warehouse(spark, fresh_dir)
     wh.write(Q.answer_rows(spark, small_dir), "clean/answer")
-    day = wh.read_day("clean/answer", "20260305", ["userid", "score"])
+    day = wh.read_day("clean/answer", "20260305").select("userid", "score")
     plan = _plan(day)
     assert "PartitionFilters: [isnotnull(dt" in plan and "(dt#" in plan
     assert day.columns == ["userid", "score"]

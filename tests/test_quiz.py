@@ -49,15 +49,31 @@ def test_score_segment_edges(spark):
     assert got == {"0-20": "10,11", "20-40": "12", "40-60": "13", "80-100": "14", None: "2,15,16"}
 
 
-def test_answer_repeats_once_per_question_link_of_its_chapter(spark, small_dir, fresh_dir):
+def test_answers_join_only_the_links_of_their_own_question(spark, small_dir, fresh_dir):
     from edulake.sources.warehouse import Warehouse
-    wh = Warehouse(spark, fresh_dir)
-    dims = Q.build_dimensions(spark, small_dir, wh)
+    dims = Q.build_dimensions(spark, small_dir, Warehouse(spark, fresh_dir))
     answers = Q.answer_rows(spark, small_dir)
-    as_coded = Q.answer_wide_rows(answers, dims).count()
-    per_question = Q.answer_wide_rows(answers, dims, per_question=True).count()
-    assert as_coded >= per_question
-    assert len(Q.answer_wide_rows(answers, dims).columns) == 119
+    wide = Q.answer_wide_rows(answers, dims)
+    assert len(wide.columns) == 119
+    links = dims["chapter"].select("chapterid", "dn", "pointid", "questionid")
+    assert wide.count() > 0
+    assert wide.join(links, ["chapterid", "dn", "pointid", "questionid"], "left_anti").count() == 0
+
+
+def test_one_day_of_a_report_equals_that_day_of_the_full_report(spark, small_dir, fresh_dir):
+    from edulake.sources.warehouse import Warehouse
+    wh = Warehouse(spark, fresh_dir)
+    day = Q.load_answer(spark, small_dir, wh).agg({"dt": "max"}).first()[0]
+    full = spark_bag(Q.paper_pass_rate(spark, small_dir, wh).where(f"dt = '{day}'"))
+    assert full and spark_bag(Q.paper_pass_rate(spark, small_dir, wh, day=day)) == full
+
+
+def test_a_dimension_reads_only_its_own_logs(spark, small_dir):
+    bank = Q.QuizBank(spark, small_dir, *Q.DIMENSIONS["major"][2])
+    try:
+        assert {r[0] for r in bank.parsed.select("log_name").distinct().collect()} == {"major", "website", "business"}
+    finally:
+        bank.close()
 
 
 @pytest.mark.parametrize("per_question", [False, True])

@@ -94,3 +94,12 @@ def test_broadcast_plan_broadcasts_courses(spark, small_dir):
     rows = Sa.sales_detail_rows(courses, Sa.cart_rows(spark, small_dir), Sa.course_pay_rows(spark, small_dir),
                                 "broadcast")
     assert "BroadcastHashJoin" in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_one_day_of_the_detail_equals_that_day_of_the_full_detail(spark, small_dir):
+    from edulake.plans import sales
+    sales.sales_load_all(spark, small_dir)
+    full = sales.sales_detail(spark, small_dir)
+    day = full.agg({"dt": "max"}).first()[0]
+    want = spark_bag(full.where(f"dt = '{day}'"))
+    assert want and spark_bag(sales.sales_detail(spark, small_dir, day)) == want

@@ -70,10 +70,10 @@ def test_replayed_batch_changes_nothing(spark, fresh_dir):
     second = spark.createDataFrame([(1, 2, 3, 2, "0", "2026-03-02 11:00:00"), (1, 2, 3, 3, "1", "2026-03-02 11:01:00")],
                                    first.schema)
     state1 = SM.mastery_state(first)
-    tables.upsert(SM.batch_rows(state1))
+    tables.upsert(SM.batch_rows(state1), 0)
     total = SM.mastery_state(first.unionByName(second))
-    tables.upsert(SM.batch_rows(total))
-    tables.upsert(SM.batch_rows(total))   # the same batch again
+    tables.upsert(SM.batch_rows(total), 1)
+    tables.upsert(SM.batch_rows(total), 1)   # the same batch again
     r = tables.mastery.read().first()
     assert (r.qz_sum, r.qz_istrue, r.qz_count) == (5, 3, 3)
     assert r.correct_rate == pytest.approx(0.6) and r.mastery_rate == pytest.approx(0.06)
@@ -96,3 +96,12 @@ def test_event_time_windows_drop_nothing_on_time(spark, small_dir):
         out = SR.stream_registrations_event_time(spark, small_dir, slice_records=size)
         assert set(out.columns) == {"window_start", "window_end", "channel", "num"}
         assert out.agg(F.sum("num")).first()[0] == 10 * times
+
+
+def test_estimated_learners_per_course_are_close_to_the_exact_count(spark, small_dir):
+    answers = TP.parse_answers(T.topic_messages(spark, small_dir, TP.ANSWER_TOPIC))
+    exact = {r[0]: (r[1], r[2]) for r in answers.groupBy("courseid").agg(F.count("*"), F.count_distinct("userid")).collect()}
+    got = {r.courseid: (r.messages, r.learners) for r in SM.stream_distinct_learners_approx(spark, small_dir).collect()}
+    assert got.keys() == exact.keys()
+    for course, (messages, learners) in exact.items():
+        assert got[course] == (messages, pytest.approx(learners, rel=0.05))

@@ -498,11 +498,17 @@ SELECT paperviewid, paperviewname, score_segment,
 FROM b GROUP BY paperviewid, paperviewname, score_segment, dt, dn"""
 
 
+# What the answer wide table takes from a chapter itself; its other chapter columns belong to a linked question.
+CHAPTER_OWN_COLUMNS = ["chapterlistid", "chaptername", "chapternum", "chapterallnum", "outchapterid", "chapterlistname"]
+
+
 def answer_wide_rows(answers: DataFrame, dims: dict[str, DataFrame], per_question: bool = True) -> DataFrame:
     """Answers joined to the five dimensions, each join also on dn.
 
-    Without ``per_question`` an answer is paired with every question link of
-    its chapter, as the paper reports count it.
+    An answer gets the links of its own question in its chapter; without such
+    a link it stays, with null point columns.  Without ``per_question`` it is
+    paired with every question link of its chapter, as the paper reports
+    count it.
     """
     fact = answers.select(
         "userid", "paperviewid", "chapterid", "sitecourseid", "questionid", "majorid", "useranswer", "istrue",
@@ -514,8 +520,7 @@ def answer_wide_rows(answers: DataFrame, dims: dict[str, DataFrame], per_questio
         F.col("sitecourse_createtime").alias("course_createtime"), "helppaperstatus", "servertype", "boardid",
         "showstatus", "coursename", "isadvc", "courseeduid", "edusubjectid")
     chapter = dims["chapter"].select(
-        "chapterid", "dn", "chapterlistid", "chaptername", "chapternum", "chapterallnum", "outchapterid",
-        "chapterlistname", "pointid", F.col("questionid").alias("__link_questionid"), "questype", "pointname",
+        "chapterid", "dn", *CHAPTER_OWN_COLUMNS, "pointid", "questionid", "questype", "pointname",
         "pointyear", "chapter", "excisenum", "pointlistid", "pointdescribe", "pointlevel", "typelist",
         "point_score", "thought", "remid", "pointnamelist", "typelistids", "pointlist")
     major = dims["major"].select(
@@ -525,9 +530,11 @@ def answer_wide_rows(answers: DataFrame, dims: dict[str, DataFrame], per_questio
     paper = dims["paper"].drop("courseid")
     question = dims["question"].drop("question_score")
     j = fact.join(course, ["sitecourseid", "dn"])
-    j = j.join(chapter, ["chapterid", "dn"])
     if per_question:
-        j = j.where(F.col("questionid") == F.col("__link_questionid"))
+        j = j.join(chapter.select("chapterid", "dn", *CHAPTER_OWN_COLUMNS).distinct(), ["chapterid", "dn"])
+        j = j.join(chapter.drop(*CHAPTER_OWN_COLUMNS), ["chapterid", "dn", "questionid"], "left")
+    else:
+        j = j.join(chapter.drop("questionid"), ["chapterid", "dn"])
     j = (j.join(major, ["majorid", "dn"])
           .join(paper, ["paperviewid", "dn"])
           .join(question, ["questionid", "dn"]))
@@ -559,21 +566,17 @@ def weighted_report_input(answers: DataFrame, dims: dict[str, DataFrame], per_qu
         return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(f"w_{keys[0]}"), *extra)
 
     course = counts(dims["course"], ["sitecourseid", "dn"])
-    if per_question:
-        chapter = counts(dims["chapter"].withColumnRenamed("questionid", "__qid"), ["chapterid", "dn", "__qid"])
-    else:
-        chapter = counts(dims["chapter"], ["chapterid", "dn"])
+    chapter = counts(dims["chapter"], ["chapterid", "dn"])
     major = counts(dims["major"], ["majorid", "dn"])
     paper = counts(dims["paper"], ["paperviewid", "dn"], F.first("paperviewname").alias("paperviewname"))
     question = counts(dims["question"], ["questionid", "dn"])
     fact = answers.select("userid", "sitecourseid", "chapterid", "majorid", "paperviewid", "questionid", "score",
                           "dt", "dn")
-    j = fact.join(course, ["sitecourseid", "dn"])
+    j = fact.join(course, ["sitecourseid", "dn"]).join(chapter, ["chapterid", "dn"])
     if per_question:
-        j = j.join(chapter, (j["chapterid"] == chapter["chapterid"]) & (j["dn"] == chapter["dn"])
-                   & (j["questionid"] == chapter["__qid"])).drop(chapter["chapterid"]).drop(chapter["dn"])
-    else:
-        j = j.join(chapter, ["chapterid", "dn"])
+        links = counts(dims["chapter"], ["chapterid", "dn", "questionid"]).withColumnRenamed("w_chapterid", "__links")
+        j = j.join(links, ["chapterid", "dn", "questionid"], "left").withColumn(
+            "w_chapterid", F.coalesce("__links", F.lit(1)))
     j = j.join(major, ["majorid", "dn"]).join(paper, ["paperviewid", "dn"]).join(question, ["questionid", "dn"])
     w = F.col("w_sitecourseid") * F.col("w_chapterid") * F.col("w_majorid") * F.col("w_paperviewid") * F.col(
         "w_questionid")

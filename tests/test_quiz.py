@@ -56,8 +56,23 @@ def test_answers_join_only_the_links_of_their_own_question(spark, small_dir, fre
     wide = Q.answer_wide_rows(answers, dims)
     assert len(wide.columns) == 119
     links = dims["chapter"].select("chapterid", "dn", "pointid", "questionid")
-    assert wide.count() > 0
-    assert wide.join(links, ["chapterid", "dn", "pointid", "questionid"], "left_anti").count() == 0
+    linked = wide.where("pointid IS NOT NULL")
+    assert linked.count() > 0
+    assert linked.join(links, ["chapterid", "dn", "pointid", "questionid"], "left_anti").count() == 0
+    assert wide.where("pointid IS NULL").join(links, ["chapterid", "dn", "questionid"], "left_semi").count() == 0
+
+
+def test_answers_without_a_link_of_their_question_stay(spark, small_dir, fresh_dir):
+    from edulake.sources.warehouse import Warehouse
+    dims = Q.build_dimensions(spark, small_dir, Warehouse(spark, fresh_dir))
+    dims["chapter"] = dims["chapter"].selectExpr("* EXCEPT (questionid)", "-1 AS questionid")
+    answers = Q.answer_rows(spark, small_dir)
+    want = answers.join(dims["chapter"].select("chapterid", "dn").distinct(), ["chapterid", "dn"])
+    for name, key in (("course", "sitecourseid"), ("major", "majorid"), ("paper", "paperviewid"), ("question", "questionid")):
+        want = want.join(dims[name].select(key, "dn"), [key, "dn"])
+    wide = Q.answer_wide_rows(answers, dims)
+    assert wide.count() == want.count() > 0
+    assert wide.where("pointid IS NOT NULL OR chapterlistid IS NULL").count() == 0
 
 
 def test_one_day_of_a_report_equals_that_day_of_the_full_report(spark, small_dir, fresh_dir):

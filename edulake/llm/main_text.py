@@ -1,16 +1,18 @@
-"""Main text of web pages: site templates and other page furniture are removed, the article stays.
-
-A site repeats its menus, banners and footers from page to page.  Every
-element subtree outside a page's article is hashed; Spark counts on how many
-different pages of a host each hash occurs, and subtrees that recur on many of
-them are deleted.  Furniture that differs from page to page is recognised by
-its element or by the words in its class, id and role.
+"""Main text of web pages: site templates and other page furniture are removed, all other text stays.
+
+A site repeats its menus, banners and footers from page to page.  Block
+subtrees are hashed; Spark counts on how many different pages of a host each
+hash occurs, and subtrees that recur on many of them are deleted.  Short
+paragraphs recur in articles too, so an element marked as article or main
+keeps its own.  Furniture that differs from page to page is recognised by its
+element or by the words in its class, id and role.
 """
 
 from __future__ import annotations
 
 import html as entities
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -42,6 +44,9 @@ FURNITURE_WORDS = {
     "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "gdpr", "masthead", "menu", "modal",
     "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo", "related", "replies", "share",
     "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+# Blocks of running text, which may recur within articles.
+PARAGRAPHS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "hgroup", "header", "blockquote", "pre", "figure", "figcaption", "ul",
+              "ol", "li", "dl", "dt", "dd", "table", "caption", "thead", "tbody", "tfoot", "tr", "td", "th"}
 # An element that starts while one of these is open ends it.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}}
@@ -125,36 +130,63 @@ def _close(page: Page, opened: list[int], depth: int, stop: int) -> None:
 
 
 def subtree_hashes(page: Page) -> dict[int, int]:
-    """Element number to the hash of its source, for blocks that neither lie in the article nor hold it."""
-    inside, holds = set(), {0}
+    """Element number to the hash of its source, for blocks that are deleted if they recur.
+
+    Furniture is left out, as it never stays.  So are marked articles, the
+    elements that hold them, and the paragraphs in them.
+    """
+    gone, inside, holds = set(), set(), {0}
     for k, e in enumerate(page.elements):
+        if e.furniture or e.parent in gone:
+            gone.add(k)
+            continue
         if e.main or e.parent in inside:
             inside.add(k)
         if e.main:
-            up = e.parent
+            up = k
             while up not in holds:
                 holds.add(up)
                 up = page.elements[up].parent
     return {k: xxhash.xxh64_intdigest(page.source[e.start:e.stop].encode("utf-8", "surrogatepass")) - (1 << 63)
             for k, e in enumerate(page.elements)
-            if k not in inside and k not in holds and e.tag not in INLINE and e.tag not in UNSEEN | {"html", "body"}}
+            if k not in gone and k not in holds and e.tag not in INLINE and e.tag not in ("html", "body")
+            and not (k in inside and e.tag in PARAGRAPHS)}
+
+
+def recurring_blocks(page: Page, templates: set[int]) -> set[int]:
+    """The elements to delete as templates.
+
+    If they hold most of an article's text, the article itself recurs, as on
+    pages with several addresses, and keeps them.
+    """
+    found = {k for k, node in subtree_hashes(page).items() if node in templates} if templates else set()
+    if not found:
+        return found
+    sizes, marks, lost = [0] * len(page.elements), [0] * len(page.elements), Counter()
+    for k, text in page.texts:
+        sizes[k] += len(text.strip())
+    for k in range(len(sizes) - 1, 0, -1):
+        if not page.elements[k].furniture:
+            sizes[page.elements[k].parent] += sizes[k]
+    covered = set()
+    for k, e in enumerate(page.elements[1:], 1):
+        marks[k] = k if e.main else marks[e.parent]
+        if e.parent in covered:
+            covered.add(k)
+        elif k in found:
+            covered.add(k)
+            lost[marks[k]] += sizes[k]
+    return {k for k in found if not marks[k] or 2 * lost[marks[k]] <= sizes[marks[k]]}
 
 
 def main_text(source: str | None, templates: set[int]) -> str:
-    """The text of a page's article, or of the whole page if it marks none, without templates and furniture."""
+    """The text of a page without templates and furniture."""
     page = parse(source or "")
-    hashes = subtree_hashes(page) if templates else {}
-    gone, inside = set(), set()
+    blocks, gone = recurring_blocks(page, templates), set()
     for k, e in enumerate(page.elements):
-        if e.furniture or e.parent in gone or hashes.get(k) in templates:
+        if e.furniture or e.parent in gone or k in blocks:
             gone.add(k)
-        elif e.main or e.parent in inside:
-            inside.add(k)
-    for chosen in (inside, None):
-        text = "".join(t for k, t in page.texts if k not in gone and (chosen is None or k in chosen))
-        if text := " ".join(text.split()):
-            return text
-    return ""
+    return " ".join("".join(t for k, t in page.texts if k not in gone).split())
 
 
 def extract_main_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES, share: float = TEMPLATE_SHARE) -> DataFrame:

@@ -113,3 +113,15 @@ def test_site_templates_are_removed(spark):
         spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert [got[k].text for k in range(8)] == [prose(k, 12) for k in range(8)]
     assert got[100].text == "Call us now alone All rights" and (got[101].text, got[101].n_chars) == ("", 0)
+
+
+def test_templates_within_marked_elements_are_removed(spark):
+    pages = [f"<body><main><div class=x1>Call us now</div><p>Read on.</p><div><p>{prose(k, 12)}</p></div></main></body>" for k in range(8)]
+    pages += [f"<body><div>{prose(k, 12)}</div><article>Teaser {k}</article></body>" for k in range(8, 10)]
+    pages += [f"<body><article><h1>Title</h1><div>{prose(10, 12)}</div></article><div>{k}</div></body>" for k in range(10, 18)]
+    rows = [(k, f"http://host.example/{k}", page) for k, page in enumerate(pages)]
+    got = {r.page_id: r.text for r in main_text.extract_main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [got[k] for k in range(8)] == [f"Read on. {prose(k, 12)}" for k in range(8)]
+    assert [got[k] for k in range(8, 10)] == [f"{prose(k, 12)} Teaser {k}" for k in range(8, 10)]
+    assert [got[k] for k in range(10, 18)] == [f"Title {prose(10, 12)} {k}" for k in range(10, 18)]

@@ -24,9 +24,8 @@ from pyspark.sql import functions as F
 from edulake.llm.common import PAGES, stored
 from edulake.sources.tables import read_table
 
-# A subtree is part of the site's template if it is on so many different pages and on this share of the host's pages.
+# A subtree is part of the site's template if it is on so many different pages of the host, however many the host has.
 TEMPLATE_PAGES = 5
-TEMPLATE_SHARE = 0.02
 
 # Elements whose content is never text of the page.
 UNSEEN = {"head", "script", "style", "noscript", "template", "svg", "math", "iframe", "object", "canvas", "audio", "video"}
@@ -189,7 +188,7 @@ def main_text(source: str | None, templates: set[int]) -> str:
     return " ".join("".join(t for k, t in page.texts if k not in gone).split())
 
 
-def extract_main_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES, share: float = TEMPLATE_SHARE) -> DataFrame:
+def extract_main_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> DataFrame:
     """(page_id, url, text, n_chars) for every row of (page_id, url, html).
 
     A null or empty html gives an empty text.  Pages with a null url form a
@@ -204,19 +203,15 @@ def extract_main_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES, sh
     def hashes(batches: Iterator) -> Iterator:
         for batch in batches:
             found = [(host, key, node) for host, key, source in zip(*(c.to_pylist() for c in batch.columns))
-                     for node in {0, *subtree_hashes(parse(source)).values()}]
+                     for node in set(subtree_hashes(parse(source)).values())]
             columns = list(zip(*found)) or [(), (), ()]
             yield pa.record_batch([pa.array(columns[0], pa.string()), *(pa.array(c, pa.int64()) for c in columns[1:])],
                                   ["host", "page_key", "node"])
 
-    # Node 0 stands for the page itself and so counts the pages of a host.
     nodes = stored(rows.select("host", "page_key", "html").mapInArrow(hashes, "host string, page_key long, node long")
                    .distinct(), "page-subtrees")
-    counts = stored(nodes.groupBy("host", "node").agg(F.count("*").alias("pages")).where(F.col("pages") >= template_pages),
-                    "subtree-counts")
-    totals = counts.where("node = 0").select("host", F.col("pages").alias("total"))
-    templates = stored(counts.where("node != 0").join(totals, "host").where(F.col("pages") >= share * F.col("total"))
-                       .select("host", "node"), "site-templates")
+    templates = stored(nodes.groupBy("host", "node").agg(F.count("*").alias("pages"))
+                       .where(F.col("pages") >= template_pages).select("host", "node"), "site-templates")
     hits = stored(nodes.join(templates, ["host", "node"]).groupBy("page_key").agg(F.collect_list("node").alias("templates")),
                   "page-templates")
 

@@ -125,3 +125,10 @@ def test_templates_within_marked_elements_are_removed(spark):
     assert [got[k] for k in range(8)] == [f"Read on. {prose(k, 12)}" for k in range(8)]
     assert [got[k] for k in range(8, 10)] == [f"{prose(k, 12)} Teaser {k}" for k in range(8, 10)]
     assert [got[k] for k in range(10, 18)] == [f"Title {prose(10, 12)} {k}" for k in range(10, 18)]
+
+
+def test_templates_do_not_depend_on_the_size_of_the_host(spark):
+    rows = [(k, f"http://host.example/{k}", f"<body>{'<div>Closed today</div>' * (k < 6)}<div>{prose(k, 12)}</div></body>")
+            for k in range(400)]
+    got = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {k: prose(k, 12) for k in range(400)}

@@ -14,13 +14,13 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from edulake.llm.common import documents, fold
 
-# Labelled documents that the machines are fitted on, at most; shared evenly among the languages.
+# Different labelled texts that the machines are fitted on, at most; shared evenly among the languages, at least one each.
 TRAINING_ROWS = 4_000
 FEATURES = 1 << 12
 
@@ -124,19 +124,20 @@ def fit_languages(labelled: DataFrame) -> LanguageModel | None:
     """Fit on (text, lang) rows that have both and a letter; None if there are none."""
     rows = labelled.select(F.col("text").cast("string"), F.col("lang").cast("string")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = {r[0]: r[1] for r in rows.groupBy("lang").count().collect()}
-    if not counts:
+    languages = rows.select("lang").distinct().count()
+    if not languages:
         return None
-    quota = TRAINING_ROWS / len(counts)
-    place = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)
-    wanted = F.create_map(*(F.lit(v) for lang, n in counts.items() for v in (lang, min(1.0, quota / n))))
+    rows = rows.withColumn("key", F.xxhash64("text"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
+    chosen = rows.select("lang", "key").distinct().withColumn("place", place).where(
+        F.col("place") <= max(1, TRAINING_ROWS // languages)).select("lang", "key")
 
     def features(batches: Iterator) -> Iterator:
         for batch in batches:
             found = [ngram_features(t).astype(np.float16).tobytes() for t in batch["text"].to_pylist()]
             yield pa.record_batch([batch["lang"], pa.array(found, pa.binary())], ["lang", "features"])
 
-    sample = rows.where(place <= wanted[F.col("lang")]).select("text", "lang").mapInArrow(
+    sample = rows.join(F.broadcast(chosen), ["lang", "key"]).dropDuplicates(["lang", "key"]).select("text", "lang").mapInArrow(
         features, "lang string, features binary").collect()
     sample.sort()
     x = np.empty((len(sample), FEATURES), np.float32)

@@ -40,6 +40,13 @@ def test_language_of_held_out_documents(spark, input_dir):
     assert got.join(known, "doc_id").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
 
 
+def test_languages_are_learned_from_different_texts(spark, monkeypatch):
+    monkeypatch.setattr(language, "TRAINING_ROWS", 20)
+    monkeypatch.setattr(language.LanguageModel, "fit", lambda x, names: Counter(names))
+    rows = [(prose(k % 3, 9), "fr") for k in range(600)] + [(prose(k, 9), "en") for k in range(100, 200)]
+    assert language.fit_languages(spark.createDataFrame(rows, "text string, lang string")) == {"fr": 3, "en": 10}
+
+
 def test_language_of_texts_without_letters(spark):
     odd = documents(spark, [None, "", "12 !?", "été"])
     model = language.fit_languages(odd.withColumn("lang", F.lit("fr")))

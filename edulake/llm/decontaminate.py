@@ -21,6 +21,9 @@ from edulake.sources.tables import read_table
 # Together these masks hit every stretch of 13 words with at most two replaced ones.
 MASKS = ["11101011", "11001111"]
 STRETCH = 13
+# These hit every item of 8 to 12 words of which 80 % agree.
+SHORT_MASKS = ["11111", "110111", "11001011"]
+SHORTEST = 8
 AGREEMENT = 0.8
 # Benchmark text that tasks hold at a time; a larger benchmark is searched for in several passes.
 BENCHMARK_BYTES = 32_000_000
@@ -42,9 +45,13 @@ class SeedIndex:
     def __init__(self, items: list[tuple[int, np.ndarray]]):
         self.items = items
         self.seeds = []
-        for mask in MASKS:
-            found = [seed_hashes(words, mask) for _, words in items]
+        for mask in MASKS + SHORT_MASKS:
+            short = mask in SHORT_MASKS
+            found = [seed_hashes(words, mask) if len(words) >= SHORTEST and (len(words) < STRETCH) == short
+                     else np.zeros(0, np.uint64) for _, words in items]
             seeds = np.concatenate([*found, np.zeros(0, np.uint64)])
+            if not len(seeds):
+                continue
             where = np.concatenate([np.column_stack((np.full(len(f), k), np.arange(len(f)))) for k, f in enumerate(found)]
                                    + [np.zeros((0, 2), int)])
             order = np.argsort(seeds, kind="stable")

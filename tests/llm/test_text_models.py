@@ -7,6 +7,7 @@ import math
 import os
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from rows import SCHEMA, documents, prose
@@ -61,6 +62,17 @@ def test_masks_hit_any_two_replaced_words():
                    for mask in decontaminate.MASKS for start in range(decontaminate.STRETCH - len(mask) + 1))
 
 
+@pytest.mark.parametrize("size", range(8, 13))
+def test_short_items_are_found_with_any_allowed_replacement(size):
+    item = np.arange(1, size + 1, dtype=np.uint64)
+    index = decontaminate.SeedIndex([(1, item)])
+    agree = math.ceil(decontaminate.AGREEMENT * size)
+    for gone in itertools.combinations(range(size), size - agree):
+        words = np.concatenate((np.arange(100, 120, dtype=np.uint64), item))
+        words[[20 + k for k in gone]] = 99
+        assert index.overlaps(words) == [(0, 20, size, agree)]
+
+
 def test_benchmark_overlaps(spark):
     item, other = prose(1, 30), prose(2, 20)
     words = item.split()

@@ -32,7 +32,7 @@ from edulake import schemas as S
 from edulake.functions import columns as C
 from edulake.plans.concurrent import run_all
 from edulake.sources import tables
-from edulake.sources.jsonlines import parse_log, parse_objects, reference_load_sql, spec_keys, typed_columns
+from edulake.sources.jsonlines import field, parse_log, parse_objects, reference_load_sql, spec_keys, text, typed_columns
 from edulake.sources.warehouse import Warehouse
 
 QUIZ_LOAD_ORDER = [
@@ -97,14 +97,12 @@ class QuizBank:
         if self._latest is None:
             key = None
             for log in self.logs:
-                cols = S.QUIZ_KEYS[log]
-                spec = {c.name: c for c in S.QUIZ_LOGS[log].columns}
-                typed = F.array(*[C.int_from_text(F.col("__obj").getField(c), "bigint", S.QUIZ_LOGS[log].missing_int)
-                                  for c in cols if spec[c].kind in (S.INT, S.BIGINT)])
+                typed = F.array(*[c.cast("bigint") for c in typed_columns(S.QUIZ_LOGS[log], only=S.QUIZ_KEYS[log])])
                 key = (F.when(F.col("log_name") == log, typed) if key is None
                        else key.when(F.col("log_name") == log, typed))
-            winners = (self.parsed.groupBy("log_name", key.alias("__key"), F.col("__obj.dn").alias("__dn"))
-                                  .agg(F.max_by(F.col("__obj"), F.struct(F.col("__obj.dt"), F.col("value")))
+            day, site = text(field("__obj", "dt")), text(field("__obj", "dn"))
+            winners = (self.parsed.groupBy("log_name", key.alias("__key"), site.alias("__dn"))
+                                  .agg(F.max_by(F.col("__obj"), F.struct(day, F.col("value")))
                                         .alias("__obj")))
             self._latest = winners.select("log_name", "__obj").persist(StorageLevel.MEMORY_AND_DISK)
             self._latest.count()

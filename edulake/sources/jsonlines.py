@@ -2,12 +2,17 @@
 
 A line is kept only when it is exactly one JSON object.  Junk (blank lines,
 ``null``, numbers, arrays, plain text, HTML, cut-off objects, trailing text
-after the object) is dropped here and can be listed by `bad_lines`.
+after the object) is dropped here; `is_json_object` tells them apart.
 
 One `from_json` pass reads every field a log needs as text; typed columns
 are then plain Spark expressions (`edulake.functions.columns`), so the whole
 load stays in one code-generated stage and no Python runs per row.
 
+Exact values: the JSON reader would render numbers anew (``1.50`` as ``1.5``)
+and give ``true`` and nested objects as text.  Every string and number of a line
+is therefore quoted and marked before it is parsed: a number keeps its written
+form, and a value without the mark is neither a string nor a number.
+
 Validity check: the line and a closing marker object are parsed as an array of
 objects.  Exactly one non-null element before the marker means one object and
 nothing but whitespace around it (a second object, a comma list, a bracket or
@@ -31,10 +36,29 @@ JSON_OPTIONS = {
 }
 
 _ENDS_WITH_BRACE = r"\}[ \t\n\r]*\z"
+# A string or number with what lies before it; a number must end its value.  Possessive, so linear in the line.
+_MARK = "~"
+_SCALAR = (r'(?s)\G([^"0-9-]*+)(?:"((?:[^"\\]++|\\.)*+)"'
+           r'|(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+)(?=[ \t\n\r]*+[,}\]]))')
 # The field of the object that is appended to every line: it is read only if nothing ends the array before it.
 _END = "__edulake_end__"
 
 
+def _marked(value: Column) -> Column:
+    """The line with a marked text in place of each string and number, names included."""
+    return F.regexp_replace(value, _SCALAR, f'$1"{_MARK}$2$3"')
+
+
+def field(obj: str, key: str) -> Column:
+    """A parsed object's field as read: marked text, other text if it is no string or number, null if absent or null."""
+    return F.col(obj).getField(_MARK + key)
+
+
+def text(raw: Column) -> Column:
+    """The string or number of a field as written, else null."""
+    return F.when(raw.startswith(_MARK), F.substr(raw, F.lit(2)))
+
+
 def _object_array(value: Column, keys: list[str]) -> Column:
     schema = T.ArrayType(T.StructType([T.StructField(k, T.StringType()) for k in [*keys, _END]]))
     return F.from_json(F.concat(F.lit("["), value, F.lit(f',{{"{_END}":"1"}}]')), schema, JSON_OPTIONS)
@@ -56,15 +80,17 @@ def is_json_object(value: Column | str) -> Column:
 
 
 def _typed(raw: Column, col: S.Col, missing_int: int | None) -> Column:
+    value = text(raw)
     if col.kind in (S.INT, S.BIGINT):
-        return C.int_from_text(raw, S.SQL_TYPES[col.kind], missing_int)
+        number = C.int_from_text(value, S.SQL_TYPES[col.kind])
+        return number if missing_int is None else F.when(raw.isNull(), F.lit(missing_int)).otherwise(number)
     if col.kind == S.SCORE:
-        return C.decimal_half_up(raw, 10, 1)
+        return C.decimal_half_up(value, 10, 1)
     if col.kind == S.MONEY:
-        return C.decimal_half_up(raw, 10, 4)
+        return C.decimal_half_up(value, 10, 4)
     if col.kind == S.TIME:
-        return C.utc_timestamp(raw)
-    return raw
+        return C.utc_timestamp(value)
+    return value
 
 
 def spec_keys(*specs: S.LogSpec) -> list[str]:
@@ -80,23 +106,25 @@ def spec_keys(*specs: S.LogSpec) -> list[str]:
 
 def parse_objects(lines: DataFrame, keys: list[str], value_col: str = "value",
                   keep: tuple[str, ...] = ()) -> DataFrame:
-    """The lines that are exactly one JSON object, with their fields as text in ``__obj``.
+    """The lines that are exactly one JSON object, with their fields in ``__obj``; see `field`.
 
     The parsed array leaves a one-row generator, so the validity filter
     cannot be inlined back into the scan: each line is parsed once.
     """
-    arr = _object_array(F.col(value_col), keys)
+    arr = _object_array(_marked(F.col(value_col)), [_MARK + k for k in keys])
     return (lines.select(*[F.col(k) for k in keep], F.col(value_col).alias("__line"),
                          F.inline(F.array(F.struct(arr.alias("__arr")))))
                  .where(_is_single_object(F.col("__arr"), F.col("__line")))
                  .select(*[F.col(k) for k in keep], F.get(F.col("__arr"), 0).alias("__obj")))
 
 
-def typed_columns(spec: S.LogSpec, obj: str = "__obj") -> list[Column]:
-    """The clean table's columns, typed from the text fields of a parsed object."""
+def typed_columns(spec: S.LogSpec, obj: str = "__obj", only: tuple[str, ...] | None = None) -> list[Column]:
+    """The clean table's columns, or those named in ``only``, typed from the text fields of a parsed object."""
     cols = []
     for c in spec.columns:
-        raws = [F.col(obj).getField(k) for k in c.json_keys]
+        if only is not None and c.name not in only:
+            continue
+        raws = [field(obj, k) for k in c.json_keys]
         raw = raws[0] if len(raws) == 1 else F.coalesce(*raws)
         cols.append(_typed(raw, c, spec.missing_int).cast(S.SQL_TYPES[c.kind]).alias(c.name))
     return cols
@@ -113,11 +141,6 @@ def parse_log(lines: DataFrame, spec: S.LogSpec, value_col: str = "value",
     return staged.select(*[F.col(k) for k in keep], *typed_columns(spec))
 
 
-def bad_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
-    """The input rows whose value is not exactly one JSON object."""
-    return lines.where(~is_json_object(F.col(value_col)))
-
-
 # --- reference SQL ----------------------------------------------------------------
 # DuckDB SQL that states, independently of Spark, which rows and values a
 # load returns; tests compare each load with it.

@@ -12,6 +12,10 @@ Write modes:
 * ``replace`` writes a whole new table;
 * ``append`` adds rows.
 
+Partition values: Spark stores an empty text in a partition column as null.
+Such values are written with a leading mark and read back as they were, so no
+row changes its day or site.
+
 File layout: rows are rebalanced on the partition columns before writing, so
 adaptive execution splits a hot partition into several similar-sized files
 and packs small ones together, instead of every task writing a small file
@@ -42,7 +46,9 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.database = database or "edulake_" + hashlib.sha1(self.root.encode()).hexdigest()[:10]
         self._schemas: dict[str, T.StructType] = {}
+        self._partition_cols: dict[str, tuple[str, ...]] = {}
         self._written: dict[str, list] = {}
+        self._rows: dict[str, int] = {}
 
     @classmethod
     def for_inputs(cls, spark: SparkSession, input_dir: str) -> "Warehouse":
@@ -64,12 +70,15 @@ class Warehouse:
 
         Where partitions (dt, dn) are replaced, only those of this write are returned, not the whole table.
         """
-        parts = Observation(f"parts_{uuid.uuid4().hex}") if mode == "partitions" and partition_by == PARTITION_COLS else None
-        out = df if parts is None else observe_partitions(df, parts)
+        out = encode_partitions(df, partition_by)
         if files_per_partition is not None:
             out = bounded_files(out, partition_by, files_per_partition)
         elif rebalance and partition_by:
             out = out.hint("rebalance", *partition_by)
+        # Observed behind the shuffle, in the tasks that write: a repeated map stage counts nothing twice.
+        seen = Observation(f"written_{uuid.uuid4().hex}")
+        by_day = partition_by == PARTITION_COLS
+        out = out.observe(seen, F.count(F.lit(1)).alias("rows"), *([_partition_set()] if by_day else []))
         w = out.write.option("maxRecordsPerFile", 0)
         if compression:
             w = w.option("compression", compression)
@@ -85,8 +94,10 @@ class Warehouse:
             raise ValueError(f"unknown write mode {mode!r}")
         w.parquet(self.path(table))
         self._schemas[table] = df.schema
-        if parts is not None:
-            self._written[table] = parts.get["parts"]
+        self._partition_cols[table] = partition_by
+        self._rows[table] = seen.get["rows"]
+        if mode == "partitions" and by_day:
+            self._written[table] = decoded_partitions(seen.get["parts"])
             return self.written(table)
         return self.read(table, df.schema)
 
@@ -96,28 +107,24 @@ class Warehouse:
         return df.where(in_partitions(self._written[table])) if table in self._written else df
 
     def write_counted(self, df: DataFrame, table: str, **kwargs) -> tuple[DataFrame, int]:
-        """`write`, also returning the number of rows written.
-
-        The count is observed inside the write job, so it costs no second pass.
-        """
-        obs = Observation(f"rows_{uuid.uuid4().hex}")
-        stored = self.write(df.observe(obs, F.count(F.lit(1)).alias("rows")), table, **kwargs)
-        return stored, int(obs.get["rows"])
+        """`write`, also returning the number of rows written, which costs no second pass."""
+        stored = self.write(df, table, **kwargs)
+        return stored, self._rows[table]
 
     def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
-        """A stored table; partition values are read with the declared types."""
+        """A stored table; partition values are read with the declared types.  A missing table has no rows."""
         schema = schema or self._schemas.get(table)
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
+        partition_by = self._partition_cols.get(table, ())
+        if schema is None:
+            return decode_partitions(self.spark.read.parquet(self.path(table)), partition_by)
         try:
-            df = reader.parquet(self.path(table))
-            # Partition columns come back last; restore the declared order.
-            return df.select(*schema.fieldNames()) if schema is not None else df
-        except AnalysisException:
-            if schema is None:
+            df = self.spark.read.schema(schema).parquet(self.path(table))
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
                 raise
             return self.spark.createDataFrame([], schema)
+        # Partition columns come back last; restore the declared order.
+        return decode_partitions(df.select(*schema.fieldNames()), partition_by)
 
     def read_day(self, table: str, day: str, schema: T.StructType | None = None) -> DataFrame:
         """One day of a table partitioned by ``dt``; the day prunes partitions."""
@@ -167,10 +174,11 @@ class Warehouse:
             # (Murmur3 hash of the key modulo the bucket count), and adaptive
             # execution still splits a hot (partition, bucket) into several.
             bucket = F.pmod(F.hash(F.col(bucket_col)), F.lit(buckets))
-            parts = Observation(f"parts_{uuid.uuid4().hex}")
-            spread = (observe_partitions(df, parts).withColumn("__bucket", bucket)
+            seen = Observation(f"written_{uuid.uuid4().hex}")
+            spread = (encode_partitions(df, partition_by).withColumn("__bucket", bucket)
                         .hint("rebalance", *partition_by, "__bucket").drop("__bucket"))
             ordered = spread.select(*[F.col(c) for c in self.spark.table(name).columns])
+            ordered = ordered.observe(seen, F.count(F.lit(1)).alias("rows"), _partition_set())
             ordered.write.insertInto(name, overwrite=True)
         finally:
             if before is None:
@@ -178,22 +186,52 @@ class Warehouse:
             else:
                 self.spark.conf.set(conf, before)
         self.spark.sql(f"REFRESH TABLE {name}")
-        return self.spark.table(name).where(in_partitions(parts.get["parts"]))
+        self._rows[table] = seen.get["rows"]
+        return self.bucketed(table).where(in_partitions(decoded_partitions(seen.get["parts"])))
 
     def write_bucketed_counted(self, df: DataFrame, table: str, bucket_col: str,
                                buckets: int = 10) -> tuple[DataFrame, int]:
-        """`write_bucketed`, also returning the number of rows written (observed while writing)."""
-        obs = Observation(f"rows_{uuid.uuid4().hex}")
-        stored = self.write_bucketed(df.observe(obs, F.count(F.lit(1)).alias("rows")), table, bucket_col, buckets)
-        return stored, int(obs.get["rows"])
+        """`write_bucketed`, also returning the number of rows written."""
+        stored = self.write_bucketed(df, table, bucket_col, buckets)
+        return stored, self._rows[table]
 
     def bucketed(self, table: str) -> DataFrame:
-        return self.spark.table(self.bucketed_name(table))
+        return decode_partitions(self.spark.table(self.bucketed_name(table)), PARTITION_COLS)
+
+
+# What stands before a partition value that Spark could not store: an empty text, its own word for null, or the mark.
+_MARK = "~"
+_SPARK_NULL = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _text_columns(df: DataFrame, cols: tuple[str, ...]) -> list[str]:
+    # The day and site are stored alike in every table, partitioned or not, so readers need not know which it is.
+    return [f.name for f in df.schema.fields if f.name in {*PARTITION_COLS, *cols} and isinstance(f.dataType, T.StringType)]
+
+
+def encode_partitions(df: DataFrame, cols: tuple[str, ...]) -> DataFrame:
+    """Rows whose text partition values all survive storage; `decode_partitions` turns them back."""
+    def stored(c: str) -> Column:
+        marked = F.col(c).isin("", _SPARK_NULL) | F.col(c).startswith(_MARK)
+        return F.when(marked, F.concat(F.lit(_MARK), F.col(c))).otherwise(F.col(c))
+    found = _text_columns(df, cols)
+    return df.withColumns({c: stored(c) for c in found}) if found else df
+
+
+def decode_partitions(df: DataFrame, cols: tuple[str, ...]) -> DataFrame:
+    """Stored rows with their original partition values.  Filters on them still prune partitions."""
+    found = _text_columns(df, cols)
+    return df.withColumns({c: F.when(F.col(c).startswith(_MARK), F.substr(F.col(c), F.lit(2))).otherwise(F.col(c))
+                           for c in found}) if found else df
+
+
+def _partition_set() -> Column:
+    """The (dt, dn) values of written rows; there is one per day and site."""
+    return F.collect_set(F.struct(*PARTITION_COLS)).alias("parts")
 
 
-def observe_partitions(df: DataFrame, observation: Observation) -> DataFrame:
-    """Note the (dt, dn) values of rows while they are written; there is one per day and site."""
-    return df.observe(observation, F.collect_set(F.struct(*PARTITION_COLS)).alias("parts"))
+def decoded_partitions(parts: list) -> list[tuple]:
+    return [tuple(v[len(_MARK):] if v is not None and v.startswith(_MARK) else v for v in part) for part in parts]
 
 
 def in_partitions(parts: list) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from edulake.functions import columns as C
+from edulake.operators.days import calendar_day
 from edulake.plans.quiz import CLEAN_TABLE_SQL, answer_rows, clean_table
 from edulake.sources import tables as T
 from edulake.sources.jsonlines import is_json_object
@@ -43,6 +44,22 @@ l AS (SELECT *, coalesce(regexp_full_match(lasttime, '[0-9]{{4}}-[0-9]{{2}}-[0-9
 SELECT dt, dn, count(*) AS answers, count(*) FILTER (WHERE late) AS late,
        min(lasttime) FILTER (WHERE late) AS earliest_late
 FROM l GROUP BY dt, dn"""
+LEARNER_RETENTION_SQL = f"""{_ANSWERS},
+d AS (SELECT DISTINCT userid, dn, dt, try_strptime(dt, '%Y%m%d')::DATE AS day FROM a
+      WHERE userid IS NOT NULL AND dn IS NOT NULL AND regexp_full_match(dt, '[0-9]{{8}}')
+        AND try_strptime(dt, '%Y%m%d') IS NOT NULL),
+f AS (SELECT userid, dn, min(dt) AS first_day, min(day) AS first FROM d GROUP BY userid, dn),
+c AS (SELECT first_day, dn, count(*) AS cohort FROM f GROUP BY first_day, dn)
+SELECT f.first_day, f.dn, (d.day - f.first)::INTEGER AS days_later, any_value(c.cohort) AS cohort, count(*) AS active,
+       count(*)::DOUBLE / any_value(c.cohort) AS retention
+FROM d JOIN f USING (userid, dn) JOIN c ON c.first_day = f.first_day AND c.dn = f.dn GROUP BY ALL"""
+QUESTION_ITEM_ANALYSIS_SQL = f"""{_ANSWERS},
+j AS (SELECT questionid, dn, istrue::INTEGER AS r, score FROM a
+      WHERE questionid IS NOT NULL AND dn IS NOT NULL AND istrue IN ('0', '1') AND score BETWEEN 0 AND 100)
+SELECT questionid, dn, count(*) AS attempts, avg(r) AS correct_share, avg(score) FILTER (WHERE r = 1) AS score_right,
+       avg(score) FILTER (WHERE r = 0) AS score_wrong,
+       CASE WHEN min(r) < max(r) AND min(score) < max(score) THEN round(corr(r, score::DOUBLE), 3) END AS discrimination
+FROM j GROUP BY questionid, dn"""
 # Theta sketches keep every distinct hash up to 2^12 entries, so small
 # groups are counted exactly and large ones within about 2%.
 THETA_LG_ENTRIES = 12
@@ -191,3 +208,56 @@ def quarantine_bad_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     bad = wh.write(quarantine_rows(raw_log_rows(spark, input_dir)), "quarantine/raw_lines",
                    partition_by=("source",), mode="replace")
     return bad.groupBy("source", "value").agg(F.count(F.lit(1)).alias("occurrences"))
+
+
+def retention_rows(answers: DataFrame) -> DataFrame:
+    """Per first day, site and number of days later: the cohort, its active learners and their share.
+
+    A learner's days are gathered as a set, so repeated answers are dropped
+    within each task and a learner costs at most one entry per calendar day.
+    """
+    seen = answers.select("userid", "dn", calendar_day().alias("day")).dropna()
+    learners = seen.groupBy("userid", "dn").agg(F.min("day").alias("first"), F.collect_set("day").alias("days"))
+    later = learners.select("first", "dn", F.explode("days").alias("day"))
+    active = (later.groupBy("first", "dn", F.date_diff("day", "first").alias("days_later"))
+                   .agg(F.count("*").alias("active")))
+    # All learners of a cohort are active on its day 0.
+    cohort = F.max(F.when(F.col("days_later") == 0, F.col("active"))).over(Window.partitionBy("first", "dn"))
+    return (active.withColumn("cohort", cohort)
+                  .select(F.date_format("first", "yyyyMMdd").alias("first_day"), "dn", "days_later", "cohort", "active",
+                          (F.col("active") / F.col("cohort")).alias("retention")))
+
+
+def learner_retention(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How many learners come back each number of days after their first."""
+    return retention_rows(answer_rows(spark, input_dir))
+
+
+def item_rows(answers: DataFrame) -> DataFrame:
+    """Per question and site: attempts, share of right answers, mean scores and how well it tells learners apart.
+
+    ``discrimination`` is the correlation of a right answer with the score.  It
+    comes from exact sums, which merge across tasks, and is null where either
+    side never varies.
+    """
+    judged = answers.where(F.col("questionid").isNotNull() & F.col("dn").isNotNull() & F.col("istrue").isin("0", "1")
+                           & F.col("score").between(0, 100))
+    right, score = F.col("istrue") == "1", F.col("score")
+    sums = judged.groupBy("questionid", "dn").agg(
+        F.count("*").alias("n"), F.count_if(right).alias("k"), F.sum(score).alias("s"),
+        F.coalesce(F.sum(F.when(right, score)), F.lit(0)).alias("sk"), F.sum(score * score).alias("ss"))
+    n, k, s, sk, ss = (F.col(c).cast("decimal(18,2)") for c in ("n", "k", "s", "sk", "ss"))
+    spread_right, spread_score = n * k - k * k, n * ss - s * s
+    r = (n * sk - k * s).cast("double") / F.sqrt(spread_right.cast("double")) / F.sqrt(spread_score.cast("double"))
+    double = {c: F.col(c).cast("double") for c in ("n", "k", "s", "sk")}
+    wrong = double["n"] - double["k"]
+    return sums.select(
+        "questionid", "dn", F.col("n").alias("attempts"), (double["k"] / double["n"]).alias("correct_share"),
+        F.when(double["k"] > 0, double["sk"] / double["k"]).alias("score_right"),
+        F.when(wrong > 0, (double["s"] - double["sk"]) / wrong).alias("score_wrong"),
+        F.when((spread_right > 0) & (spread_score > 0), F.round(r, 3)).alias("discrimination"))
+
+
+def question_item_analysis(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Find questions that test badly: how hard each is and whether stronger learners get it right more often."""
+    return item_rows(answer_rows(spark, input_dir))

@@ -101,6 +101,16 @@ MEMBER_PROFILE_LATEST_SQL = f"""
 SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY uid, dn ORDER BY dt DESC,
   {_least_first([c for c in MEMBER_COLUMNS if c not in ("uid", "dn", "dt")])}) AS rn FROM members) WHERE rn = 1"""
 
+CAMPAIGN_CONVERSION_SQL = f"""
+WITH m AS ({MEMBER_PROFILE_LATEST_SQL}),
+pay AS (SELECT uid, dn, sum({_MONEY}) AS money FROM member_payments GROUP BY uid, dn),
+a AS (SELECT adid, dn, min(adname) AS adname FROM member_ads GROUP BY adid, dn)
+SELECT m.ad_id, any_value(a.adname) AS adname, m.dn, count(*) AS members, count(*) FILTER (WHERE pay.money > 0) AS payers,
+       coalesce(sum(pay.money), 0)::DECIMAL(20,4) AS paid_total,
+       (count(*) FILTER (WHERE pay.money > 0))::DOUBLE / count(*) AS conversion
+FROM m LEFT JOIN pay ON pay.uid = m.uid AND pay.dn = m.dn LEFT JOIN a ON a.adid = m.ad_id AND a.dn = m.dn
+GROUP BY m.ad_id, m.dn"""
+
 
 def _t(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     return T.read_table(spark, input_dir, name)
@@ -293,3 +303,24 @@ def member_profile_latest(spark: SparkSession, input_dir: str, buckets: int = PR
     if not rewrite.isEmpty():
         wh.write(rewrite, table, partition_by=("dn", "bucket"), mode="partitions")
     return wh.read(table, latest.schema).drop("bucket")
+
+
+def conversion_rows(members: DataFrame, payments: DataFrame, ads: DataFrame) -> DataFrame:
+    """Per ad campaign and site: members, those who paid, their share and all money paid.
+
+    Payments are summed per member before the join, so a member counts once
+    however often they paid; campaigns get their names after they are summed.
+    """
+    current = latest_then_least_per_key(members.select(*MEMBER_COLUMNS), ["uid", "dn"]).select("uid", "dn", "ad_id")
+    money = payments.groupBy("uid", "dn").agg(F.sum(C.decimal_half_up(F.col("paymoney"), 28, 8)).alias("money"))
+    paid = current.join(money, ["uid", "dn"], "left").groupBy("ad_id", "dn").agg(
+        F.count("*").alias("members"), F.count_if(F.col("money") > 0).alias("payers"),
+        F.coalesce(F.sum("money"), F.lit(0)).cast("decimal(20,4)").alias("paid_total"))
+    names = ads.groupBy(F.col("adid").alias("ad_id"), "dn").agg(F.min("adname").alias("adname"))
+    return paid.join(names, ["ad_id", "dn"], "left").select(
+        "ad_id", "adname", "dn", "members", "payers", "paid_total", (F.col("payers") / F.col("members")).alias("conversion"))
+
+
+def campaign_conversion(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How many members of each ad campaign went on to pay, and how much they brought in."""
+    return conversion_rows(*(_t(spark, input_dir, name) for name in (T.MEMBERS, T.MEMBER_PAYMENTS, T.MEMBER_ADS)))

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from edulake import schemas as S
 from edulake.functions import columns as C
+from edulake.operators.days import latest_day
 from edulake.plans.concurrent import run_all
 from edulake.sources import tables
 from edulake.sources.jsonlines import field, parse_log, parse_objects, reference_load_sql, spec_keys, text, typed_columns
@@ -495,6 +496,31 @@ SELECT paperviewid, paperviewname, score_segment,
        dt, dn
 FROM b GROUP BY paperviewid, paperviewname, score_segment, dt, dn"""
 
+QUIZ_WAREHOUSE_DAY_SQL = f"""
+SELECT * FROM ({PAPER_PASS_RATE_SQL}) r
+WHERE dt = (SELECT max(dt) FROM ({CLEAN_TABLE_SQL["answer"]}) WHERE regexp_full_match(dt, '[0-9]{{8}}'))"""
+
+# Which answers the wide table's joins lose: the report's column, the dimension and the answer's key in it.
+JOIN_LOSSES = [("no_course", "course", "sitecourseid"), ("no_chapter", "chapter", "chapterid"),
+               ("no_major", "major", "majorid"), ("no_paper", "paper", "paperviewid"),
+               ("no_question", "question", "questionid")]
+
+ANSWER_JOIN_LOSSES_SQL = f"""
+WITH a AS ({CLEAN_TABLE_SQL["answer"]}),
+cd AS ({COURSE_DIMENSION_SQL}), hd AS ({CHAPTER_DIMENSION_SQL}), md AS ({MAJOR_DIMENSION_SQL}),
+pd AS ({PAPER_DIMENSION_SQL}), qd AS ({QUESTION_DIMENSION_SQL}),
+f AS (SELECT a.dt, a.dn,
+             NOT EXISTS (SELECT 1 FROM cd WHERE cd.sitecourseid = a.sitecourseid AND cd.dn = a.dn) AS c,
+             NOT EXISTS (SELECT 1 FROM hd WHERE hd.chapterid = a.chapterid AND hd.dn = a.dn) AS h,
+             NOT EXISTS (SELECT 1 FROM md WHERE md.majorid = a.majorid AND md.dn = a.dn) AS m,
+             NOT EXISTS (SELECT 1 FROM pd WHERE pd.paperviewid = a.paperviewid AND pd.dn = a.dn) AS p,
+             NOT EXISTS (SELECT 1 FROM qd WHERE qd.questionid = a.questionid AND qd.dn = a.dn) AS q FROM a)
+SELECT dt, dn, count(*) AS answers, count(*) FILTER (WHERE NOT (c OR h OR m OR p OR q)) AS kept,
+       count(*) FILTER (WHERE c) AS no_course, count(*) FILTER (WHERE h) AS no_chapter,
+       count(*) FILTER (WHERE m) AS no_major, count(*) FILTER (WHERE p) AS no_paper,
+       count(*) FILTER (WHERE q) AS no_question
+FROM f GROUP BY dt, dn"""
+
 
 # What the answer wide table takes from a chapter itself; its other chapter columns belong to a linked question.
 CHAPTER_OWN_COLUMNS = ["chapterlistid", "chaptername", "chapternum", "chapterallnum", "outchapterid", "chapterlistname"]
@@ -652,9 +678,54 @@ def quiz_warehouse_run(spark: SparkSession, input_dir: str) -> DataFrame:
         dims = build_dimensions(spark, input_dir, wh, bank)
     finally:
         bank.close()
-    answers = wh.written(clean_table("answer"))
+    return _write_wide_and_reports(spark, input_dir, wh, wh.written(clean_table("answer")), dims)
+
+
+def _write_wide_and_reports(spark: SparkSession, input_dir: str, wh: Warehouse, answers: DataFrame,
+                            dims: dict[str, DataFrame]) -> DataFrame:
+    """The answer wide table and both paper reports of the given stored answers; returns the pass rates."""
     report_input = weighted_report_input(answers, dims)
     _, _, rates = run_all([lambda: wh.write(answer_wide_rows(answers, dims), "wide/answer"),
                            lambda: paper_score_segments(spark, input_dir, wh, report_input),
                            lambda: paper_pass_rate(spark, input_dir, wh, report_input)])
     return rates
+
+
+def quiz_warehouse_day(spark: SparkSession, input_dir: str, day: str | None = None,
+                       wh: Warehouse | None = None) -> DataFrame:
+    """One day of the quiz warehouse: its clean answers, wide table and both reports; returns its pass rates.
+
+    The day (yyyyMMdd) is by default the latest one in the answer log.  Every
+    table is partitioned by day and only this day's partitions are replaced,
+    so other days keep their files and a rerun repeats nothing.
+    """
+    wh = wh or Warehouse.for_inputs(spark, input_dir)
+    answers = answer_rows(spark, input_dir)
+    day = day or latest_day(answers)
+    stored = wh.write(answers.where(F.col("dt") == F.lit(day)), clean_table("answer"))
+    return _write_wide_and_reports(spark, input_dir, wh, stored, build_dimensions(spark, input_dir, wh))
+
+
+# --- join losses -----------------------------------------------------------------
+
+def join_loss_rows(answers: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Per day and site: answers, those the wide table keeps, and those that lack each dimension.
+
+    Each dimension is reduced to its distinct keys, so an answer stays one
+    row through all five joins.  A null id or site is never found.
+    """
+    keys = [key for _, _, key in JOIN_LOSSES]
+    found = answers.select("dt", "dn", *keys)
+    for lost, name, key in JOIN_LOSSES:
+        present = dims[name].select(key, "dn").distinct().withColumn(lost, F.lit(False))
+        found = found.join(present, [key, "dn"], "left")
+    missing = {lost: F.col(lost).isNull() for lost, _, _ in JOIN_LOSSES}
+    kept = ~F.greatest(*missing.values())
+    return found.groupBy("dt", "dn").agg(F.count("*").alias("answers"), F.count_if(kept).alias("kept"),
+                                         *[F.count_if(gone).alias(lost) for lost, gone in missing.items()])
+
+
+def answer_join_losses(spark: SparkSession, input_dir: str, wh: Warehouse | None = None) -> DataFrame:
+    """How many answers the wide table loses per day and site, and to which missing dimension."""
+    wh = wh or Warehouse.for_inputs(spark, input_dir)
+    return join_loss_rows(answer_rows(spark, input_dir), build_dimensions(spark, input_dir, wh))

@@ -19,11 +19,13 @@ the same rows:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from edulake import schemas as S
+from edulake.functions.columns import OPEN_END
 from edulake.operators import joins as J
+from edulake.operators.days import calendar_day, latest_day
 from edulake.sources import tables as T
 from edulake.sources.jsonlines import parse_log, reference_load_sql
 from edulake.sources.warehouse import Warehouse
@@ -81,6 +83,30 @@ SELECT orderid, dn, count(*) AS payments, sum(paymoney)::DECIMAL(20,4) AS paymon
        min(createtime) AS first_paid, max(createtime) AS last_paid
 FROM p WHERE orderid IS NOT NULL GROUP BY orderid, dn HAVING count(*) >= 2"""
 
+SALES_WAREHOUSE_DAY_SQL = f"""
+SELECT * FROM ({SALES_DETAIL_SQL}) d
+WHERE dt = (SELECT max(dt) FROM ({CLEAN_TABLE_SQL["cart"]}) WHERE regexp_full_match(dt, '[0-9]{{8}}'))"""
+
+ORDER_RECONCILIATION_SQL = f"""
+WITH k AS (SELECT orderid, dn, sum(coalesce(sellmoney * discount, 0))::DECIMAL(20,4) AS due
+           FROM (SELECT DISTINCT * FROM ({CLEAN_TABLE_SQL["cart"]})) GROUP BY orderid, dn),
+p AS (SELECT orderid, dn, sum(coalesce(paymoney, 0))::DECIMAL(20,4) AS paid
+      FROM (SELECT DISTINCT * FROM ({CLEAN_TABLE_SQL["course_pay"]})) GROUP BY orderid, dn)
+SELECT orderid, dn, due, paid,
+       CASE WHEN due IS NULL THEN 'no_cart' WHEN paid IS NULL THEN 'unpaid' WHEN paid < due THEN 'short'
+            WHEN paid = due THEN 'settled' ELSE 'over' END AS state
+FROM k FULL JOIN p USING (orderid, dn) WHERE orderid IS NOT NULL AND dn IS NOT NULL"""
+
+COURSE_PRICE_HISTORY_SQL = f"""
+WITH d AS (SELECT courseid, dn, try_strptime(dt, '%Y%m%d')::DATE AS day, min(money) AS money
+           FROM ({CLEAN_TABLE_SQL["sale_course"]})
+           WHERE courseid IS NOT NULL AND dn IS NOT NULL AND money IS NOT NULL AND regexp_full_match(dt, '[0-9]{{8}}')
+             AND try_strptime(dt, '%Y%m%d') IS NOT NULL GROUP BY ALL),
+v AS (SELECT * FROM d QUALIFY money IS DISTINCT FROM lag(money) OVER (PARTITION BY courseid, dn ORDER BY day))
+SELECT courseid, dn, money, strftime(day, '%Y-%m-%d') AS start_time,
+       coalesce(strftime(lead(day) OVER (PARTITION BY courseid, dn ORDER BY day), '%Y-%m-%d'), '{OPEN_END}') AS end_time
+FROM v"""
+
 
 # --- loads -----------------------------------------------------------------------
 
@@ -253,6 +279,23 @@ def sales_warehouse_run(spark: SparkSession, input_dir: str) -> DataFrame:
     return _detail(spark, input_dir, "auto", wh=wh, from_clean=True)
 
 
+def sales_warehouse_day(spark: SparkSession, input_dir: str, day: str | None = None,
+                        wh: Warehouse | None = None) -> DataFrame:
+    """One day of the sales warehouse: its clean courses, carts and payments, then its detail rows.
+
+    The day (yyyyMMdd) is by default the latest one in the cart log.  Only this
+    day's partitions are replaced, so other days keep their files and a rerun
+    repeats nothing.
+    """
+    wh = wh or Warehouse.for_inputs(spark, input_dir)
+    carts = cart_rows(spark, input_dir)
+    today = F.col("dt") == F.lit(day or latest_day(carts))
+    wh.write(carts.where(today), "clean/cart")
+    wh.write(sale_course_rows(spark, input_dir).where(today), "clean/sale_course")
+    wh.write(course_pay_rows(spark, input_dir).where(today), "clean/course_pay")
+    return _detail(spark, input_dir, "auto", wh=wh, from_clean=True)
+
+
 # --- reports -------------------------------------------------------------------------
 
 def course_revenue_rows(detail: DataFrame) -> DataFrame:
@@ -302,3 +345,53 @@ def repeat_payment_rows(payments: DataFrame) -> DataFrame:
 
 def repeat_payments(spark: SparkSession, input_dir: str) -> DataFrame:
     return repeat_payment_rows(course_pay_rows(spark, input_dir))
+
+
+def order_state_rows(carts: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per (orderid, dn): money due, money paid and whether they agree, over all days.
+
+    Rows that are equal in every column are one delivery sent again; dropping
+    them spreads rows by their whole content, so a hot order is already small
+    when its sums meet.  Both sums are partitioned by the order, and the full
+    join moves neither again.
+    """
+    def total(rows: DataFrame, amount: F.Column, name: str) -> DataFrame:
+        once = rows.where(F.col("orderid").isNotNull() & F.col("dn").isNotNull()).distinct()
+        exact = F.sum(F.coalesce(amount, F.lit(0).cast("decimal(10,4)")))
+        return once.groupBy("orderid", "dn").agg(exact.cast("decimal(20,4)").alias(name))
+
+    due = total(carts, F.col("sellmoney") * F.col("discount"), "due")
+    paid = total(payments, F.col("paymoney"), "paid")
+    state = (F.when(F.col("due").isNull(), "no_cart").when(F.col("paid").isNull(), "unpaid")
+              .when(F.col("paid") < F.col("due"), "short").when(F.col("paid") == F.col("due"), "settled").otherwise("over"))
+    return due.join(paid, ["orderid", "dn"], "full").select("orderid", "dn", "due", "paid", state.alias("state"))
+
+
+def order_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
+    """What each order owes, what was paid for it, and whether it is settled."""
+    return order_state_rows(cart_rows(spark, input_dir), course_pay_rows(spark, input_dir))
+
+
+def price_version_rows(courses: DataFrame) -> DataFrame:
+    """Versions (courseid, dn, money, start_time, end_time) of each course's price.
+
+    A day's price is the lowest that its dump gives.  A version opens where
+    the price differs from that of the day before it in the dumps; days
+    without a price change nothing.  Courses are reduced to a row per day
+    before they meet in a window.
+    """
+    priced = courses.select("courseid", "dn", "money", calendar_day().alias("day")).dropna()
+    daily = priced.groupBy("courseid", "dn", "day").agg(F.min("money").alias("money"))
+    in_time = Window.partitionBy("courseid", "dn").orderBy("day")
+    opened = (daily.withColumn("before", F.lag("money").over(in_time))
+                   .where(F.col("before").isNull() | (F.col("before") != F.col("money"))))
+    end = F.lead("day").over(in_time)
+    return opened.select("courseid", "dn", "money", F.date_format("day", "yyyy-MM-dd").alias("start_time"),
+                         F.coalesce(F.date_format(end, "yyyy-MM-dd"), F.lit(OPEN_END)).alias("end_time"))
+
+
+def course_price_history(spark: SparkSession, input_dir: str, wh: Warehouse | None = None) -> DataFrame:
+    """The price history of every course on sale, written as a table."""
+    wh = wh or Warehouse.for_inputs(spark, input_dir)
+    return wh.write(price_version_rows(sale_course_rows(spark, input_dir)), "history/course_price", partition_by=(),
+                    mode="replace")

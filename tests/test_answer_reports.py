@@ -15,6 +15,8 @@ EXACT = [
     (A.paper_score_summary, A.PAPER_SCORE_SUMMARY_SQL),
     (A.daily_active_learners, A.DAILY_ACTIVE_LEARNERS_SQL),
     (A.late_answers_by_day, A.LATE_ANSWERS_BY_DAY_SQL),
+    (A.learner_retention, A.LEARNER_RETENTION_SQL),
+    (A.question_item_analysis, A.QUESTION_ITEM_ANALYSIS_SQL),
 ]
 
 

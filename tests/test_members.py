@@ -22,6 +22,7 @@ CASES = [
     (M.member_payment_history_rebuild, M.MEMBER_PAYMENT_HISTORY_SQL),
     (M.member_history_as_of, M.MEMBER_HISTORY_AS_OF_SQL),
     (M.member_profile_latest, M.MEMBER_PROFILE_LATEST_SQL),
+    (M.campaign_conversion, M.CAMPAIGN_CONVERSION_SQL),
 ]
 
 

@@ -19,6 +19,8 @@ CASES = [
     (Q.question_dimension, Q.QUESTION_DIMENSION_SQL),
     (Q.paper_pass_rate, Q.PAPER_PASS_RATE_SQL),
     (Q.paper_score_segments, Q.PAPER_SCORE_SEGMENTS_SQL),
+    (Q.quiz_warehouse_day, Q.QUIZ_WAREHOUSE_DAY_SQL),
+    (Q.answer_join_losses, Q.ANSWER_JOIN_LOSSES_SQL),
 ]
 
 

@@ -21,6 +21,9 @@ CASES = [
     (Sa.course_daily_revenue, Sa.COURSE_DAILY_REVENUE_SQL),
     (Sa.unpaid_orders, Sa.UNPAID_ORDERS_SQL),
     (Sa.repeat_payments, Sa.REPEAT_PAYMENTS_SQL),
+    (Sa.sales_warehouse_day, Sa.SALES_WAREHOUSE_DAY_SQL),
+    (Sa.order_reconciliation, Sa.ORDER_RECONCILIATION_SQL),
+    (Sa.course_price_history, Sa.COURSE_PRICE_HISTORY_SQL),
 ]
 
 

@@ -10,6 +10,7 @@ table backwards.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -47,10 +48,7 @@ class PieceCodec:
             self.content[i] = bytes([value])
         self.content[model.unk_id()] = " ⁇ ".encode()
 
-        # A text can be cut where no piece reaches across: around unknown characters, and before a space that follows a word.
-        known = re.escape("".join(sorted({c for piece in self.ids for c in piece} - {SPACE})))
-        across = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.ids)
-        self.phrases = re.compile(f"[{SPACE}{known}]+|." if across else f"{SPACE}*[{known}]+|{SPACE}+|.", re.DOTALL)
+        self.phrases = self._phrase_pattern()
         self.pairs: dict[tuple[str, str], bool] = {}
         self.known: dict[str, bytes] = {}
         self.matches = ahocorasick.Automaton()
@@ -59,6 +57,19 @@ class PieceCodec:
                 self.matches.add_word(piece, piece)
         self.matches.make_automaton()
 
+    def _phrase_pattern(self) -> re.Pattern:
+        """Cut a text where no piece reaches across: around unknown characters, before spaces and after words, if possible."""
+        known = {c for piece in self.ids for c in piece} - {SPACE}
+        letters = re.escape("".join(sorted(c for c in known if c.isalpha())))
+        others = re.escape("".join(sorted(c for c in known if not c.isalpha())))
+        if any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.ids):
+            phrase = f"[{SPACE}{letters}{others}]+"
+        elif any(a.isalpha() and not b.isalpha() for piece in self.ids for a, b in zip(piece, piece[1:])):
+            phrase = f"{SPACE}*+[{letters}{others}]+|{SPACE}+"
+        else:
+            phrase = f"{SPACE}*+[{others}]*+[{letters}]+|{SPACE}*+[{others}]+|{SPACE}+"
+        return re.compile(f"{phrase}|.", re.DOTALL)
+
     def merged(self, text: str) -> list[str]:
         """The pieces of a short text by plain merging: always the best-scored pair, the first of equals."""
         parts = list(text)
@@ -80,7 +91,7 @@ class PieceCodec:
     def _phrase(self, text: str) -> bytes:
         """The ids of one phrase as native 32-bit integers."""
         if len(text) == 1 and text not in self.ids:
-            return np.array([self.byte_ids[b] for b in text.encode()], np.int32).tobytes()
+            return array("i", [self.byte_ids[b] for b in text.encode()]).tobytes()
         last: list[str] = [""] * len(text)
         for stop, piece in self.matches.iter(text):
             start = stop + 1 - len(piece)
@@ -90,7 +101,7 @@ class PieceCodec:
         while place:
             ids.append(self.ids[last[place - 1]])
             place -= len(last[place - 1])
-        return np.array(ids[::-1], np.int32).tobytes()
+        return array("i", ids[::-1]).tobytes()
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text, with the end id, as native 32-bit integers."""

@@ -94,6 +94,8 @@ class PieceCodec:
             return array("i", [self.byte_ids[b] for b in text.encode()]).tobytes()
         last: list[str] = [""] * len(text)
         for stop, piece in self.matches.iter(text):
+            if last[stop]:
+                continue  # the last token of a prefix is unique
             start = stop + 1 - len(piece)
             if not start or (last[start - 1] and self._compatible(last[start - 1], piece)):
                 last[stop] = piece

@@ -31,9 +31,12 @@ from pyspark.sql import functions as F
 from edulake.llm.common import documents, rows_by_size, shingle_hashes, stored, word_hashes
 from edulake.llm.components import connected_components, spanning_forest
 
-# Shingles that one task sorts at a time, and members that one block compares.
+# Shingles that one task receives, that one block deals out, and members that one block compares.
 SHINGLES_PER_RANGE = 4_000_000
 SHINGLES_PER_BLOCK = 1_000_000
+# A range is sorted in slices by the leading bits of its shingles, so that a task holds few copies of it.
+SLICE_BITS = 3
+SLICES = 1 << SLICE_BITS
 MEMBERS_PER_BLOCK = 1024
 
 
@@ -89,6 +92,20 @@ def _joined(column: pd.Series, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column), kind)
 
 
+def _held_by_several(parts: list[np.ndarray], kept: np.ndarray, text: np.ndarray, number: int) -> tuple:
+    """(shingles, texts, holders) of one slice of a range's shingles, without those that a single text holds."""
+    chosen = np.concatenate([part >> np.uint64(64 - SLICE_BITS) == number for part in parts]) & kept
+    ends = np.cumsum([len(part) for part in parts])
+    shingles = np.concatenate([part[chosen[end - len(part):end]] for part, end in zip(parts, ends)])
+    order = np.argsort(shingles)
+    shingles, text = shingles[order], text[chosen][order]
+    starts = np.flatnonzero(np.append(True, shingles[1:] != shingles[:-1])[:len(shingles)])
+    lengths = np.diff(starts, append=len(shingles)).astype(np.int32)
+    holders = np.repeat(lengths, lengths)
+    several = holders > 1
+    return shingles[several], text[several], holders[several]
+
+
 def shared_shingles(docs: DataFrame, total: int, threshold: float, width: int = 5) -> DataFrame:
     """Texts that may have a similar partner: (text_key, n, prefix, shingles), rare shingles first.
 
@@ -111,29 +128,25 @@ def shared_shingles(docs: DataFrame, total: int, threshold: float, width: int =
         if held:
             yield pa.RecordBatch.from_pandas(_by_range(held, ranges), preserve_index=False)
 
-    def repeated(blocks: pd.DataFrame) -> pd.DataFrame:
-        keys, sizes, counts = (_joined(blocks[c], t) for c, t in
+    def repeated(blocks: pa.Table) -> pa.Table:
+        keys, sizes, counts = (np.concatenate([np.frombuffer(v.as_buffer(), t) for v in blocks[c]]) for c, t in
                                (("keys", np.int64), ("sizes", np.int32), ("counts", np.int32)))
-        shingles = _joined(blocks["shingles"], np.uint64)
         _, first = np.unique(keys, return_index=True)
         once = np.zeros(len(keys), bool)
         once[first] = True  # copies from different blocks count as one text
-        kept = np.repeat(once, counts)
-        shingles, text = shingles[kept], np.repeat(np.flatnonzero(once).astype(np.int32), counts[once])
-        order = np.argsort(shingles)
-        shingles, text = shingles[order], text[order]
-        starts = np.flatnonzero(np.append(True, shingles[1:] != shingles[:-1])) if len(shingles) else []
-        lengths = np.diff(starts, append=len(shingles))
-        holders = np.repeat(lengths, lengths).astype(np.int32)
-        several = holders > 1
-        shingles, text, holders = shingles[several], text[several], holders[several]
-        where = keys[text] % ranges
+        kept, text = np.repeat(once, counts), np.repeat(np.arange(len(keys), dtype=np.int32), counts)
+        parts = [np.frombuffer(v.as_buffer(), np.uint64) for v in blocks["shingles"]]
+        found = [_held_by_several(parts, kept, text, k) for k in range(SLICES)]
+        shingles, text, holders = (np.concatenate(column) for column in zip(*found))
+        del found, kept
+        where = (keys[text] % ranges).astype(np.int32)
         order = np.argsort(where, kind="stable")
-        stops = np.searchsorted(where[order], np.arange(ranges + 1))
-        parts = [order[stops[r]:stops[r + 1]] for r in range(ranges)]
-        return pd.DataFrame([(r, keys[text[p]].tobytes(), sizes[text[p]].tobytes(), holders[p].tobytes(),
-                              shingles[p].tobytes()) for r, p in enumerate(parts) if p.size],
-                            columns=["range", "keys", "sizes", "counts", "shingles"])
+        stops = np.searchsorted(where, np.arange(ranges + 1), sorter=order)
+        out = [(r, keys[text[p]].tobytes(), sizes[text[p]].tobytes(), holders[p].tobytes(), shingles[p].tobytes())
+               for r, p in enumerate(np.split(order, stops[1:-1])) if p.size]
+        columns = list(zip(*out)) or [()] * 5
+        return pa.table([pa.array(columns[0], pa.int64()), *(pa.array(c, pa.binary()) for c in columns[1:])],
+                        ["range", "keys", "sizes", "counts", "shingles"])
 
     def prefixes(blocks: pd.DataFrame) -> pd.DataFrame:
         keys, sizes, holders = (_joined(blocks[c], t) for c, t in
@@ -151,7 +164,7 @@ def shared_shingles(docs: DataFrame, total: int, threshold: float, width: int =
 
     block = "range long, keys binary, sizes binary, counts binary, shingles binary"
     dealt = _texts(docs).mapInArrow(deal, block)
-    return (dealt.groupBy("range").applyInPandas(repeated, block)
+    return (dealt.groupBy("range").applyInArrow(repeated, block)
             .groupBy("range").applyInPandas(prefixes, "text_key long, n long, prefix int, shingles array<long>"))
 
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import corpus_pipeline as pipeline
+from rows import SCHEMA, prose
+
 from edulake.llm.common import documents, stored
 
 
@@ -15,3 +17,14 @@ def test_stages_keep_columns_and_drop_only_their_own(spark, odd_dir):
         docs = kept
     packed = pipeline.pack_sequences(spark, docs, odd_dir)
     assert packed.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
+
+
+def test_near_duplicates_go_by_row_and_not_by_id(spark):
+    # Made-up rows: two texts share an id, and copies of one text have none.
+    a, b, c = prose(1, 60), prose(2, 60), prose(3, 60)
+    rows = [(0, a), (1, a), (1, b), (None, c), (None, c), (None, c.upper()), (2, ""), (2, ""), (7, b), (None, a)]
+    docs = spark.createDataFrame([(k, t, None, None, None, "x") for k, t in rows], SCHEMA)
+    kept = pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    got = sorted((r.doc_id is None, r.doc_id or 0, r.text.lower()) for r in kept.collect())
+    assert got == [(False, 0, a), (False, 1, b), (False, 2, ""), (False, 2, ""), (True, 0, c)]

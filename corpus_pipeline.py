@@ -35,21 +35,37 @@ def filter_quality(spark: SparkSession, docs: DataFrame, input_dir: str) -> Data
     return quality.with_statistics(_rows(docs)).where(score >= QUALITY_SCORE).select("row.*")
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Each document as one value beside its id, its text and a key that only rows with the same id and text share."""
+    return docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"),
+                       F.col("text").cast("string").alias("text"), F.xxhash64("doc_id", "text").alias("key"))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near duplicates, once; rows without a doc_id stay."""
-    found = shingle_join.near_duplicates(docs)
-    extra = stored(found.where("doc_id is not null").groupBy("doc_id")
-                   .agg(F.min("component_id").alias("kept"), F.count("*").alias("copies")), "kept-documents")
-    once = docs.join(extra.where("copies > 1 and doc_id = kept").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    gone = extra.where("copies > 1 or doc_id != kept").select("doc_id")
-    return docs.join(stored(gone, "dropped-documents"), "doc_id", "left_anti").select(docs.columns).unionByName(
-        once.select(docs.columns))
+    """Keep one document of each group of near duplicates: the one with the smallest doc_id, or any if none has one.
+
+    Different texts that share a doc_id are told apart.  Texts without a word are in no group and stay.
+    """
+    keyed = _keyed(docs)
+    found = shingle_join.near_duplicates(keyed.select(F.col("key").alias("doc_id"), "text")).where("n_shingles > 0")
+    found = stored(found.groupBy(F.col("doc_id").alias("key"), "component_id").agg(F.count("*").alias("copies")), "grouped")
+    several = stored(found.groupBy("component_id").agg(F.sum("copies").alias("size")).where("size > 1")
+                     .select("component_id"), "groups")
+    members = stored(found.join(several, "component_id").select("key", "component_id"), "group-members")
+    ids = keyed.join(members, "key").groupBy("key", "component_id").agg(F.min("id").alias("id"))
+    first = F.min_by("key", F.struct(F.col("id").isNull(), "id", "key")).alias("key")
+    kept = stored(ids.groupBy("component_id").agg(first).select("key"), "kept-documents")
+    once = keyed.join(kept, "key", "left_semi").groupBy("key").agg(F.first("row").alias("row"))
+    return keyed.join(members, "key", "left_anti").select("row.*").unionByName(once.select("row.*"))
 
 
 def remove_benchmark(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
-    """Drop documents that hold passages of the benchmark; rows without a doc_id stay."""
-    leaks = decontaminate.benchmark_overlaps(docs, read_table(spark, input_dir, BENCHMARK))
-    return docs.join(stored(leaks.select("doc_id").distinct(), "leaked-documents"), "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that hold passages of the benchmark."""
+    keyed = _keyed(docs)
+    leaks = decontaminate.benchmark_overlaps(keyed.select(F.col("key").alias("doc_id"), "text"),
+                                             read_table(spark, input_dir, BENCHMARK))
+    leaks = stored(leaks.select(F.col("doc_id").alias("key")).distinct(), "leaked-documents")
+    return keyed.join(leaks, "key", "left_anti").select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:

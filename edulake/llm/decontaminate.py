@@ -8,6 +8,7 @@ side by side and compared word by word.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,8 +24,9 @@ MASKS = ["11101011", "11001111"]
 STRETCH = 13
 # These hit every item of 8 to 12 words of which 80 % agree.
 SHORT_MASKS = ["11111", "110111", "11001011"]
-SHORTEST = 8
 AGREEMENT = 0.8
+# Items of fewer words are found as exact copies only.
+INEXACT = 8
 # Benchmark text that tasks hold at a time; a larger benchmark is searched for in several passes.
 BENCHMARK_BYTES = 32_000_000
 
@@ -45,10 +47,11 @@ class SeedIndex:
     def __init__(self, items: list[tuple[int, np.ndarray]]):
         self.items = items
         self.seeds = []
-        for mask in MASKS + SHORT_MASKS:
-            short = mask in SHORT_MASKS
-            found = [seed_hashes(words, mask) if len(words) >= SHORTEST and (len(words) < STRETCH) == short
-                     else np.zeros(0, np.uint64) for _, words in items]
+        sizes = [(mask, range(STRETCH, sys.maxsize)) for mask in MASKS]
+        sizes += [(mask, range(INEXACT, STRETCH)) for mask in SHORT_MASKS]
+        sizes += [("1" * size, range(size, size + 1)) for size in range(1, INEXACT)]
+        for mask, fitting in sizes:
+            found = [seed_hashes(words, mask) if len(words) in fitting else np.zeros(0, np.uint64) for _, words in items]
             seeds = np.concatenate([*found, np.zeros(0, np.uint64)])
             if not len(seeds):
                 continue
@@ -75,7 +78,8 @@ class SeedIndex:
             same = words[start:stop] == other[start - shift:stop - shift]
             need = min(STRETCH, len(other))
             sums = np.cumsum(np.append(0, same))
-            if len(same) >= need and (sums[need:] - sums[:-need]).max() >= AGREEMENT * need:
+            enough = AGREEMENT * need if need >= INEXACT else need
+            if len(same) >= need and (sums[need:] - sums[:-need]).max() >= enough:
                 best[item] = max(best.get(item, (-1, 0, 0)), (int(sums[-1]), -start, len(same)))
         return [(item, -start, size, agree) for item, (agree, start, size) in best.items()]
 
@@ -83,9 +87,9 @@ class SeedIndex:
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, start, n_words, n_equal): the documents that leak a benchmark item, with the place of the best overlap.
 
-    A leak is a stretch of 13 words, or a whole shorter item of at least 8,
-    of which 80 % agree.  ``start`` is the word of the document where the item
-    begins.  Null or shorter texts match nothing; repeated documents each give
+    A leak is a stretch of 13 words, or a whole shorter item, of which 80 %
+    agree; an item of fewer than 8 words must agree in all.  ``start`` is the
+    word of the document where the item begins.  Null or blank texts match nothing; repeated documents each give
     their rows, repeated items count once; empty tables give an empty table.
     """
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("text is not null").distinct()

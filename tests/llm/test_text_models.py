@@ -73,6 +73,14 @@ def test_short_items_are_found_with_any_allowed_replacement(size):
         assert index.overlaps(words) == [(0, 20, size, agree)]
 
 
+@pytest.mark.parametrize("size", range(1, 8))
+def test_shorter_items_are_found_as_exact_copies(size):
+    item, other = np.arange(1, size + 1, dtype=np.uint64), np.arange(100, 120, dtype=np.uint64)
+    index = decontaminate.SeedIndex([(1, item)])
+    assert index.overlaps(np.concatenate((other, item, other))) == [(0, 20, size, size)]
+    assert not index.overlaps(np.concatenate((other, item[1:], other)))
+
+
 def test_benchmark_overlaps(spark):
     item, other = prose(1, 30), prose(2, 20)
     words = item.split()

@@ -16,6 +16,8 @@ from edulake.sources.tables import read_table
 # A language must be at least this certain, and a text's quality this good, for a document to stay.
 LANGUAGE_SCORE = 0.3
 QUALITY_SCORE = 0.3
+# Benchmark items of fewer words are everyday phrases, which clean documents hold too.
+LEAKED_WORDS = 5
 
 
 def _rows(docs: DataFrame) -> DataFrame:
@@ -60,11 +62,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, input_dir: str) -
 
 
 def remove_benchmark(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
-    """Drop documents that hold passages of the benchmark."""
+    """Drop documents that hold passages of the benchmark, of five words at least."""
     keyed = _keyed(docs)
     leaks = decontaminate.benchmark_overlaps(keyed.select(F.col("key").alias("doc_id"), "text"),
                                              read_table(spark, input_dir, BENCHMARK))
-    leaks = stored(leaks.select(F.col("doc_id").alias("key")).distinct(), "leaked-documents")
+    leaks = stored(leaks.where(F.col("n_equal") >= LEAKED_WORDS).select(F.col("doc_id").alias("key")).distinct(), "leaked-documents")
     return keyed.join(leaks, "key", "left_anti").select("row.*")
 
 

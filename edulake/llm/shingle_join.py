@@ -32,10 +32,10 @@ from edulake.llm.common import documents, rows_by_size, shingle_hashes, stored,
 from edulake.llm.components import connected_components, spanning_forest
 
 # Shingles that one task receives, that one block deals out, and members that one block compares.
-SHINGLES_PER_RANGE = 4_000_000
+SHINGLES_PER_RANGE = 2_000_000
 SHINGLES_PER_BLOCK = 1_000_000
 # A range is sorted in slices by the leading bits of its shingles, so that a task holds few copies of it.
-SLICE_BITS = 3
+SLICE_BITS = 2
 SLICES = 1 << SLICE_BITS
 MEMBERS_PER_BLOCK = 1024
 
@@ -226,8 +226,8 @@ def similar_texts(texts: DataFrame, percent: int) -> DataFrame:
                 found += _links(*(c[rows] for c in columns), percent)
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64").drop_duplicates()
 
-    # Many small blocks share a task call, about as many rows as one large block has.
-    calls = max(1, rows // (16 * MEMBERS_PER_BLOCK))
+    # Many small blocks share a call, about as many rows as a few large blocks have.
+    calls = max(1, rows // (4 * MEMBERS_PER_BLOCK))
     return (blocks.withColumn("call", F.pmod(F.xxhash64("place", "i", "j"), F.lit(calls)))
             .groupBy("call").applyInPandas(verify, "a long, b long"))
 

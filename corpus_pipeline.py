@@ -51,14 +51,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, input_dir: str) -
     keyed = _keyed(docs)
     found = shingle_join.near_duplicates(keyed.select(F.col("key").alias("doc_id"), "text")).where("n_shingles > 0")
     found = stored(found.groupBy(F.col("doc_id").alias("key"), "component_id").agg(F.count("*").alias("copies")), "grouped")
-    several = stored(found.groupBy("component_id").agg(F.sum("copies").alias("size")).where("size > 1")
-                     .select("component_id"), "groups")
-    members = stored(found.join(several, "component_id").select("key", "component_id"), "group-members")
-    ids = keyed.join(members, "key").groupBy("key", "component_id").agg(F.min("id").alias("id"))
-    first = F.min_by("key", F.struct(F.col("id").isNull(), "id", "key")).alias("key")
-    kept = stored(ids.groupBy("component_id").agg(first).select("key"), "kept-documents")
-    once = keyed.join(kept, "key", "left_semi").groupBy("key").agg(F.first("row").alias("row"))
-    return keyed.join(members, "key", "left_anti").select("row.*").unionByName(once.select("row.*"))
+    groups = found.groupBy("component_id").agg(F.sum("copies").alias("size")).where("size > 1").select("component_id")
+    members = stored(found.join(groups, "component_id"), "group-members")
+    ids = keyed.select("key", "id").join(members, "key").groupBy("key", "component_id", "copies").agg(F.min("id").alias("id"))
+    first = F.min_by(F.struct("key", "copies"), F.struct(F.col("id").isNull(), "id", "key")).alias("first")
+    kept = stored(ids.groupBy("component_id").agg(first).select("first.*"), "kept-documents")
+    # Only a kept row that is there several times has to be gathered; all others are filtered where they are.
+    gone = stored(members.select("key").join(kept.where("copies = 1"), "key", "left_anti"), "dropped-documents")
+    once = keyed.join(kept.where("copies > 1"), "key", "left_semi").groupBy("key").agg(F.first("row").alias("row"))
+    return keyed.join(gone, "key", "left_anti").select("row.*").unionByName(once.select("row.*"))
 
 
 def remove_benchmark(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:

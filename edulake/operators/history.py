@@ -91,9 +91,11 @@ class HistoryStore:
     def versions(self) -> DataFrame:
         """All versions as of the last finished run."""
         runs = {e.run: e for e in self.runs.entries()}
-        run = runs[max(runs)]
-        found = self._read(run, "open")
+        last = run = runs[max(runs)]
+        folders = []
         while run:
-            found = found.unionByName(self._read(run, "closed"))
+            folders.append(self.wh.path(f"{run.folder}/closed"))
             run = runs.get(run.base)
+        closed = self.wh.spark.read.schema(VERSION).parquet(*folders)  # one scan, however many runs there are
+        found = self._read(last, "open").unionByName(closed)
         return found.withColumn("paymoney", F.col("paymoney").cast(MONEY_SUM)).select(*HISTORY_COLUMNS)

@@ -27,7 +27,9 @@ from pyspark.sql import functions as F
 from edulake.plans.quiz import answer_rows
 from edulake.sources.warehouse import Warehouse
 
-ITERATIONS = 10
+# Steps end when no difficulty moves by more than this; the limit only guards against data that never settle.
+TOLERANCE = 0.001
+ITERATIONS = 100
 PRIOR_VAR = 4.0
 MAX_STEP = 2.0
 
@@ -45,7 +47,8 @@ def _newton(value: F.Column, grad: F.Column, hess: F.Column) -> F.Column:
     return value + F.greatest(F.lit(-MAX_STEP), F.least(F.lit(MAX_STEP), step))
 
 
-def fit(cells: DataFrame, iterations: int = ITERATIONS, prior_var: float = PRIOR_VAR) -> tuple[DataFrame, DataFrame]:
+def fit(cells: DataFrame, iterations: int = ITERATIONS, prior_var: float = PRIOR_VAR,
+        tolerance: float = TOLERANCE) -> tuple[DataFrame, DataFrame]:
     """Fit abilities and difficulties from response cells.
 
     Returns ``(learners, questions)``: (userid, dn, answers, correct, theta)
@@ -75,12 +78,16 @@ def fit(cells: DataFrame, iterations: int = ITERATIONS, prior_var: float = PRIOR
         g = (j.groupBy("questionid", "dn")
               .agg(F.sum(F.col("n") * p - F.col("k")).alias("g"), F.sum(F.col("n") * p * (1 - p)).alias("h")))
         stepped = diff.join(g, ["questionid", "dn"]).select(
-            "questionid", "dn", "answers", "correct",
+            "questionid", "dn", "answers", "correct", F.col("b").alias("before"),
             _newton(F.col("b"), F.col("g") - F.col("b") * inv_var, F.col("h") + inv_var).alias("b"))
         means = stepped.groupBy("dn").agg(F.avg("b").alias("mean_b"))
         diff = (stepped.join(means, ["dn"])
-                       .select("questionid", "dn", "answers", "correct", (F.col("b") - F.col("mean_b")).alias("b"))
+                       .select("questionid", "dn", "answers", "correct", (F.col("b") - F.col("mean_b")).alias("b"), "before")
                        .checkpoint())
+        moved = diff.agg(F.max(F.abs(F.col("b") - F.col("before")))).first()[0]
+        diff = diff.drop("before")
+        if moved is None or moved <= tolerance:
+            break
     return theta, diff
 
 

@@ -56,7 +56,7 @@ def sliding_counts(registrations: DataFrame, time_col: str = "timestamp", waterm
 
 def run_sliding_stream(spark: SparkSession, source: str, table: KeyedTable, checkpoint: str,
                        watermark: str | None = None, kafka_servers: str | None = None) -> None:
-    msgs = TP.read_topic_stream(spark, source, TP.REGISTER_TOPIC, kafka_servers, 1)
+    msgs = TP.read_topic_stream(spark, source, TP.REGISTER_TOPIC, kafka_servers, max_files=1)
     agg = sliding_counts(TP.parse_registrations(msgs, keep=("timestamp",)), watermark=watermark)
     _drain(agg, table, checkpoint, lambda b: b.select(F.col("w.start").alias("window_start"),
                                                         F.col("w.end").alias("window_end"), "channel", "num"))
@@ -73,7 +73,7 @@ def stream_sliding_count(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def run_running_stream(spark: SparkSession, source: str, table: KeyedTable, checkpoint: str,
                        kafka_servers: str | None = None) -> None:
-    msgs = TP.read_topic_stream(spark, source, TP.REGISTER_TOPIC, kafka_servers, 1)
+    msgs = TP.read_topic_stream(spark, source, TP.REGISTER_TOPIC, kafka_servers, max_files=1)
     agg = TP.parse_registrations(msgs).groupBy("channel").agg(F.count(F.lit(1)).alias("num"))
     _drain(agg, table, checkpoint, lambda b: b)
 
@@ -98,7 +98,7 @@ def stream_registrations_event_time(spark: SparkSession, input_dir: str, waterma
     TP.stage_slices(T.topic_messages(spark, input_dir, TP.REGISTER_TOPIC), f"{run}/topic", slice_records)
     table = KeyedTable(Warehouse(spark, f"{run}/warehouse"), "state/register_event_time", ["window_start", "channel"],
                        ["window_start", "window_end", "channel", "num"])
-    msgs = TP.read_topic_stream(spark, f"{run}/topic", TP.REGISTER_TOPIC, None, 1)
+    msgs = TP.read_topic_stream(spark, f"{run}/topic", TP.REGISTER_TOPIC, max_files=1)
     regs = TP.parse_registrations(msgs).withColumn("event_time", C.utc_timestamp("createtime"))
     agg = sliding_counts(regs.where(F.col("event_time").isNotNull()), "event_time", watermark)
     _drain(agg, table, f"{run}/checkpoint", lambda b: b.select(

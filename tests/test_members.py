@@ -72,6 +72,7 @@ def test_history_keeps_exact_sums_and_survives_a_failed_run(spark, fresh_dir):
     merged = spark_bag(store.add("20260303", totals.where("dt = '20260303'"), store.last_before("20260303")))
     assert merged == spark_bag(H.HistoryStore(Warehouse(spark, fresh_dir + "-r")).add("20260303", totals))
     assert {r.paymoney for r in store.versions().where("end_time = '9999-12-31'").collect()} == {Decimal("0.0001")}
+    assert store.versions()._jdf.queryExecution().executedPlan().toString().count("FileScan") == 2  # open and closed versions
     # Made up for the test: a run that fails while it writes.
     with pytest.raises(Exception):
         store.add("20260304", totals.selectExpr("uid", "dn", "'20260304' as dt", "vip_level", "raise_error('stop') as total"))

@@ -105,3 +105,9 @@ def test_estimated_learners_per_course_are_close_to_the_exact_count(spark, small
     assert got.keys() == exact.keys()
     for course, (messages, learners) in exact.items():
         assert got[course] == (messages, pytest.approx(learners, rel=0.05))
+
+
+def test_a_file_limit_never_limits_messages():
+    assert TP.batch_limit(True, 1, None) == {}
+    assert TP.batch_limit(True, 1, 500) == {"maxOffsetsPerTrigger": 500}
+    assert TP.batch_limit(False, 1, 500) == {"maxFilesPerTrigger": 1}

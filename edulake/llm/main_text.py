@@ -1,11 +1,13 @@
 """Main text of web pages: site templates and other page furniture are removed, all other text stays.
 
-A site repeats its menus, banners and footers from page to page.  Block
-subtrees are hashed; Spark counts on how many different pages of a host each
-hash occurs, and subtrees that recur on many of them are deleted.  Short
-paragraphs recur in articles too, so an element marked as article or main
-keeps its own.  Furniture that differs from page to page is recognised by its
-element or by the words in its class, id and role.
+A site repeats its menus, banners and footers from page to page.  The subtrees
+of all blocks of a page are hashed; Spark counts on how many different pages of
+a host each hash occurs, and subtrees that recur on many of them are deleted.
+Short paragraphs recur in articles too, so an element marked as article or main
+keeps its own.  Where recurring blocks hold most of a page's or an article's
+text, the text itself recurs, as on pages with several addresses, and stays.
+Furniture that differs from page to page is recognised by its element or by
+its class, id or role.
 """
 
 from __future__ import annotations
@@ -37,12 +39,16 @@ EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img",
           "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt",
           "u", "var", "wbr"}
-# Words in class, id or role that name page furniture.
+# Words that name page furniture in a class, id or role, alone or with words for its place and form.
 FURNITURE_WORDS = {
     "ad", "ads", "advert", "advertisement", "advertising", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
     "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "gdpr", "masthead", "menu", "modal",
     "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo", "related", "replies", "share",
     "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+PLACE_WORDS = {
+    "area", "bar", "block", "bottom", "box", "container", "content", "form", "global", "inner", "item", "left", "links", "list",
+    "main", "outer", "page", "panel", "primary", "right", "secondary", "section", "site", "slot", "text", "top", "wrap",
+    "wrapper"}
 # Blocks of running text, which may recur within articles.
 PARAGRAPHS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "hgroup", "header", "blockquote", "pre", "figure", "figcaption", "ul",
               "ol", "li", "dl", "dt", "dd", "table", "caption", "thead", "tbody", "tfoot", "tr", "td", "th"}
@@ -57,6 +63,12 @@ _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re
 _WORD = re.compile(r"[a-z]+")
 
 
+def names_furniture(name: str) -> bool:
+    """Whether a class, id or role names furniture as a whole: "site-footer" does, "no-sidebar" does not."""
+    words = set(_WORD.findall(name))
+    return bool(words & FURNITURE_WORDS) and words <= FURNITURE_WORDS | PLACE_WORDS
+
+
 @dataclass
 class Element:
     """One element of a page; ``start`` and ``stop`` bound its source."""
@@ -66,6 +78,7 @@ class Element:
     start: int
     main: bool = False
     furniture: bool = False
+    inside: bool = False  # within an element marked as article or main
     stop: int | None = None
 
 
@@ -78,104 +91,124 @@ class Page:
     texts: list[tuple[int, str]] = field(default_factory=list)
 
 
+class OpenElements:
+    """The elements that are open while a page is read, with counts by tag, so that a search never fails after a long walk."""
+
+    def __init__(self, page: Page):
+        self.page, self.numbers = page, [0]
+        self.tags: Counter = Counter()
+        self.scopes: list[Counter] = [Counter()]  # tags since the last open element that bounds a search
+
+    def add(self, element: Element) -> None:
+        self.page.elements.append(element)
+        self.numbers.append(len(self.page.elements) - 1)
+        self.tags[element.tag] += 1
+        if element.tag in SCOPES:
+            self.scopes.append(Counter())
+        self.scopes[-1][element.tag] += 1
+
+    def close(self, tags: set[str], stop: int) -> None:
+        """End the innermost open element with one of these tags, and all elements in it."""
+        while True:
+            element = self.page.elements[self.numbers.pop()]
+            element.stop = stop
+            self.tags[element.tag] -= 1
+            self.scopes[-1][element.tag] -= 1
+            if element.tag in SCOPES:
+                self.scopes.pop()
+            if element.tag in tags:
+                return
+
+
 def parse(source: str) -> Page:
     """Read a page as browsers do where end tags are missing; unfinished markup at its end is dropped."""
-    page, opened, at = Page(source), [0], 0
+    page, at = Page(source), 0
+    opened = OpenElements(page)
     while found := _TAG.search(source, at):
         if found.start() > at:
-            page.texts.append((opened[-1], entities.unescape(source[at:found.start()])))
+            page.texts.append((opened.numbers[-1], entities.unescape(source[at:found.start()])))
         at = found.end()
         end, tag, rest = found.group(1, 2, 3) if found[2] else found.group(4, 5, 6)
         if not tag:
             continue
         tag = tag.lower()
         if tag not in INLINE:
-            page.texts.append((opened[-1], " "))
+            page.texts.append((opened.numbers[-1], " "))
         if end:
-            depth = next((k for k in range(len(opened) - 1, 0, -1) if page.elements[opened[k]].tag == tag), 0)
-            if depth:
-                _close(page, opened, depth, at)
+            if opened.tags[tag]:
+                opened.close({tag}, at)
             continue
         ended = ENDS.get(tag, set() if tag in INLINE else {"p"})
-        for k in range(len(opened) - 1, 0, -1):
-            if page.elements[opened[k]].tag in ended:
-                _close(page, opened, k, found.start())
-                break
-            if page.elements[opened[k]].tag in SCOPES:
-                break
+        if any(opened.scopes[-1][t] for t in ended):
+            opened.close(ended, found.start())
         if tag in EMPTY:
             continue
-        words = {w for names in _NAMES.findall(rest) for w in _WORD.findall(names.lower())}
-        inside = any(page.elements[k].main for k in opened)
+        names = [name for value in _NAMES.findall(rest) for name in value.strip("\"'").lower().split()]
+        above = page.elements[opened.numbers[-1]]
+        inside = above.inside or above.main
         furniture = (tag in UNSEEN or tag in FURNITURE or tag == "header" and not inside
-                     or tag not in ("html", "body", "main") and bool(words & FURNITURE_WORDS))
-        main = not furniture and (tag in ("article", "main") or words & {"main", "article"} == {"main"} and tag == "div")
-        page.elements.append(Element(tag, opened[-1], found.start(), main, furniture))
-        opened.append(len(page.elements) - 1)
+                     or tag not in ("html", "body", "main") and any(map(names_furniture, names)))
+        main = not furniture and (tag in ("article", "main") or tag == "div" and "main" in names)
+        opened.add(Element(tag, opened.numbers[-1], found.start(), main, furniture, inside))
         if tag in RAW:
             close = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(source, at)
             at = close.end() if close else len(source)
-            _close(page, opened, len(opened) - 1, at)
+            opened.close({tag}, at)
     if at < len(source):
-        page.texts.append((opened[-1], entities.unescape(source[at:])))
-    _close(page, opened, 0, len(source))
+        page.texts.append((opened.numbers[-1], entities.unescape(source[at:])))
+    for k in opened.numbers:
+        page.elements[k].stop = len(source)
     return page
 
 
-def _close(page: Page, opened: list[int], depth: int, stop: int) -> None:
-    for k in opened[depth:]:
-        page.elements[k].stop = stop
-    del opened[depth:]
-
-
 def subtree_hashes(page: Page) -> dict[int, int]:
-    """Element number to the hash of its source, for blocks that are deleted if they recur.
+    """Element number to the hash of its subtree, for blocks that are deleted if they recur.
 
-    Furniture is left out, as it never stays.  So are marked articles, the
-    elements that hold them, and the paragraphs in them.
+    Marked articles, the elements that hold them and the paragraphs in them
+    are left out.  A subtree's hash is made of its own source and the hashes
+    below it, so that a page takes time in proportion to its length.
     """
-    gone, inside, holds = set(), set(), {0}
-    for k, e in enumerate(page.elements):
-        if e.furniture or e.parent in gone:
-            gone.add(k)
-            continue
-        if e.main or e.parent in inside:
-            inside.add(k)
-        if e.main:
-            up = k
-            while up not in holds:
-                holds.add(up)
-                up = page.elements[up].parent
-    return {k: xxhash.xxh64_intdigest(page.source[e.start:e.stop].encode("utf-8", "surrogatepass")) - (1 << 63)
-            for k, e in enumerate(page.elements)
-            if k not in gone and k not in holds and e.tag not in INLINE and e.tag not in ("html", "body")
-            and not (k in inside and e.tag in PARAGRAPHS)}
+    elements = page.elements
+    holds, hidden = {0}, [False] * len(elements)
+    for k, e in enumerate(elements[1:], 1):
+        hidden[k] = e.furniture or hidden[e.parent]
+        up = k
+        while e.main and not hidden[k] and up not in holds:
+            holds.add(up)
+            up = elements[up].parent
+    rest, parts, found = [e.stop for e in elements], [None] * len(elements), {}
+    for k in range(len(elements) - 1, 0, -1):
+        e, own = elements[k], parts[k] or xxhash.xxh64()
+        own.update(page.source[e.start:rest[k]].encode("utf-8", "surrogatepass"))
+        above = parts[e.parent] = parts[e.parent] or xxhash.xxh64()
+        above.update(page.source[e.stop:rest[e.parent]].encode("utf-8", "surrogatepass") + own.digest())
+        rest[e.parent], parts[k] = e.start, None
+        if (k not in holds and e.tag not in INLINE and e.tag not in ("html", "body", "head")
+                and (hidden[k] or not (e.inside and e.tag in PARAGRAPHS))):
+            found[k] = own.intdigest() - (1 << 63)
+    return found
 
 
 def recurring_blocks(page: Page, templates: set[int]) -> set[int]:
-    """The elements to delete as templates.
-
-    If they hold most of an article's text, the article itself recurs, as on
-    pages with several addresses, and keeps them.
-    """
+    """The elements to delete as templates: all that recur, but never most of the text of an article or a page."""
     found = {k for k, node in subtree_hashes(page).items() if node in templates} if templates else set()
     if not found:
         return found
-    sizes, marks, lost = [0] * len(page.elements), [0] * len(page.elements), Counter()
+    sizes = [0] * len(page.elements)
     for k, text in page.texts:
         sizes[k] += len(text.strip())
-    for k in range(len(sizes) - 1, 0, -1):
-        if not page.elements[k].furniture:
-            sizes[page.elements[k].parent] += sizes[k]
-    covered = set()
+    # Text of each article, or of the page outside of articles, and how much of it recurs; furniture does not count.
+    marks, hidden, covered = ([0] * len(sizes) for _ in range(3))
+    whole, lost = Counter({0: sizes[0]}), Counter()
     for k, e in enumerate(page.elements[1:], 1):
         marks[k] = k if e.main else marks[e.parent]
-        if e.parent in covered:
-            covered.add(k)
-        elif k in found:
-            covered.add(k)
-            lost[marks[k]] += sizes[k]
-    return {k for k in found if not marks[k] or 2 * lost[marks[k]] <= sizes[marks[k]]}
+        hidden[k] = e.furniture or hidden[e.parent]
+        covered[k] = k in found or covered[e.parent]
+        if not hidden[k]:
+            whole[marks[k]] += sizes[k]
+            lost[marks[k]] += sizes[k] * covered[k]
+    marked = any(whole[k] for k in whole if k)
+    return {k for k in found if hidden[k] or marked and not marks[k] or 2 * lost[marks[k]] <= whole[marks[k]]}
 
 
 def main_text(source: str | None, templates: set[int]) -> str:

@@ -132,3 +132,28 @@ def test_templates_do_not_depend_on_the_size_of_the_host(spark):
             for k in range(400)]
     got = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert {r.page_id: r.text for r in got} == {k: prose(k, 12) for k in range(400)}
+
+
+@pytest.mark.parametrize("opening", ['<div class="content no-sidebar">', '<div id="page" class="has-sidebar">',
+                                     '<article class="post comments-open">', '<div class="main">'])
+def test_names_that_only_mention_furniture_keep_their_text(opening):
+    page = f'{opening}Read on.<div class="site-footer">Imprint</div><p class="cookie-banner">Agree?</p>'
+    assert main_text.main_text(page, set()) == "Read on."
+
+
+def test_a_page_with_several_addresses_keeps_its_text(spark):
+    # Made-up pages that differ in a session number only.
+    page = "<body><div>{}</div><div><a href='/?session={}'>Next</a></div></body>"
+    rows = [(k, f"http://host.example/{k}", page.format(prose(1, 30), k)) for k in range(6)]
+    got = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.text for r in got} == {f"{prose(1, 30)} Next"}
+
+
+def test_unclosed_tags_take_time_in_proportion():
+    assert main_text.main_text("<b>y" * 100_000, {1}) == "y" * 100_000
+    assert main_text.main_text("<p><div>" + "<h1>y" * 100_000, {1}).split() == ["y"] * 100_000
+
+
+def test_counted_furniture_is_a_template():
+    page = main_text.parse("<body><nav>Home</nav><div>Text</div></body>")
+    assert [page.elements[k].tag for k in sorted(main_text.subtree_hashes(page))] == ["nav", "div"]

@@ -23,6 +23,7 @@ from edulake.sources import tables as T
 from edulake.sources import topics as TP
 from edulake.sources.upsert import KeyedTable
 from edulake.sources.warehouse import Warehouse
+from edulake.streaming.drain import drain
 
 WINDOW = "60 seconds"
 SLIDE = "6 seconds"
@@ -37,12 +38,7 @@ def _stage(spark: SparkSession, input_dir: str, name: str) -> tuple[str, Warehou
 
 
 def _drain(agg: DataFrame, table: KeyedTable, checkpoint: str, rows) -> None:
-    def sink(batch: DataFrame, epoch_id: int) -> None:
-        table.upsert(rows(batch), epoch_id)
-
-    q = (agg.writeStream.outputMode("update").foreachBatch(sink)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
+    drain(agg, lambda batch, epoch_id: table.upsert(rows(batch), epoch_id), checkpoint)
 
 
 def sliding_counts(registrations: DataFrame, time_col: str = "timestamp", watermark: str | None = None,

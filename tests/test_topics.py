@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from edulake.plans import topics as TPL
 from edulake.functions import columns as C
 from edulake.sources import tables as T
 from edulake.sources import topics as TP
+from edulake.sources.upsert import KeyedTable
+from edulake.sources.warehouse import Warehouse
 from edulake.streaming import mastery as SM
 from edulake.streaming import registrations as SR
 from helpers import diff, duckdb_bag, spark_bag
@@ -60,7 +63,6 @@ def test_bounded_batches_respect_limit(spark, odd_dir, fresh_dir):
 
 
 def test_replayed_batch_changes_nothing(spark, fresh_dir):
-    from edulake.sources.warehouse import Warehouse
     tables = SM.MasteryTables(Warehouse(spark, fresh_dir))
     # Made-up answers of one key: q1 right, q2 wrong, q2 right; then q2 wrong, q3 right.
     first = spark.createDataFrame([(1, 2, 3, 1, "1", "2026-03-02 10:00:00"), (1, 2, 3, 2, "0", "2026-03-02 10:01:00"),
@@ -111,3 +113,35 @@ def test_a_file_limit_never_limits_messages():
     assert TP.batch_limit(True, 1, None) == {}
     assert TP.batch_limit(True, 1, 500) == {"maxOffsetsPerTrigger": 500}
     assert TP.batch_limit(False, 1, 500) == {"maxFilesPerTrigger": 1}
+
+
+def _batches(checkpoint: str) -> int:
+    return len([f for f in os.listdir(f"{checkpoint}/commits") if f.isdigit()])
+
+
+@pytest.mark.parametrize("run,topic,columns", [
+    (SM.run_learner_stream, TP.ANSWER_TOPIC, ["courseid", "messages", "learners"]),
+], ids=["learners"])
+def test_small_files_share_a_micro_batch(spark, odd_dir, fresh_dir, run, topic, columns):
+    TP.stage_topic(T.topic_messages(spark, odd_dir, topic), f"{fresh_dir}/topic", 50)
+    keys = [c for c in columns if c in ("courseid", "channel", "window_start")]
+    whole = KeyedTable(Warehouse(spark, f"{fresh_dir}/whole"), "state", keys, columns)
+    run(spark, f"{fresh_dir}/topic", whole, f"{fresh_dir}/checkpoint")
+    assert _batches(f"{fresh_dir}/checkpoint") == 1
+    cut = KeyedTable(Warehouse(spark, f"{fresh_dir}/cut"), "state", keys, columns)
+    run(spark, f"{fresh_dir}/topic", cut, f"{fresh_dir}/checkpoint-cut", max_files=10)
+    assert _batches(f"{fresh_dir}/checkpoint-cut") > 1
+    assert spark_bag(cut.read()) == spark_bag(whole.read())
+
+
+def test_a_stream_keeps_one_state_partition_per_core_and_the_session_its_settings(spark, odd_dir, fresh_dir):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        TP.stage_topic(T.topic_messages(spark, odd_dir, TP.REGISTER_TOPIC), f"{fresh_dir}/topic", 1000)
+        table = KeyedTable(Warehouse(spark, fresh_dir), "state", ["channel"], ["channel", "num"])
+        SR.run_running_stream(spark, f"{fresh_dir}/topic", table, f"{fresh_dir}/checkpoint")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len([d for d in os.listdir(f"{fresh_dir}/checkpoint/state/0") if d.isdigit()]) == 8

@@ -145,3 +145,12 @@ def test_a_stream_keeps_one_state_partition_per_core_and_the_session_its_setting
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert len([d for d in os.listdir(f"{fresh_dir}/checkpoint/state/0") if d.isdigit()]) == 8
+
+
+def test_a_resumed_stream_takes_what_arrived_in_one_batch(spark, odd_dir, monkeypatch):
+    batches, upsert = [], SM.MasteryTables.upsert
+    monkeypatch.setattr(SM, "DEFAULT_SEGMENT", 50)
+    monkeypatch.setattr(SM.MasteryTables, "upsert",
+                        lambda self, rows, batch: (batches.append(batch), upsert(self, rows, batch)))
+    SM.stream_resume(spark, odd_dir)
+    assert batches == [0, 1]

@@ -51,8 +51,9 @@ def sliding_counts(registrations: DataFrame, time_col: str = "timestamp", waterm
 
 
 def run_sliding_stream(spark: SparkSession, source: str, table: KeyedTable, checkpoint: str,
-                       watermark: str | None = None, kafka_servers: str | None = None) -> None:
-    msgs = TP.read_topic_stream(spark, source, TP.REGISTER_TOPIC, kafka_servers, max_files=1)
+                       watermark: str | None = None, kafka_servers: str | None = None,
+                       max_files: int = TP.files_per_batch(SEGMENT)) -> None:
+    msgs = TP.read_topic_stream(spark, source, TP.REGISTER_TOPIC, kafka_servers, max_files)
     agg = sliding_counts(TP.parse_registrations(msgs, keep=("timestamp",)), watermark=watermark)
     _drain(agg, table, checkpoint, lambda b: b.select(F.col("w.start").alias("window_start"),
                                                         F.col("w.end").alias("window_end"), "channel", "num"))

@@ -69,8 +69,8 @@ def stream_sliding_count(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def run_running_stream(spark: SparkSession, source: str, table: KeyedTable, checkpoint: str,
-                       kafka_servers: str | None = None) -> None:
-    msgs = TP.read_topic_stream(spark, source, TP.REGISTER_TOPIC, kafka_servers, max_files=1)
+                       kafka_servers: str | None = None, max_files: int = TP.files_per_batch(SEGMENT)) -> None:
+    msgs = TP.read_topic_stream(spark, source, TP.REGISTER_TOPIC, kafka_servers, max_files)
     agg = TP.parse_registrations(msgs).groupBy("channel").agg(F.count(F.lit(1)).alias("num"))
     _drain(agg, table, checkpoint, lambda b: b)
 

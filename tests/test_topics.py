@@ -121,8 +121,9 @@ def _batches(checkpoint: str) -> int:
 
 @pytest.mark.parametrize("run,topic,columns", [
     (SM.run_learner_stream, TP.ANSWER_TOPIC, ["courseid", "messages", "learners"]),
+    (SR.run_running_stream, TP.REGISTER_TOPIC, ["channel", "num"]),
     (SR.run_sliding_stream, TP.REGISTER_TOPIC, ["window_start", "window_end", "channel", "num"]),
-], ids=["learners", "sliding"])
+], ids=["learners", "running", "sliding"])
 def test_small_files_share_a_micro_batch(spark, odd_dir, fresh_dir, run, topic, columns):
     TP.stage_topic(T.topic_messages(spark, odd_dir, topic), f"{fresh_dir}/topic", 50)
     keys = [c for c in columns if c in ("courseid", "channel", "window_start")]

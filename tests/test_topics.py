@@ -149,6 +149,14 @@ def test_a_stream_keeps_one_state_partition_per_core_and_the_session_its_setting
     assert len([d for d in os.listdir(f"{fresh_dir}/checkpoint/state/0") if d.isdigit()]) == 8
 
 
+def test_slices_follow_arrival_time(spark, small_dir, fresh_dir):
+    TP.stage_slices(T.topic_messages(spark, small_dir, TP.ANSWER_TOPIC), f"{fresh_dir}/topic", 40)
+    files = sorted((f for f in os.scandir(f"{fresh_dir}/topic") if f.name.endswith(".parquet")),
+                   key=lambda f: f.stat().st_mtime_ns)
+    spans = [spark.read.parquet(f.path).agg(F.min("timestamp"), F.max("timestamp")).first() for f in files]
+    assert len(spans) > 5 and all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
+
+
 def test_a_resumed_stream_takes_what_arrived_in_one_batch(spark, odd_dir, monkeypatch):
     batches, upsert = [], SM.MasteryTables.upsert
     monkeypatch.setattr(SM, "DEFAULT_SEGMENT", 50)

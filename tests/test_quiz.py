@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 
 from edulake.plans import quiz as Q
+from edulake.sources.warehouse import Warehouse
 from helpers import diff, duckdb_bag, spark_bag
 
 TABLES = ["quiz_lines", "answer_lines"]
@@ -103,3 +104,25 @@ def test_weighted_reports_equal_reports_over_the_wide_table(spark, odd_dir, fres
     assert spark_bag(Q.pass_rate_rows(weighted)) == spark_bag(Q.pass_rate_rows(wide))
     assert spark_bag(Q.score_segment_rows(weighted)) == spark_bag(Q.score_segment_rows(wide))
     assert weighted.agg({"w": "sum"}).first()[0] == wide.count()
+
+
+@pytest.mark.parametrize("job", [Q.answer_wide])
+def test_wide_rows_stay_where_their_answers_are_read(spark, small_dir, monkeypatch, job):
+    moved, write = [], Warehouse.write
+
+    def watched(self, df, table, **kwargs):
+        if table == "wide/answer":
+            plan = df._jdf.queryExecution().executedPlan().toString()
+            moved.append(kwargs.get("rebalance", True) or "SortMergeJoin" in plan)
+        return write(self, df, table, **kwargs)
+
+    monkeypatch.setattr(Warehouse, "write", watched)
+    job(spark, small_dir)
+    assert moved == [False]
+
+
+def test_dimensions_too_large_to_broadcast_give_the_same_wide_rows(spark, small_dir, fresh_dir, monkeypatch):
+    wh = Warehouse(spark, fresh_dir)
+    small = spark_bag(Q.answer_wide(spark, small_dir, wh))
+    monkeypatch.setattr(Q, "checked_broadcast", lambda dim: None)
+    assert spark_bag(Q.answer_wide(spark, small_dir, wh)) == small

@@ -106,7 +106,7 @@ def test_weighted_reports_equal_reports_over_the_wide_table(spark, odd_dir, fres
     assert weighted.agg({"w": "sum"}).first()[0] == wide.count()
 
 
-@pytest.mark.parametrize("job", [Q.answer_wide, Q.quiz_warehouse_run])
+@pytest.mark.parametrize("job", [Q.answer_wide, Q.quiz_warehouse_run, Q.quiz_warehouse_day])
 def test_wide_rows_stay_where_their_answers_are_read(spark, small_dir, monkeypatch, job):
     moved, write = [], Warehouse.write
 

@@ -12,9 +12,10 @@ Distributed plan:
 * answers are first reduced to one cell per (learner, question, site) with
   its attempt and correct counts; a cell is bounded by the question bank,
   so a learner who sends a third of all answers still has few cells;
-* cells are hash-partitioned by learner once and checkpointed; each
-  iteration joins them with the (small) difficulty table and the ability
-  table, and the per-learner and per-question sums are partial aggregates;
+* cells are hash-partitioned by learner once and checkpointed, and so are
+  the abilities; each iteration joins them where they lie and broadcasts the
+  difficulties, which are bounded by the question bank, so cells never move
+  again; sums per question are partial aggregates;
 * parameters are checkpointed every iteration, so lineage stays one
   iteration long and a lost executor recomputes at most one step.
 """
@@ -24,6 +25,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edulake import session as sess
+from edulake.operators.joins import checked_broadcast
 from edulake.plans.quiz import answer_rows
 from edulake.sources.warehouse import Warehouse
 
@@ -54,16 +57,23 @@ def fit(cells: DataFrame, iterations: int = ITERATIONS, prior_var: float = PRIOR
     Returns ``(learners, questions)``: (userid, dn, answers, correct, theta)
     and (questionid, dn, answers, correct, b).
     """
-    cells = cells.repartition("userid", "dn").checkpoint()
+    # Adaptive plans do not tell how a checkpoint is partitioned, and every join would move the cells again.
+    with sess.settings(cells.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        return _fit(cells, iterations, prior_var, tolerance)
+
+
+def _fit(cells: DataFrame, iterations: int, prior_var: float, tolerance: float) -> tuple[DataFrame, DataFrame]:
+    cells = cells.repartition("userid", "dn").sortWithinPartitions("userid", "dn").checkpoint()
     theta = (cells.groupBy("userid", "dn").agg(F.sum("n").alias("answers"), F.sum("k").alias("correct"))
                   .withColumn("theta", F.lit(0.0)).checkpoint())
     diff = (cells.groupBy("questionid", "dn").agg(F.sum("n").alias("answers"), F.sum("k").alias("correct"))
                  .withColumn("b", F.lit(0.0)).checkpoint())
     inv_var = 1.0 / prior_var
+    send = F.broadcast if checked_broadcast(diff) is not None else (lambda df: df)
     p = F.lit(1.0) / (F.lit(1.0) + F.exp(F.col("b") - F.col("theta")))
     for _ in range(iterations):
         j = cells.join(theta.select("userid", "dn", "theta"), ["userid", "dn"]).join(
-            diff.select("questionid", "dn", "b"), ["questionid", "dn"])
+            send(diff.select("questionid", "dn", "b")), ["questionid", "dn"])
         # Ability step: d/dtheta = sum(k - n p) - theta / var.
         g = (j.groupBy("userid", "dn")
               .agg(F.sum(F.col("k") - F.col("n") * p).alias("g"), F.sum(F.col("n") * p * (1 - p)).alias("h")))
@@ -73,13 +83,13 @@ def fit(cells: DataFrame, iterations: int = ITERATIONS, prior_var: float = PRIOR
                                       F.col("h") + inv_var).alias("theta"))
                       .checkpoint())
         j = cells.join(theta.select("userid", "dn", "theta"), ["userid", "dn"]).join(
-            diff.select("questionid", "dn", "b"), ["questionid", "dn"])
+            send(diff.select("questionid", "dn", "b")), ["questionid", "dn"])
         # Difficulty step: d/db = sum(n p - k) - b / var; then centre per site.
         g = (j.groupBy("questionid", "dn")
               .agg(F.sum(F.col("n") * p - F.col("k")).alias("g"), F.sum(F.col("n") * p * (1 - p)).alias("h")))
         stepped = diff.join(g, ["questionid", "dn"]).select(
             "questionid", "dn", "answers", "correct", F.col("b").alias("before"),
-            _newton(F.col("b"), F.col("g") - F.col("b") * inv_var, F.col("h") + inv_var).alias("b"))
+            _newton(F.col("b"), F.col("g") - F.col("b") * inv_var, F.col("h") + inv_var).alias("b")).checkpoint()
         means = stepped.groupBy("dn").agg(F.avg("b").alias("mean_b"))
         diff = (stepped.join(means, ["dn"])
                        .select("questionid", "dn", "answers", "correct", (F.col("b") - F.col("mean_b")).alias("b"), "before")

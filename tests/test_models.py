@@ -118,3 +118,17 @@ def test_tracing_on_topic(spark, small_dir):
     out = TR.point_mastery_tracing(spark, small_dir)
     assert out.where("p_mastery < 0 OR p_mastery > 1").count() == 0
     assert out.count() > 0
+
+
+def test_answers_are_dealt_to_learners_once(spark, monkeypatch):
+    rows = [(u, q, "a" if u % 2 else "b", 2, (u + q) % 3) for u in range(40) for q in range(10)]  # made-up answers
+    cells = spark.createDataFrame(rows, "userid bigint, questionid int, dn string, n bigint, k bigint")
+    plans, checkpoint = [], type(cells).checkpoint
+
+    def watched(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(df)
+
+    monkeypatch.setattr(type(cells), "checkpoint", watched)
+    K.fit(cells, iterations=2)
+    assert sum("Exchange hashpartitioning(userid" in plan for plan in plans) == 1

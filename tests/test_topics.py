@@ -125,13 +125,13 @@ def _batches(checkpoint: str) -> int:
     (SR.run_sliding_stream, TP.REGISTER_TOPIC, ["window_start", "window_end", "channel", "num"]),
 ], ids=["learners", "running", "sliding"])
 def test_small_files_share_a_micro_batch(spark, odd_dir, fresh_dir, run, topic, columns):
-    TP.stage_topic(T.topic_messages(spark, odd_dir, topic), f"{fresh_dir}/topic", 50)
+    TP.stage_topic(T.topic_messages(spark, odd_dir, topic), f"{fresh_dir}/topic", 400 if topic == TP.ANSWER_TOPIC else 20)
     keys = [c for c in columns if c in ("courseid", "channel", "window_start")]
     whole = KeyedTable(Warehouse(spark, f"{fresh_dir}/whole"), "state", keys, columns)
     run(spark, f"{fresh_dir}/topic", whole, f"{fresh_dir}/checkpoint")
     assert _batches(f"{fresh_dir}/checkpoint") == 1
     cut = KeyedTable(Warehouse(spark, f"{fresh_dir}/cut"), "state", keys, columns)
-    run(spark, f"{fresh_dir}/topic", cut, f"{fresh_dir}/checkpoint-cut", max_files=10)
+    run(spark, f"{fresh_dir}/topic", cut, f"{fresh_dir}/checkpoint-cut", max_files=3)
     assert _batches(f"{fresh_dir}/checkpoint-cut") > 1
     assert spark_bag(cut.read()) == spark_bag(whole.read())
 

@@ -15,6 +15,8 @@ REMEMBERED = 1_000_000
 # A space inside a run of white space belongs to the run, not to the next word.
 _IN_RUN = re.compile(r" (?<=\s )(?=\s|\Z)")
 _WORD_START = re.compile(r" (?=\S)")
+# Most new words: letters that a tokenizer's rules keep together, and a mark that they split off.
+_PLAIN = re.compile(r"([a-zA-ZÀ-ÖØ-öø-ɏ]+)([.,]?)")
 
 
 class WordEncoder:
@@ -31,18 +33,52 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True
         self.space = " " if keeps_spaces else ""
         self.ids: dict[str, bytes] = {}
+        self.model = self.tokenizer.model
+        self.marks = dict(zip(["", ".", ","], self._raw(["", ".", ","])))
+        self.start, self.letters = self._plain_letters()
+
+    def _plain_letters(self) -> tuple[str, dict[int, str]]:
+        """What the merges see before a plain word and for each Latin letter; only letters that the rules never split."""
+        rules = self.tokenizer
+        if not rules.pre_tokenizer or any(t.content.isalpha() for t in rules.get_added_tokens_decoder().values()):
+            return "", {}
+
+        def parts(word: str) -> list[str]:
+            text = f"{self.space}{word},"
+            text = rules.normalizer.normalize_str(text) if rules.normalizer else text
+            return [part for part, _ in rules.pre_tokenizer.pre_tokenize_str(text)]
+
+        start, letters = parts("aa")[0].removesuffix("aa"), {}
+        for code in range(ord("A"), ord("ɏ") + 1):
+            seen = parts(f"a{chr(code)}a") if chr(code).isalpha() else []
+            if len(seen) == 2 and seen[0].startswith(start + "a") and seen[0].endswith("a"):
+                letters[code] = seen[0][len(start) + 1:-1]
+        return start, letters
 
     def _raw(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of new words."""
+        others = []
+        for word in words:
+            plain = _PLAIN.fullmatch(word)
+            if not plain or not self.letters.keys() >= set(map(ord, plain[1])):
+                others.append(word)
+                continue
+            ids = self.ids.get(plain[1])
+            if ids is None:
+                ids = array("I", [t.id for t in self.model.tokenize(self.start + plain[1].translate(self.letters))]).tobytes()
+            self.ids[word] = ids + self.marks[plain[2]]
+        self.ids.update(zip(others, self._raw([self.space + w for w in others])))
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers; a null text has none."""
         cut = [_WORD_START.split(t) if self.space and _IN_RUN.search(t) else t.split(" ") for t in (t or "" for t in texts)]
         heads = self._raw([words[0] for words in cut])
         if len(self.ids) > REMEMBERED:
             self.ids = {}
-        new = [w for w in {w for words in cut for w in words[1:]} if w not in self.ids]
-        self.ids.update(zip(new, self._raw([self.space + w for w in new])))
+        self._learn([w for w in {w for words in cut for w in words[1:]} if w not in self.ids])
         return [head + b"".join(map(self.ids.__getitem__, words[1:])) for head, words in zip(heads, cut)]
 
 

@@ -37,6 +37,17 @@ def test_words_encode_as_whole_texts_do(name, keeps_spaces):
     assert [np.frombuffer(raw, "<u4").tolist() for raw in WordEncoder(tokenizer_file(name), keeps_spaces).encode(TEXTS)] == want
 
 
+@pytest.mark.parametrize("name, keeps_spaces", [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
+def test_plain_words_skip_the_rules_before_merging(name, keeps_spaces, monkeypatch):
+    text = "First Über façade, Ångström. İstanbul Straße THE the, ŉ ǅ ª µ ſo it's a.b don't,"
+    whole = Tokenizer.from_file(tokenizer_file(name)).encode(text, add_special_tokens=False).ids
+    encoder, ruled = WordEncoder(tokenizer_file(name), keeps_spaces), []
+    by_rules = encoder._raw
+    monkeypatch.setattr(encoder, "_raw", lambda texts: ruled.extend(t.strip() for t in texts) or by_rules(texts))
+    assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == whole
+    assert not {"Über", "façade,", "Ångström.", "Straße", "THE", "the,"} & set(ruled) and {"First", "it's", "a.b"} <= set(ruled)
+
+
 def test_token_shards_round_trip(spark):
     path, folder = tokenizer_file("byte_bpe_50k.json"), output_folder(spark, "test-tokens")
     shards = token_shards.write_shards(documents(spark, TEXTS), folder, path, shard_tokens=50)

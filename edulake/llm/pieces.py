@@ -150,13 +150,18 @@ def encode_pieces(docs: DataFrame, vocabulary: str) -> DataFrame:
         encode, "doc_id long, ids array<int>")
 
 
+def decoded_texts(codec: PieceCodec, ids: pa.ListArray) -> list[str]:
+    """The texts of a batch of documents, whose ids become Python numbers one document at a time."""
+    return [codec.decode(own.as_py() or []) for own in ids]
+
+
 def decode_pieces(encoded: DataFrame, vocabulary: str) -> DataFrame:
     """(doc_id, ids, text): encoded documents with their decoded text; null ids give an empty one."""
     def decode(batches: Iterator) -> Iterator:
         codec = piece_codec(vocabulary)
         for batch in batches:
-            texts = [codec.decode(ids or []) for ids in batch["ids"].to_pylist()]
-            yield pa.record_batch([batch["doc_id"], batch["ids"], pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+            texts = pa.array(decoded_texts(codec, batch["ids"]), pa.string())
+            yield pa.record_batch([batch["doc_id"], batch["ids"], texts], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")
 

@@ -5,15 +5,17 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from edulake.llm.merkle import FAN_OUT, manifest
 from edulake.llm.periodic_runs import find_runs, periodic_runs, run_report, split_words
-from edulake.llm.pieces import PieceCodec, decode_pieces, encode_pieces
+from edulake.llm.pieces import PieceCodec, decode_pieces, decoded_texts, encode_pieces
 from rows import SCHEMA
 
 
@@ -136,3 +138,14 @@ def test_documents_come_back_from_their_pieces(spark, vocabulary):
     rows = decode_pieces(encode_pieces(df, vocabulary), vocabulary).collect()
     assert len(rows) == 12 and all(r.text == (texts[r.doc_id] or "") for r in rows)
     assert decode_pieces(encode_pieces(df.limit(0), vocabulary), vocabulary).count() == 0
+
+
+def test_decoding_holds_the_numbers_of_one_document_at_a_time(vocabulary):
+    codec = PieceCodec(vocabulary)
+    ids = pa.array([np.full(1000, codec.ids["a"], np.int32)] * 1000)
+    tracemalloc.start()
+    texts = decoded_texts(codec, ids)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert texts == ["a" * 1000] * 1000
+    assert peak < 4_000_000  # a list of all ids takes at least 8 MB

@@ -20,6 +20,7 @@ from dataclasses import dataclass, field
 
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -248,15 +249,26 @@ def extract_main_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) ->
     hits = stored(nodes.join(templates, ["host", "node"]).groupBy("page_key").agg(F.collect_list("node").alias("templates")),
                   "page-templates")
 
+    def packed(batches: Iterator) -> Iterator:
+        packer = zstandard.ZstdCompressor(1)
+        for batch in batches:
+            html = [packer.compress(source.encode("utf-8", "surrogatepass")) for source in batch["html"].to_pylist()]
+            yield pa.record_batch([batch["page_id"], batch["url"], batch["page_key"], pa.array(html, pa.binary())],
+                                  ["page_id", "url", "page_key", "packed"])
+
     def extract(batches: Iterator) -> Iterator:
+        unpacker = zstandard.ZstdDecompressor()
         for batch in batches:
-            text = [main_text(source, set(templates or ())) for source, templates in
-                    zip(batch["html"].to_pylist(), batch["templates"].to_pylist())]
+            text = [main_text(unpacker.decompress(source).decode("utf-8", "surrogatepass"), set(templates or ()))
+                    for source, templates in zip(batch["packed"].to_pylist(), batch["templates"].to_pylist())]
             yield pa.record_batch([batch["page_id"], batch["url"], pa.array(text, pa.string()),
                                    pa.array(map(len, text), pa.int64())], ["page_id", "url", "text", "n_chars"])
 
     kind = rows.schema["page_id"].dataType.simpleString()
-    return rows.join(hits, "page_key", "left").select("page_id", "url", "html", "templates").mapInArrow(
+    # The join may move every page to its templates, so pages travel compressed.
+    pages = rows.select("page_id", "url", "page_key", "html").mapInArrow(
+        packed, f"page_id {kind}, url string, page_key long, packed binary")
+    return pages.join(hits, "page_key", "left").select("page_id", "url", "packed", "templates").mapInArrow(
         extract, f"page_id {kind}, url string, text string, n_chars long")
 
 

@@ -32,7 +32,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int, keeps_spaces: bool
 
     def cut(batches: Iterator) -> Iterator:
         encoder = word_encoder(tokenizer, keeps_spaces)
-        for rows in rows_by_size(batches, 1 << 20):
+        for rows in rows_by_size(batches, 1 << 23):
             pieces = []
             for (doc_id, _), raw in zip(rows, encoder.encode([r[1] for r in rows])):
                 raw += END_ID

@@ -55,7 +55,7 @@ def write_shards(docs: DataFrame, folder: str, tokenizer: str, keeps_spaces: boo
             write_file(folder, name, shard_bytes(ids, tokens))
             done.append((name, len(ids), size))
 
-        for rows in rows_by_size(batches):
+        for rows in rows_by_size(batches, 1 << 23):
             for (doc_id, _), raw in zip(rows, encoder.encode([r[1] for r in rows])):
                 ids.append(doc_id)
                 tokens.append(raw + END_ID)

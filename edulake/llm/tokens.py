@@ -5,26 +5,30 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Iterable
 from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 END_ID = (0).to_bytes(4, "little")
-# Words that a worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
-# A space inside a run of white space belongs to the run, not to the next word.
-_IN_RUN = re.compile(r" (?<=\s )(?=\s|\Z)")
+# Words that a worker remembers before it forgets all but those of its latest texts.
+REMEMBERED = 500_000
 _WORD_START = re.compile(r" (?=\S)")
-# Most new words: letters that a tokenizer's rules keep together, and a mark that they split off.
-_PLAIN = re.compile(r"([a-zA-ZÀ-ÖØ-öø-ɏ]+)([.,]?)")
+# White space next to white space, line breaks alone excepted.
+_SPACE = r"\t\x0B-\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+_MIXED_RUN = rf"[{_SPACE}][\n{_SPACE}]|\n[{_SPACE}]"
 
 
 class WordEncoder:
     """Encode texts word by word.
 
     A tokenizer that splits text at white space before it merges gives a word
-    the same ids in every text, so their ids are looked up and joined.  With
-    ``keeps_spaces`` the space before a word belongs to it.
+    the same ids in every text, so each distinct word of a batch is looked up
+    once and its ids are dealt to its places.  With ``keeps_spaces`` the space
+    before a word belongs to it.
     """
 
     def __init__(self, path: str, keeps_spaces: bool):
@@ -36,6 +40,8 @@ class WordEncoder:
         self.model = self.tokenizer.model
         self.marks = dict(zip(["", ".", ","], self._raw(["", ".", ","])))
         self.start, self.letters = self._plain_letters()
+        # Most new words: letters that the rules keep together, and a mark that they split off.
+        self.plain = re.compile(f"([{''.join(map(chr, self.letters))}]+)([.,]?)" if self.letters else r"(?!)")
 
     def _plain_letters(self) -> tuple[str, dict[int, str]]:
         """What the merges see before a plain word and for each Latin letter; only letters that the rules never split."""
@@ -58,28 +64,51 @@ class WordEncoder:
     def _raw(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: list[str]) -> None:
-        """Remember the ids of new words."""
-        others = []
+    def _learn(self, words: Iterable[str]) -> None:
+        """Remember the ids of new words; one that starts with a line break has no space before it."""
+        others, known, tokenize = [], self.ids, self.model.tokenize
         for word in words:
-            plain = _PLAIN.fullmatch(word)
-            if not plain or not self.letters.keys() >= set(map(ord, plain[1])):
+            plain = self.plain.fullmatch(word)
+            if not plain:
                 others.append(word)
                 continue
-            ids = self.ids.get(plain[1])
+            stem, mark = plain.groups()
+            ids = known.get(stem)
             if ids is None:
-                ids = array("I", [t.id for t in self.model.tokenize(self.start + plain[1].translate(self.letters))]).tobytes()
-            self.ids[word] = ids + self.marks[plain[2]]
-        self.ids.update(zip(others, self._raw([self.space + w for w in others])))
+                ids = array("I", [t.id for t in tokenize(self.start + stem.translate(self.letters))]).tobytes()
+            known[word] = ids + self.marks[mark] if mark else ids
+        known.update(zip(others, self._raw([w if w[:1] == "\n" else self.space + w for w in others])))
+
+    def _look_up(self, words: list[str]) -> list[bytes]:
+        self._learn([w for w in words if w not in self.ids])
+        found = [self.ids[w] for w in words]
+        if len(self.ids) > REMEMBERED:
+            self.ids = dict(zip(words, found))
+        return found
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers; a null text has none."""
-        cut = [_WORD_START.split(t) if self.space and _IN_RUN.search(t) else t.split(" ") for t in (t or "" for t in texts)]
-        heads = self._raw([words[0] for words in cut])
-        if len(self.ids) > REMEMBERED:
-            self.ids = {}
-        self._learn([w for w in {w for words in cut for w in words[1:]} if w not in self.ids])
-        return [head + b"".join(map(self.ids.__getitem__, words[1:])) for head, words in zip(heads, cut)]
+        whole = pa.array([t or "" for t in texts], pa.large_string())
+        mixed = {}
+        if self.space:
+            # A space inside a run of white space belongs to the run, not to the next word.
+            for k in np.flatnonzero(pc.match_substring_regex(whole, _MIXED_RUN).to_numpy(zero_copy_only=False)).tolist():
+                head, *words = _WORD_START.split(texts[k])
+                mixed[k] = self._raw([head])[0] + b"".join(map(dict(zip(kinds := list(set(words)), self._look_up(kinds))).get, words))
+            whole = pc.replace_substring_regex(whole, r"(\n+)", r" \1")
+        else:
+            whole = pc.replace_substring(whole, "\n", " ")
+        cut = pc.split_pattern(whole, " ")
+        first = cut.offsets.to_numpy()
+        words = cut.values.dictionary_encode()
+        kinds = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        place = words.indices.to_numpy().copy()
+        heads = [kinds[k] for k in place[first[:-1]]]
+        place[first[:-1]] = len(kinds) + np.arange(len(texts))
+        found = pa.array(self._look_up(kinds) + self._raw(heads), pa.large_binary()).take(pa.array(place))
+        stops = np.frombuffer(found.buffers()[1], np.int64)[first].tolist()
+        ids = memoryview(found.buffers()[2] or b"")
+        return [mixed[k] if k in mixed else bytes(ids[a:b]) for k, (a, b) in enumerate(zip(stops, stops[1:]))]
 
 
 @lru_cache(maxsize=4)

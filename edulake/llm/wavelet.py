@@ -5,6 +5,7 @@ from __future__ import annotations
 import struct
 
 import numpy as np
+import pyarrow as pa
 import zstandard
 
 MAGIC = b"WVM1"
@@ -36,7 +37,8 @@ class WaveletMatrix:
             planes.append(packed)
             ones = np.bitwise_count(packed.view(np.uint64)).reshape(-1, _BLOCK // 64).sum(1)
             ranks.append(np.append(0, np.cumsum(ones)).astype(np.uint32))
-            values = np.concatenate((values[~bits], values[bits]))
+            halves = [pa.BooleanArray.from_buffers(pa.bool_(), n, [None, pa.py_buffer(p)]) for p in (~packed, packed)]
+            values = np.concatenate([pa.array(values).filter(half).to_numpy() for half in halves])
         return cls(n, planes, ranks)
 
     def to_bytes(self) -> bytes:

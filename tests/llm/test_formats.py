@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections import Counter
 
@@ -10,10 +11,11 @@ import pytest
 from rows import SCHEMA, documents, prose
 from tokenizers import Tokenizer
 
-from edulake.llm import main_text, packing, token_shards, warc
+from edulake.llm import main_text, packing, token_shards, tokens, warc
 from edulake.llm.common import output_folder
 from edulake.llm.tokens import WordEncoder, tokenizer_file
 from edulake.llm.wavelet import WaveletMatrix
+from edulake.session import settings
 
 TEXTS = [None, "", " ", "   a", "a   b", "a \n\n b", "\n \n x \n", "a  b ", "x\t y  z <|endoftext|> it's É ΣΑΣ", prose(1, 3000)]
 
@@ -48,6 +50,23 @@ def test_plain_words_skip_the_rules_before_merging(name, keeps_spaces, monkeypat
     assert not {"Über", "façade,", "Ångström.", "Straße", "THE", "the,"} & set(ruled) and {"First", "it's", "a.b"} <= set(ruled)
 
 
+@pytest.mark.parametrize("name, keeps_spaces", [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
+def test_words_beside_a_line_break_are_remembered_apart(name, keeps_spaces):
+    texts = ["One two.\nThree four\n\nfive", "\n\n six\t\n\nseven  eight", "nine \nten\n", "two.\n\n\n", "\u3000\nTwo \u00a0three"]
+    encoder, whole = WordEncoder(tokenizer_file(name), keeps_spaces), Tokenizer.from_file(tokenizer_file(name))
+    want = [e.ids for e in whole.encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(raw, "<u4").tolist() for raw in encoder.encode(texts)] == want
+    assert {"two.", "four"} <= set(encoder.ids) and "two.\nThree" not in encoder.ids
+
+
+def test_a_worker_forgets_words_of_earlier_texts(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED", 50)
+    encoder = WordEncoder(tokenizer_file("word_bpe_49k.json"), False)
+    encoder.encode([" ".join(["x", *(f"a{'b' * k}" for k in range(40))])])
+    encoder.encode([" ".join(["x", *(f"c{'d' * k}" for k in range(40))])])
+    assert "cd" in encoder.ids and "ab" not in encoder.ids
+
+
 def test_token_shards_round_trip(spark):
     path, folder = tokenizer_file("byte_bpe_50k.json"), output_folder(spark, "test-tokens")
     shards = token_shards.write_shards(documents(spark, TEXTS), folder, path, shard_tokens=50)
@@ -126,6 +145,15 @@ def test_site_templates_are_removed(spark):
     assert got[100].text == "Call us now alone All rights" and (got[101].text, got[101].n_chars) == ("", 0)
 
 
+def test_pages_are_moved_compressed(spark):
+    rows = [(k, f"http://host.example/{k}", f"<body><div>Call us now</div><div>{prose(k, 12)}</div></body>") for k in range(8)]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}):
+        got = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+        plan = got._jdf.queryExecution().executedPlan().toString()
+        assert re.search(r"Exchange hashpartitioning\(page_key.*\n.*MapInArrow packed", plan)
+        assert {r.page_id: r.text for r in got.collect()} == {k: prose(k, 12) for k in range(8)}
+
+
 def test_templates_within_marked_elements_are_removed(spark):
     pages = [f"<body><main><div class=x1>Call us now</div><p>Read on.</p><div><p>{prose(k, 12)}</p></div></main></body>" for k in range(8)]
     pages += [f"<body><div>{prose(k, 12)}</div><article>Teaser {k}</article></body>" for k in range(8, 10)]

@@ -27,8 +27,13 @@ def _rows(docs: DataFrame) -> DataFrame:
 
 def identify_language(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
     """Keep documents whose language is recognised; texts without a letter go."""
-    found = language.predict_languages(_rows(docs), language.fit_languages(docs))
-    return found.where((F.col("lang_pred") != "und") & (F.col("lang_score") >= LANGUAGE_SCORE)).select("row.*")
+    # The rows pass through Python, so a text that is a string already is not sent a second time within its row.
+    beside = [c for c, kind in docs.dtypes if (c, kind) == ("text", "string")]
+    rest = [F.col(c) for c in docs.columns if c not in beside]
+    rows = docs.select(F.struct(*rest or [F.lit(0)]).alias("row"), F.col("text").cast("string").alias("text"))
+    found = language.predict_languages(rows, language.fit_languages(docs))
+    return found.where((F.col("lang_pred") != "und") & (F.col("lang_score") >= LANGUAGE_SCORE)).select(
+        *[F.col(c) if c in beside else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:

@@ -159,7 +159,8 @@ def predict_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame
     schema = StructType([*own.schema, StructField("lang_pred", StringType()), StructField("lang_score", DoubleType())])
 
     def run(batches: Iterator) -> Iterator:
-        for batch in batches:
+        # A few texts at a time: an Arrow batch may hold thousands of long ones.
+        for batch in (whole.slice(start, 512) for whole in batches for start in range(0, whole.num_rows, 512)):
             texts = batch["text"].to_pylist()
             names, scores = np.full(len(texts), "und", object), np.zeros(len(texts))
             known = [k for k, t in enumerate(texts) if model and t and any(map(str.isalpha, t))]

@@ -19,6 +19,15 @@ def test_stages_keep_columns_and_drop_only_their_own(spark, odd_dir):
     assert packed.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
 
 
+def test_language_identification_sends_each_text_once(spark, monkeypatch):
+    docs, seen = spark.createDataFrame([(k, prose(k, 60), "en", None, None, "x") for k in range(9)], SCHEMA), []
+    predict = pipeline.language.predict_languages
+    monkeypatch.setattr(pipeline.language, "predict_languages", lambda rows, model: seen.append(rows) or predict(rows, model))
+    kept = pipeline.identify_language(spark, docs, "")
+    assert "text" not in seen[0].schema["row"].dataType.fieldNames()
+    assert kept.columns == docs.columns and sorted(kept.collect()) == sorted(docs.collect())
+
+
 def test_near_duplicates_go_by_row_and_not_by_id(spark):
     # Made-up rows: two texts share an id, and copies of one text have none.
     a, b, c = prose(1, 60), prose(2, 60), prose(3, 60)

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,6 +108,45 @@ def rows_by_size(batches: Iterator, size: int = 1 << 16) -> Iterator[list[tuple]
         yield rows
 
 
+# What worker processes keep from task to task, such as tokenizers and the words they know.
+_KEPT: list = []
+
+
+def kept_by_worker(maxsize: int) -> Callable:
+    """``lru_cache`` for what a worker process keeps for later tasks of the same operator; `lean` tasks of others drop it."""
+    def wrap(make: Callable) -> Callable:
+        _KEPT.append(lru_cache(maxsize)(make))
+        return _KEPT[-1]
+    return wrap
+
+
+def return_memory() -> None:
+    """Give freed memory back to the system; the allocators of a worker process would keep it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+    if trim:
+        trim(0)
+
+
+def lean(work: Callable) -> Callable:
+    """A function for ``mapInArrow`` that starts and ends with no more memory than a new worker process has.
+
+    Spark gives the same worker processes to all operators in turn.
+    """
+    def clear() -> None:
+        for cache in _KEPT:
+            cache.cache_clear()
+        gc.collect()
+        return_memory()
+
+    def run(batches: Iterator) -> Iterator:
+        clear()
+        yield from work(batches)
+        clear()
+
+    return run
+
+
 def write_file(folder: str, name: str, content: bytes) -> None:
     """Write one file from a task into a shared folder; a repeated task replaces its own file with the same content."""
     files, path = FileSystem.from_uri(folder)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edulake.llm.common import BENCHMARK, documents, rows_by_size, shingle_hashes, word_hashes
+from edulake.llm.common import BENCHMARK, documents, lean, rows_by_size, shingle_hashes, word_hashes
 from edulake.sources.tables import read_table
 
 # Together these masks hit every stretch of 13 words with at most two replaced ones.
@@ -109,7 +109,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 if leaks:
                     yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*leaks)], names)
 
-        one = rows.mapInArrow(search, ", ".join(f"{n} long" for n in names))
+        one = rows.mapInArrow(lean(search), ", ".join(f"{n} long" for n in names))
         found = one if found is None else found.unionByName(one)
     return found
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from edulake.llm.common import documents, fold
+from edulake.llm.common import documents, fold, lean
 
 # Different labelled texts that the machines are fitted on, at most; shared evenly among the languages, at least one each.
 TRAINING_ROWS = 4_000
@@ -138,7 +138,7 @@ def fit_languages(labelled: DataFrame) -> LanguageModel | None:
             yield pa.record_batch([batch["lang"], pa.array(found, pa.binary())], ["lang", "features"])
 
     sample = rows.join(F.broadcast(chosen), ["lang", "key"]).dropDuplicates(["lang", "key"]).select("text", "lang").mapInArrow(
-        features, "lang string, features binary").collect()
+        lean(features), "lang string, features binary").collect()
     sample.sort()
     x = np.empty((len(sample), FEATURES), np.float32)
     for k, row in enumerate(sample):
@@ -170,7 +170,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame
             yield pa.record_batch([*batch.columns, pa.array(names, pa.string()), pa.array(scores)],
                                   [*batch.schema.names, "lang_pred", "lang_score"])
 
-    return own.mapInArrow(run, schema)
+    return own.mapInArrow(lean(run), schema)
 
 
 def document_languages(spark: SparkSession, input_dir: str) -> DataFrame:

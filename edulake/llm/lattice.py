@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -26,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from edulake.llm.common import documents, fold, rows_by_size, stored, word_hashes
+from edulake.llm.common import documents, fold, kept_by_worker, rows_by_size, stored, word_hashes
 
 WORD_START = "▁"
 LONGEST_PIECE = 16
@@ -46,7 +45,7 @@ def _grown(value: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return value ^ value >> np.uint64(29)
 
 
-@lru_cache(maxsize=2)
+@kept_by_worker(maxsize=2)
 def vocabulary(path: str) -> tuple[np.ndarray, np.ndarray, int]:
     """Sorted piece hashes, each one's piece number, and the number of pieces of a vocabulary file."""
     model = SentencePieceProcessor(model_file=path)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from edulake.llm.common import documents, rows_by_size, stored
+from edulake.llm.common import documents, return_memory, rows_by_size, stored
 from edulake.llm.tokens import END_ID, tokenizer_file, word_encoder
 
 # Pieces of one length are numbered in so many shares, so that no task numbers them all.
@@ -40,6 +40,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int, keeps_spaces: bool
                     ids = raw[start:start + 4 * size]
                     pieces.append((doc_id, piece, start // 4, len(ids) // 4, zlib.crc32(ids)))
             yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*pieces), kinds)], names)
+            return_memory()
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         cut, "doc_id long, piece int, start long, length long, ids_crc32 long")

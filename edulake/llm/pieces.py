@@ -12,7 +12,6 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from edulake.llm.common import documents, rows_by_size
+from edulake.llm.common import documents, kept_by_worker, rows_by_size
 from edulake.llm.tokens import tokenizer_file
 
 SPACE = "▁"
@@ -126,7 +125,7 @@ class PieceCodec:
         return b"".join(map(self.content.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
 
 
-@lru_cache(maxsize=2)
+@kept_by_worker(maxsize=2)
 def piece_codec(path: str) -> PieceCodec:
     """One codec per worker process and vocabulary."""
     return PieceCodec(path)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from edulake.llm.common import LABELS, documents, fold, shingle_hashes, stored, word_hashes
+from edulake.llm.common import LABELS, documents, fold, lean, shingle_hashes, stored, word_hashes
 from edulake.sources.tables import read_table
 
 # Labelled documents that the rules are fitted on, at most; chosen by a hash of their id.
@@ -65,7 +65,7 @@ def with_statistics(docs: DataFrame) -> DataFrame:
                                   [*batch.schema.names, "statistics"])
 
     kinds = StructType([StructField(name, DoubleType()) for name in STATISTICS])
-    return own.mapInArrow(measure, StructType([*own.schema, StructField("statistics", kinds)]))
+    return own.mapInArrow(lean(measure), StructType([*own.schema, StructField("statistics", kinds)]))
 
 
 def tree_rules(description: str, names: list[str]) -> set[str]:

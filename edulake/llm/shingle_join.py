@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edulake.llm.common import documents, rows_by_size, shingle_hashes, stored, word_hashes
+from edulake.llm.common import documents, lean, rows_by_size, shingle_hashes, stored, word_hashes
 from edulake.llm.components import connected_components, spanning_forest
 
 # Shingles that one task receives, that one block deals out, and members that one block compares.
@@ -62,7 +62,7 @@ def signatures(docs: DataFrame, width: int = 5) -> DataFrame:
             found = [(doc_id, len(shingles), _signature(shingles)) for doc_id, shingles in _shingle_sets([batch], width)]
             yield pa.RecordBatch.from_arrays([pa.array([row[i] for row in found], pa.int64()) for i in range(3)], names)
 
-    return _texts(docs).mapInArrow(name, "doc_id long, n_shingles long, text_key long")
+    return _texts(docs).mapInArrow(lean(name), "doc_id long, n_shingles long, text_key long")
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -163,7 +163,7 @@ def shared_shingles(docs: DataFrame, total: int, threshold: float, width: int =
         return pd.DataFrame(out, columns=["text_key", "n", "prefix", "shingles"])
 
     block = "range long, keys binary, sizes binary, counts binary, shingles binary"
-    dealt = _texts(docs).mapInArrow(deal, block)
+    dealt = _texts(docs).mapInArrow(lean(deal), block)
     return (dealt.groupBy("range").applyInArrow(repeated, block)
             .groupBy("range").applyInPandas(prefixes, "text_key long, n long, prefix int, shingles array<long>"))
 

@@ -6,13 +6,14 @@ import os
 import re
 from array import array
 from collections.abc import Iterable
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from edulake.llm.common import kept_by_worker
+
 END_ID = (0).to_bytes(4, "little")
 # Words that a worker remembers before it forgets all but those of its latest texts.
 REMEMBERED = 500_000
@@ -111,7 +112,7 @@ class WordEncoder:
         return [mixed[k] if k in mixed else bytes(ids[a:b]) for k, (a, b) in enumerate(zip(stops, stops[1:]))]
 
 
-@lru_cache(maxsize=4)
+@kept_by_worker(maxsize=4)
 def word_encoder(path: str, keeps_spaces: bool) -> WordEncoder:
     """One encoder per worker process and tokenizer."""
     return WordEncoder(path, keeps_spaces)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import corpus_pipeline as pipeline
 from rows import SCHEMA, prose
 
-from edulake.llm.common import documents, stored
+from edulake.llm.common import documents, kept_by_worker, lean, stored
 
 
 def test_stages_keep_columns_and_drop_only_their_own(spark, odd_dir):
@@ -37,3 +37,11 @@ def test_near_duplicates_go_by_row_and_not_by_id(spark):
     assert kept.columns == docs.columns
     got = sorted((r.doc_id is None, r.doc_id or 0, r.text.lower()) for r in kept.collect())
     assert got == [(False, 0, a), (False, 1, b), (False, 2, ""), (False, 2, ""), (True, 0, c)]
+
+
+def test_a_stage_drops_what_earlier_tasks_left_in_their_process():
+    made = kept_by_worker(2)(lambda key: object())
+    tokenizer = made("a")
+    assert made("a") is tokenizer
+    assert list(lean(lambda batches: (made("a") is tokenizer for _ in batches))(iter([1]))) == [False]
+    assert made.cache_info().currsize == 0

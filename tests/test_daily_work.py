@@ -7,7 +7,7 @@ import os
 from decimal import Decimal
 
 from edulake.plans import intake, quiz, sales
-from edulake.session import scratch_dir
+from edulake.session import scratch_dir, settings
 from edulake.sources.warehouse import Warehouse
 from helpers import diff, spark_bag
 
@@ -81,3 +81,12 @@ def test_price_versions(spark):
         "1 AS courseid", "'x' AS dn", "dt", "cast(m AS decimal(10,4)) AS money")
     got = sorted((r.start_time, r.end_time, int(r.money)) for r in sales.price_version_rows(courses).collect())
     assert got == [("2026-03-01", "2026-03-05", 5), ("2026-03-05", "2026-03-06", 7), ("2026-03-06", "9999-12-31", 5)]
+
+
+def test_rows_of_one_task_and_day_reach_several_writers(spark, fresh_dir):
+    rows = spark.range(20_000).coalesce(1).selectExpr("id", "sha2(string(id), 256) AS text", "'20260301' AS dt", "'a' AS dn")
+    sizes = ("advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize")
+    with settings(spark, {f"spark.sql.adaptive.{name}": "64k" for name in sizes}):
+        wh = Warehouse(spark, fresh_dir)
+        assert spark_bag(wh.write(rows, "dealt", slots=16)) == spark_bag(rows)
+        assert len(_files(wh.path("dealt"))) > 3

@@ -128,21 +128,22 @@ def return_memory() -> None:
         trim(0)
 
 
+def _drop_kept() -> None:
+    for cache in _KEPT:
+        cache.cache_clear()
+    gc.collect()
+    return_memory()
+
+
 def lean(work: Callable) -> Callable:
     """A function for ``mapInArrow`` that starts and ends with no more memory than a new worker process has.
 
     Spark gives the same worker processes to all operators in turn.
     """
-    def clear() -> None:
-        for cache in _KEPT:
-            cache.cache_clear()
-        gc.collect()
-        return_memory()
-
     def run(batches: Iterator) -> Iterator:
-        clear()
+        _drop_kept()
         yield from work(batches)
-        clear()
+        _drop_kept()
 
     return run
 
